@@ -1,0 +1,32 @@
+"""Join helpers: broadcast a side only when its size is proven small.
+
+``dimension(df)`` counts the rows of a join side once per distinct plan and marks it
+for broadcast when the count is within ``max_rows``; larger sides are returned as they
+are, so the planner falls back to a shuffle join (with adaptive skew splitting). The
+count of a Parquet dimension reads only file footers.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: Largest row count that is broadcast to every task.
+DIMENSION_MAX_ROWS = 1_000_000
+
+_SIZES: dict[tuple[int, int], int] = {}
+
+
+def row_count(df: DataFrame) -> int:
+    """Row count of ``df``, remembered per session and plan."""
+    key = (id(df.sparkSession), df.semanticHash())
+    if key not in _SIZES:
+        _SIZES[key] = df.count()
+    return _SIZES[key]
+
+
+def dimension(df: DataFrame, max_rows: int = DIMENSION_MAX_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint when it holds at most ``max_rows`` rows."""
+    if row_count(df) <= max_rows:
+        return F.broadcast(df)
+    return df
