@@ -104,7 +104,7 @@ def flights_served_by_city_once(
     return flagged.where(hit).agg(F.coalesce(F.sum("cnt"), F.lit(0)).cast("long").alias("cnt"))
 
 
-def _ranked(counts: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:
+def rank_airports(counts: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:
     order = [F.col("cnt").desc(), F.col("iata").asc()]
     if not by:
         top = counts.orderBy(*order).limit(k)
@@ -128,13 +128,13 @@ def busiest_airports(
     counts = movement_counts(flights.where(F.col("Month").between(lo, hi)))
     dims = airports if country is None else airports.where(F.col("country") == F.lit(country))
     kept = known_airports(counts, dims)
-    return _ranked(kept, k).select("rank", "cnt", "iata")
+    return rank_airports(kept, k).select("rank", "cnt", "iata")
 
 
 def busiest_airports_per_month(flights: DataFrame, airports: DataFrame, k: int = 5) -> DataFrame:
     """Top ``k`` airports by movements in every month, ties by iata."""
     counts = known_airports(movement_counts(flights, by=["Month"]), airports)
-    return _ranked(counts, k, by=["Month"]).select("Month", "rank", "iata", "cnt")
+    return rank_airports(counts, k, by=["Month"]).select("Month", "rank", "iata", "cnt")
 
 
 def top_carrier(flights: DataFrame, carriers: DataFrame, k: int = 1) -> DataFrame:
@@ -207,4 +207,4 @@ def approx_busiest_airports(
     """
     lo, hi = months
     counts = known_airports(movement_counts(flights.where(F.col("Month").between(lo, hi))), airports)
-    return _ranked(counts, k).select("iata", F.col("cnt").cast("double").alias("est_cnt"))
+    return rank_airports(counts, k).select("iata", F.col("cnt").cast("double").alias("est_cnt"))

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from kestrel.functions.scores import SCORE_FIELDS, parse_score_line
 from kestrel.operators import evaluation as ev
 from kestrel.operators.ordering import with_row_number
-from kestrel.session import read_table
+from kestrel.session import read_table, work_path
+from kestrel.sources import sinks
 
 
 def parsed_dump(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,3 +77,18 @@ def mean_squared_error(spark: SparkSession, data_dir: str) -> DataFrame:
 def cumulative_hit_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running true and false positive shares at checkpoints in file order."""
     return ev.cumulative_hit_curve(parsed_dump(spark, data_dir))
+
+
+def write_predictions(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Parsed scored rows written as bracketed text lines (replacing earlier output) and read back."""
+    path = path or work_path(spark, "predictions")
+    rows = parsed_dump(spark, data_dir)
+    sinks.write_predictions(rows, path, order_by="line_no")
+    return sinks.read_predictions(spark, path).select(*SCORE_FIELDS)
+
+
+def write_roc(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The 250-group ROC curve written as (fpr,tpr) lines in curve order and read back."""
+    path = path or work_path(spark, "roc")
+    sinks.write_roc(ev.roc_curve(parsed_dump(spark, data_dir)), path)
+    return sinks.read_roc(spark, path)

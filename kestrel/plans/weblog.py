@@ -164,3 +164,19 @@ def weblog_traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:
     report = traffic_report(spark, log_lines(spark, data_dir), work_path(spark, "traffic-report"))
     return report.top
 
+
+
+def upsert_traffic_totals(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Merge the log files one at a time, in log_file order, into a stored per-client
+    totals table; the first file is merged a second time to show that a repeat changes
+    nothing. Returns the stored table."""
+    from kestrel.streaming.merge import TotalsStore
+
+    lines = log_lines(spark, data_dir)
+    names = [r[0] for r in lines.select("log_file").distinct().orderBy("log_file").collect()]
+    totals = TotalsStore(spark, store or work_path(spark, "traffic-totals"))
+    for name in names:
+        totals.merge_file(name, lines.where(F.col("log_file") == F.lit(name)))
+    if names:
+        totals.merge_file(names[0], lines.where(F.col("log_file") == F.lit(names[0])))
+    return totals.current()
