@@ -9,7 +9,7 @@ quoted text may hold backslash escapes but no bare double quote; status has thre
 digits; size is digits or ``-``; referer and agent are optional together. Any other
 line is malformed.
 
-All parsing is JVM-side: one full-match test plus one extraction per field.
+All parsing is JVM-side: one full-match test plus one regular-expression pass that\ncaptures every field.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ _QUOTED = r'"(?:[^"\\]*+(?:\\.[^"\\]*+)*+)"'
 LOG_PATTERN = (
     r"^(\S+) (\S+) (\S+) \[(\d{2}/[A-Za-z]{3}/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4})\] "
     r"(" + _QUOTED + r") (\d{3}) (\d+|-)"
-    r"(?: (" + _QUOTED + r") (" + _QUOTED + r"))?$"
+    r"(?: (" + _QUOTED + r") (" + _QUOTED + r"))?\z"
 )
 
 #: Time layout inside the brackets (day/month-name/year:hh:mm:ss zone offset).
@@ -60,28 +60,49 @@ def _group(line: Column, idx: int) -> Column:
     return F.regexp_extract(line, LOG_PATTERN, idx)
 
 
-def log_fields(line: Column) -> Column:
-    """Struct of the parsed fields of a line that follows the grammar.
+#: Separator placed between the captured groups by one regex replacement. Lines that
+#: contain it fall back to one extraction per group.
+_SEP = "\u0001"
+_ALL_GROUPS = _SEP.join(f"${i}" for i in range(1, 10))
+
+
+def log_groups(line: Column) -> Column:
+    """ARRAY of the nine capture groups of a line that follows the grammar, else null.
+
+    One regular-expression replacement rewrites a matching line into its groups joined
+    by a separator (a non-participating group gives ''); a line that does not match is
+    left as it is and splits into fewer than nine parts. Lines holding the separator
+    take the slower path of one extraction per group.
+    """
+    parts = F.split(F.regexp_replace(line, LOG_PATTERN, _ALL_GROUPS), _SEP, -1)
+    fast = F.when(F.size(parts) == 9, parts)
+    slow = F.when(line.rlike(LOG_PATTERN), F.array(*[_group(line, i) for i in range(1, 10)]))
+    return F.when(F.contains(line, F.lit(_SEP)), slow).otherwise(fast)
+
+
+def fields_from_groups(g: Column) -> Column:
+    """Struct of the parsed fields from the ``log_groups`` array of a matching line.
 
     ip, ts (instant, zone offset applied), request, status INT, bytes BIGINT (null for
-    ``-``), referer and user_agent (null when the line ends after the size). Call it only
-    on lines for which ``is_log_line`` holds.
+    ``-``), referer and user_agent (null when the line ends after the size).
     """
-    referer = _group(line, 8)
-    agent = _group(line, 9)
-    request = _group(line, 5)
-    size = _group(line, 7)
+    size = g[6]
     return F.struct(
-        _group(line, 1).alias("ip"),
-        F.try_to_timestamp(_group(line, 4), F.lit(LOG_TIME_FORMAT)).alias("ts"),
-        _strip(request).alias("request"),
-        _group(line, 6).cast("int").alias("status"),
+        g[0].alias("ip"),
+        F.try_to_timestamp(g[3], F.lit(LOG_TIME_FORMAT)).alias("ts"),
+        _strip(g[4]).alias("request"),
+        g[5].cast("int").alias("status"),
         F.when(size == "-", F.lit(None)).otherwise(size.cast("long")).alias("bytes"),
-        F.when(F.length(referer) >= 2, _strip(referer)).alias("referer"),
-        F.when(F.length(agent) >= 2, _strip(agent)).alias("user_agent"),
+        F.when(F.length(g[7]) >= 2, _strip(g[7])).alias("referer"),
+        F.when(F.length(g[8]) >= 2, _strip(g[8])).alias("user_agent"),
     )
 
 
+def log_fields(line: Column) -> Column:
+    """Parsed fields of a line that follows the grammar (see ``fields_from_groups``)."""
+    return fields_from_groups(log_groups(line))
+
+
 def _strip(quoted: Column) -> Column:
     """Text between the outer quotes of a quoted field."""
     return F.substring(quoted, F.lit(2), F.length(quoted) - F.lit(2))

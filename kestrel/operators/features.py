@@ -61,9 +61,18 @@ class LengthMismatch(ValueError):
     """The feature and label files do not have the same number of lines."""
 
 
+#: Width of the key ranges numbered together; line positions are whole numbers, so a
+#: range holds at most this many rows.
+POSITION_BLOCK = 1 << 20
+
+
 def number_by_position(df: DataFrame, key: str = "line_no") -> DataFrame:
-    """Replace the file-order key by ``row_num``, its 1-based rank."""
-    return with_row_number(df, key).drop(key)
+    """Replace the file-order key by ``row_num``, its 1-based rank.
+
+    Positions are unique whole numbers, so fixed-width key ranges bound every numbering
+    block without a sampling pass.
+    """
+    return with_row_number(df, key, range_width=POSITION_BLOCK).drop(key)
 
 
 def align_features_labels(

@@ -10,14 +10,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,12 +47,12 @@ def coefficient_table(spark: SparkSession, model, intercept: bool = True, value:
 
 
 def fit_logistic(train: DataFrame, max_iter: int = 100, fit_intercept: bool = True, standardization: bool = False):
-    """Fit the logistic model on ``train`` (label, features vector)."""
-    cached = train.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return logistic(fit_intercept, max_iter, standardization).fit(cached)
-    finally:
-        cached.unpersist()
+    """Fit the logistic model on ``train`` (label, features vector).
+
+    ``train`` is passed uncached on purpose: the estimator then caches its own compact
+    instance blocks once, and every optimiser iteration reads those.
+    """
+    return logistic(fit_intercept, max_iter, standardization).fit(train)
 
 
 def fold_column(row_num: Column, folds: int = 4, seed: int = 11) -> Column:
@@ -61,48 +60,55 @@ def fold_column(row_num: Column, folds: int = 4, seed: int = 11) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), row_num), F.lit(folds)).cast("int")
 
 
+@dataclass
+class CrossValidation:
+    """Mean held-out AUC per grid point, the grid, and the best point refitted on all rows."""
+
+    avg_metrics: list[float]
+    grid: list[dict]
+    best_model: object
+
+
 def cross_validate_logistic(
-    train: DataFrame, folds: int = 4, grid: Sequence[dict] | None = None, parallelism: int = 2
-):
+    train: DataFrame, folds: int = 4, grid: Sequence[dict] | None = None, seed: int = 11
+) -> CrossValidation:
     """Pick the grid point with the best mean held-out AUC over ``folds`` folds, then refit.
 
     ``train`` needs label, features and row_num; folds are fixed by a hash of row_num.
-    Returns the ``CrossValidatorModel`` (``avgMetrics`` per grid point, ``bestModel``)
-    and the list of grid points.
+    Each grid point is a dict of ``LogisticRegression`` parameters (default: one point
+    without feature scaling). Held-out AUC is exact (every threshold kept).
     """
-    lr = logistic(standardization=False)
-    if grid is None:
-        builder = ParamGridBuilder().addGrid(lr.standardization, [False])
-        maps = builder.build()
-    else:
-        maps = [{getattr(lr, k): v for k, v in point.items()} for point in grid]
-    evaluator = BinaryClassificationEvaluator(
-        rawPredictionCol="rawPrediction", labelCol="label", metricName="areaUnderROC", numBins=0
-    )
-    data = train.withColumn("fold", fold_column(F.col("row_num"), folds)).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
-    try:
-        cv = CrossValidator(
-            estimator=lr, estimatorParamMaps=maps, evaluator=evaluator, foldCol="fold", numFolds=folds,
-            parallelism=parallelism,
-        )
-        return cv.fit(data), maps
-    finally:
-        data.unpersist()
-
-
-def _gradient(rows, w: np.ndarray):
-    x_list, y_list = [], []
-    for label, feats in rows:
-        x_list.append(feats)
-        y_list.append(label)
-    if not x_list:
-        return np.zeros(len(w)), 0
-    x = np.asarray(x_list, dtype=float)
-    y = np.asarray(y_list, dtype=float)
-    margin = x @ w
-    p = 1.0 / (1.0 + np.exp(-margin))
+    from kestrel.operators.evaluation import roc_auc_exact
+
+    points = list(grid) if grid is not None else [{"standardization": False}]
+    data = train.withColumn("fold", fold_column(F.col("row_num"), folds, seed))
+    metrics = []
+    for point in points:
+        aucs = []
+        for k in range(folds):
+            model = logistic().setParams(**point).fit(data.where(F.col("fold") != k))
+            held_out = flatten_scores(model.transform(data.where(F.col("fold") == k)))
+            auc = roc_auc_exact(held_out, score="raw1").first()[0]
+            aucs.append(float("nan") if auc is None else float(auc))
+        metrics.append(sum(aucs) / len(aucs))
+    best = max(range(len(points)), key=lambda i: metrics[i])
+    refit = logistic().setParams(**points[best]).fit(train)
+    return CrossValidation(metrics, points, refit)
+
+
+def _to_block(rows):
+    """One (labels, features) NumPy block per partition."""
+    labels, feats = [], []
+    for label, features in rows:
+        labels.append(label)
+        feats.append(features)
+    if labels:
+        yield np.asarray(labels, dtype=float), np.asarray(feats, dtype=float)
+
+
+def _block_gradient(block, w: np.ndarray):
+    y, x = block
+    p = 1.0 / (1.0 + np.exp(-(x @ w)))
     return x.T @ (p - y), len(y)
 
 
@@ -113,24 +119,25 @@ def fit_logistic_sgd(
     """Full-batch gradient descent for logistic weights without intercept or penalty.
 
     From w = 0, step t moves by -(step / sqrt(t)) * mean gradient of the log-loss, and
-    stops once ||w_t - w_(t-1)|| < tol * max(||w_t||, 1). Each step is one distributed
-    aggregation over the cached points; returns the weights and the steps taken.
+    stops once ||w_t - w_(t-1)|| < tol * max(||w_t||, 1). The points are cached as one
+    NumPy block per partition; each step is one distributed aggregation of per-block
+    gradients, combined in a tree. Returns the weights and the steps taken.
     """
-    data = points.select(F.col(label).cast("double"), F.col(features)).rdd.map(
-        lambda r: (float(r[0]), list(r[1]))
+    rows = points.select(F.col(label).cast("double"), F.col(features)).rdd.map(
+        lambda r: (float(r[0]), r[1])
     )
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    blocks = rows.mapPartitions(_to_block).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        dim = len(data.first()[1])
-        w = np.zeros(dim)
+        first = blocks.take(1)
+        if not first:
+            return np.zeros(0), 0
+        w = np.zeros(first[0][1].shape[1])
         taken = 0
         for t in range(1, iterations + 1):
             wb = w
-            grad, n = data.mapPartitions(lambda rows: [_gradient(rows, wb)]).treeReduce(
+            grad, n = blocks.map(lambda b: _block_gradient(b, wb)).treeReduce(
                 lambda a, b: (a[0] + b[0], a[1] + b[1])
             )
-            if n == 0:
-                break
             new_w = w - (step / math.sqrt(t)) * (grad / n)
             taken = t
             diff = np.linalg.norm(new_w - w)
@@ -139,7 +146,7 @@ def fit_logistic_sgd(
                 break
         return w, taken
     finally:
-        data.unpersist()
+        blocks.unpersist()
 
 
 def regression_tree(max_depth: int = 5, max_bins: int = 32) -> DecisionTreeRegressor:
@@ -151,12 +158,9 @@ def regression_tree(max_depth: int = 5, max_bins: int = 32) -> DecisionTreeRegre
 
 
 def fit_regression_tree(train: DataFrame, max_depth: int = 5, max_bins: int = 32):
-    """Fit the depth-limited tree on ``train`` (label, features vector)."""
-    cached = train.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return regression_tree(max_depth, max_bins).fit(cached)
-    finally:
-        cached.unpersist()
+    """Fit the depth-limited tree on ``train`` (label, features vector); the estimator
+    caches its own binned copy of the rows."""
+    return regression_tree(max_depth, max_bins).fit(train)
 
 
 def tree_leaves(model) -> int:

@@ -10,7 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kestrel.functions.weblog import BROWSER_FAMILIES, browser_family, is_log_line, log_fields
+from kestrel.functions.weblog import (
+    BROWSER_FAMILIES,
+    browser_family,
+    fields_from_groups,
+    is_log_line,
+    log_groups,
+)
 
 REQUEST_COLUMNS = [
     "log_file", "line_no", "ip", "ts", "request", "status", "bytes", "referer", "user_agent",
@@ -18,10 +24,16 @@ REQUEST_COLUMNS = [
 
 
 def mark_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add ``_ok`` (the line follows the log grammar) and ``_f`` (its parsed fields)."""
-    line = F.col(line_col)
-    ok = is_log_line(line)
-    return lines.withColumn("_ok", ok).withColumn("_f", F.when(ok, log_fields(line)))
+    """Add ``_ok`` (the line follows the log grammar) and ``_f`` (its parsed fields).
+
+    The capture groups are computed once per line in their own projection; the
+    optimizer keeps that projection because the groups are read many times.
+    """
+    grouped = lines.withColumn("_g", log_groups(F.col(line_col)))
+    ok = F.col("_g").isNotNull()
+    return grouped.withColumn("_ok", ok).withColumn(
+        "_f", F.when(ok, fields_from_groups(F.col("_g")))
+    ).drop("_g")
 
 
 def parse_access_log(

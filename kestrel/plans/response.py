@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from kestrel.operators import evaluation as ev
 from kestrel.operators import features as fe
 from kestrel.operators import models as md
-from kestrel.session import read_table, work_path
+from kestrel.session import materialize, read_table, work_path
 from kestrel.sources import sinks
 
 #: Fixed weights of the scoring example: intercept, then weight per labelled-point slot.
@@ -110,7 +110,7 @@ def prepare(spark: SparkSession, data_dir: str) -> Prepared:
 
     Rows with a missing label are left out (and counted).
     """
-    pairs = aligned(spark, data_dir)
+    pairs = aligned(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     labelled = F.col("label").isNotNull() & ~F.isnan("label")
     missing = pairs.where(~labelled).count()
     filled = fe.fill_missing(pairs, cols=fe.FEATURE_COLUMNS)
@@ -119,6 +119,8 @@ def prepare(spark: SparkSession, data_dir: str) -> Prepared:
     rows = encoded.select(
         "row_num", "label", "features", fe.keyed_split(F.col("row_num")).alias("split")
     )
+    rows = materialize(rows, "encoded-rows")
+    pairs.unpersist()
     return Prepared(rows, widths, missing)
 
 
@@ -132,18 +134,17 @@ def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_validate_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean held-out AUC over four folds for each grid point (one point, no scaling)."""
     prep = prepare(spark, data_dir)
-    cv_model, maps = md.cross_validate_logistic(prep.rows.where(F.col("split") == "train"))
+    cv = md.cross_validate_logistic(prep.rows.where(F.col("split") == "train"))
     rows = []
-    for i, (metric, point) in enumerate(zip(cv_model.avgMetrics, maps)):
-        std = next((v for p, v in point.items() if p.name == "standardization"), False)
-        rows.append((i, bool(std), float(metric)))
+    for i, (metric, point) in enumerate(zip(cv.avg_metrics, cv.grid)):
+        rows.append((i, bool(point.get("standardization", False)), float(metric)))
     return spark.createDataFrame(rows, "grid_point int, standardization boolean, mean_auc double")
 
 
 def points_with_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled 20-slot points with their hash split."""
+    """Labelled 20-slot points with their hash split, written once for the model fits."""
     pts = fe.labeled_points(aligned(spark, data_dir))
-    return pts.withColumn("split", fe.keyed_split(F.col("row_num")))
+    return materialize(pts.withColumn("split", fe.keyed_split(F.col("row_num"))), "points")
 
 
 def fit_logistic_lbfgs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,24 +206,21 @@ def score_prospects(spark: SparkSession, data_dir: str, table_path: str | None =
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test metrics of the regression tree and two no-intercept logistic fits on one split."""
-    pts = points_with_split(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        train = pts.where(F.col("split") == "train")
-        test = pts.where(F.col("split") == "test")
-        tree = md.fit_regression_tree(md.as_vectors(train))
-        tree_mse = ev.mean_squared_error(
-            tree.transform(md.as_vectors(test)), predicted="prediction"
-        ).first()[0]
-        w_sgd, _ = md.fit_logistic_sgd(train)
-        lbfgs = md.fit_logistic(md.as_vectors(train), fit_intercept=False, standardization=True)
-        rows = [("tree", "mse", tree_mse)]
-        for name, weights in (("sgd", w_sgd), ("lbfgs", lbfgs.coefficients.toArray())):
-            scored = md.score_with_weights(test, list(weights))
-            err = ev.error_rate(scored).first()[0]
-            hard = ev.hard_label_auc(scored).first()[0]
-            rows += [(name, "error", err), (name, "hard_auc", hard)]
-    finally:
-        pts.unpersist()
+    pts = points_with_split(spark, data_dir)
+    train = pts.where(F.col("split") == "train")
+    test = pts.where(F.col("split") == "test")
+    tree = md.fit_regression_tree(md.as_vectors(train))
+    tree_mse = ev.mean_squared_error(
+        tree.transform(md.as_vectors(test)), predicted="prediction"
+    ).first()[0]
+    w_sgd, _ = md.fit_logistic_sgd(train)
+    lbfgs = md.fit_logistic(md.as_vectors(train), fit_intercept=False, standardization=True)
+    rows = [("tree", "mse", tree_mse)]
+    for name, weights in (("sgd", w_sgd), ("lbfgs", lbfgs.coefficients.toArray())):
+        scored = md.score_with_weights(test, list(weights))
+        err = ev.error_rate(scored).first()[0]
+        hard = ev.hard_label_auc(scored).first()[0]
+        rows += [(name, "error", err), (name, "hard_auc", hard)]
     return spark.createDataFrame(
         [(m, k, None if v is None else float(v)) for m, k, v in rows],
         "model string, metric string, value double",
@@ -244,36 +242,33 @@ def run_response_model(spark: SparkSession, data_dir: str, out_dir: str, show: b
     """Align, clean, encode, split, cross-validate, score the test rows, write predictions
     and the ROC curve as text, and report the AUC."""
     prep = prepare(spark, data_dir)
-    rows = prep.rows.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        train = rows.where(F.col("split") == "train")
-        test = rows.where(F.col("split") == "test")
-        cv_model, _ = md.cross_validate_logistic(train)
-        scored = md.flatten_scores(cv_model.bestModel.transform(test))
-        scored = scored.select("row_num", "label", "p0", "p1", "raw0", "raw1", "prediction")
-        predictions_path = f"{out_dir}/predictions"
-        roc_path = f"{out_dir}/roc"
-        sinks.write_predictions(scored, predictions_path, order_by="row_num")
-        written = sinks.read_predictions(spark, predictions_path)
-        curve = ev.roc_curve(written)
-        sinks.write_roc(curve, roc_path)
-        auc = ev.trapezoid_area(sinks.read_roc(spark, roc_path))
-        counts = written.agg(
-            F.count(F.lit(1)).alias("test_rows"),
-            F.count_if(F.col("label") == 1.0).alias("test_positives"),
-        )
-        a = auc.first()[0]
-        c = counts.first()
-        summary = spark.createDataFrame(
-            [(a, int(c["test_rows"]), int(c["test_positives"]))],
-            "auc double, test_rows bigint, test_positives bigint",
-        )
-        if show:
-            print(f"rows without label: {prep.missing_labels}; cross-validated AUC {cv_model.avgMetrics}")
-            print(f"test AUC {a} over {c['test_rows']} rows")
-        return ResponseRun(summary, predictions_path, roc_path, prep.missing_labels, float(cv_model.avgMetrics[0]))
-    finally:
-        rows.unpersist()
+    rows = prep.rows
+    train = rows.where(F.col("split") == "train")
+    test = rows.where(F.col("split") == "test")
+    cv = md.cross_validate_logistic(train)
+    scored = md.flatten_scores(cv.best_model.transform(test))
+    scored = scored.select("row_num", "label", "p0", "p1", "raw0", "raw1", "prediction")
+    predictions_path = f"{out_dir}/predictions"
+    roc_path = f"{out_dir}/roc"
+    sinks.write_predictions(scored, predictions_path, order_by="row_num")
+    written = sinks.read_predictions(spark, predictions_path)
+    curve = ev.roc_curve(written)
+    sinks.write_roc(curve, roc_path)
+    auc = ev.trapezoid_area(sinks.read_roc(spark, roc_path))
+    counts = written.agg(
+        F.count(F.lit(1)).alias("test_rows"),
+        F.count_if(F.col("label") == 1.0).alias("test_positives"),
+    )
+    a = auc.first()[0]
+    c = counts.first()
+    summary = spark.createDataFrame(
+        [(a, int(c["test_rows"]), int(c["test_positives"]))],
+        "auc double, test_rows bigint, test_positives bigint",
+    )
+    if show:
+        print(f"rows without label: {prep.missing_labels}; cross-validated AUC {cv.avg_metrics}")
+        print(f"test AUC {a} over {c['test_rows']} rows")
+    return ResponseRun(summary, predictions_path, roc_path, prep.missing_labels, float(max(cv.avg_metrics)))
 
 
 def response_model(spark: SparkSession, data_dir: str) -> DataFrame:

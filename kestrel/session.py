@@ -59,3 +59,16 @@ def table_path(data_dir: str, table: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, table: str):
     """Read one Parquet table of a data folder."""
     return spark.read.parquet(table_path(data_dir, table))
+
+
+def materialize(df, name: str):
+    """Write ``df`` as Parquet below the shared folder and read it back.
+
+    Cuts the lineage before iterative work (model fits, several actions over one
+    prepared table), so no pass recomputes the steps that produced ``df``, and a lost
+    executor costs a re-read rather than a recomputation.
+    """
+    spark = df.sparkSession
+    path = work_path(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
