@@ -7,11 +7,11 @@ three tables by name from the catalog, answers the four questions and shows each
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.operators import flights as fl
-from kestrel.session import read_table, shared_dir
+from kestrel.session import read_table, work_path
 from kestrel.sources.catalog import create_table_as
 
 
@@ -101,9 +101,6 @@ def approx_busiest_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     return fl.approx_busiest_airports(flights, airports, (6, 8), 5)
 
 
-REPORT_SCHEMA = "query string, rank int, cnt bigint, code string, description string"
-
-
 def star_report(
     spark: SparkSession,
     fact: str = "flights",
@@ -130,8 +127,6 @@ def star_report(
             print(f"-- {title}")
             answer.show(truncate=False)
 
-    from pyspark.sql import Window
-
     w1 = Window.orderBy(F.col("cnt").desc(), F.col("code").asc())
     parts = [
         q1.select(F.lit("q1").alias("query"), F.row_number().over(w1).cast("int").alias("rank"),
@@ -153,9 +148,11 @@ def load_flight_tables(
 ) -> DataFrame:
     """Store flights, carriers and airports as tables of ``database`` (replacing old ones).
 
-    Returns one row per table with its row count read back by name.
+    A database created here gets a new folder below the shared folder unless
+    ``location`` is given; an existing database keeps its own. Returns one row per
+    table with its row count read back by name.
     """
-    location = location or f"{shared_dir(spark)}/warehouse/{database}.db"
+    location = location or work_path(spark, f"warehouse/{database}.db")
     flights, airports, carriers = _tables(spark, data_dir)
     for name, df in (("flights", flights), ("carriers", carriers), ("airports", airports)):
         create_table_as(spark, df, database, name, location)
