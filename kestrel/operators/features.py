@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.operators.ordering import with_row_number
+from kestrel.session import literal_rows
 
 #: The 50 feature columns in file order.
 FEATURE_COLUMNS = [
@@ -132,7 +133,9 @@ def one_hot_encoder(spark, widths: Mapping[str, int]):
     reads none of the data.
     """
     cols = [c for c, w in widths.items() if w > 0]
-    one = spark.createDataFrame([tuple(float(widths[c]) for c in cols)], [f"{c}_idx" for c in cols])
+    one = literal_rows(
+        spark, [tuple(float(widths[c]) for c in cols)], ", ".join(f"{c}_idx double" for c in cols)
+    )
     encoder = OneHotEncoder(
         inputCols=[f"{c}_idx" for c in cols],
         outputCols=[f"{c}_vectored" for c in cols],

@@ -20,6 +20,8 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.session import literal_rows
+
 
 def as_vectors(points: DataFrame, features: str = "features") -> DataFrame:
     """Points with an ARRAY<DOUBLE> feature column turned into ML vectors."""
@@ -43,7 +45,7 @@ def coefficient_table(spark: SparkSession, model, intercept: bool = True, value:
     rows = [(i, float(v)) for i, v in enumerate(model.coefficients.toArray())]
     if intercept:
         rows = [(-1, float(model.intercept))] + rows
-    return spark.createDataFrame(rows, f"slot int, {value} double")
+    return literal_rows(spark, rows, f"slot int, {value} double")
 
 
 def fit_logistic(train: DataFrame, max_iter: int = 100, fit_intercept: bool = True, standardization: bool = False):

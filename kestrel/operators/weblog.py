@@ -26,14 +26,17 @@ REQUEST_COLUMNS = [
 def mark_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``_ok`` (the line follows the log grammar) and ``_f`` (its parsed fields).
 
-    The capture groups are computed once per line in their own projection; the
-    optimizer keeps that projection because the groups are read many times.
+    The capture groups are computed once per line.
     """
     grouped = lines.withColumn("_g", log_groups(F.col(line_col)))
-    ok = F.col("_g").isNotNull()
-    return grouped.withColumn("_ok", ok).withColumn(
-        "_f", F.when(ok, fields_from_groups(F.col("_g")))
-    ).drop("_g")
+    g = F.col("_g")
+    packed = F.array(
+        F.struct(g.isNotNull().alias("_ok"), F.when(g.isNotNull(), fields_from_groups(g)).alias("_f"))
+    )
+    # The groups are computed once in a projection; the parse result then leaves through
+    # a generator, so filters on _ok stay above it instead of being pushed below the
+    # projection (which would run the regular expression a second time).
+    return grouped.select(*lines.columns, F.inline(packed))
 
 
 def parse_access_log(
@@ -71,44 +74,47 @@ def classify_browser(requests: DataFrame, agent_col: str = "user_agent") -> Data
     return requests.withColumn("browser", browser_family(F.col(agent_col)))
 
 
-def _families(spark) -> DataFrame:
-    return spark.createDataFrame([(b,) for b in BROWSER_FAMILIES], "browser string")
+def per_family(counts: dict[str, Column]) -> list[Column]:
+    """One aggregate per family, unpacked later by ``family_rows``."""
+    return [counts[b].alias(f"_{b}") for b in BROWSER_FAMILIES]
 
 
-def _three_rows(spark, counted: DataFrame, value: str) -> DataFrame:
-    """Every family once, with zero where ``counted`` has no row."""
-    return (
-        _families(spark)
-        .join(counted, "browser", "left")
-        .select("browser", F.coalesce(F.col(value), F.lit(0)).cast("long").alias(value))
+def family_rows(totals: DataFrame, value: str, cast: str = "long") -> DataFrame:
+    """Turn the one-row table of per-family aggregates into the three family rows."""
+    rows = F.array(
+        *[F.struct(F.lit(b).alias("browser"), F.coalesce(F.col(f"_{b}"), F.lit(0)).cast(cast).alias(value))
+          for b in BROWSER_FAMILIES]
     )
+    return totals.select(F.inline(rows))
 
 
 def browser_counts(requests: DataFrame) -> DataFrame:
-    """Requests per browser family; always the three rows IE, MOZILLA, OTHER."""
+    """Requests per browser family; always the three rows IE, MOZILLA, OTHER.
+
+    One global aggregate of three conditional counts (three numbers per task), then
+    unpivoted, so the result has all three rows even when a family is absent.
+    """
     classified = requests if "browser" in requests.columns else classify_browser(requests)
-    counted = classified.groupBy("browser").agg(F.count(F.lit(1)).alias("cnt"))
-    return _three_rows(requests.sparkSession, counted, "cnt")
+    counts = {b: F.count_if(F.col("browser") == F.lit(b)) for b in BROWSER_FAMILIES}
+    return family_rows(classified.agg(*per_family(counts)), "cnt")
 
 
 def browser_clients(requests: DataFrame) -> DataFrame:
     """Distinct clients per browser family; a client using two families counts in both."""
     classified = requests if "browser" in requests.columns else classify_browser(requests)
     pairs = classified.select("browser", "ip").distinct()
-    counted = pairs.groupBy("browser").agg(F.count(F.lit(1)).alias("clients"))
-    return _three_rows(requests.sparkSession, counted, "clients")
+    counts = {b: F.count_if(F.col("browser") == F.lit(b)) for b in BROWSER_FAMILIES}
+    return family_rows(pairs.agg(*per_family(counts)), "clients")
 
 
 def approx_clients_per_browser(requests: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog estimate of distinct clients per family (relative error ``rsd``)."""
     classified = requests if "browser" in requests.columns else classify_browser(requests)
-    counted = classified.groupBy("browser").agg(
-        F.approx_count_distinct("ip", rsd).cast("double").alias("approx_clients")
-    )
-    fams = _families(requests.sparkSession)
-    return fams.join(counted, "browser", "left").select(
-        "browser", F.coalesce(F.col("approx_clients"), F.lit(0.0)).alias("approx_clients")
-    )
+    counts = {
+        b: F.approx_count_distinct(F.when(F.col("browser") == F.lit(b), F.col("ip")), rsd)
+        for b in BROWSER_FAMILIES
+    }
+    return family_rows(classified.agg(*per_family(counts)), "approx_clients", "double")
 
 
 def approx_bytes_quantiles_by_browser(requests: DataFrame, accuracy: int = 10000) -> DataFrame:

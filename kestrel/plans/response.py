@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from kestrel.operators import evaluation as ev
 from kestrel.operators import features as fe
 from kestrel.operators import models as md
-from kestrel.session import materialize, read_table, work_path
+from kestrel.session import literal_rows, materialize, read_table, work_path
 from kestrel.sources import sinks
 
 #: Fixed weights of the scoring example: intercept, then weight per labelled-point slot.
@@ -138,7 +138,7 @@ def cross_validate_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = []
     for i, (metric, point) in enumerate(zip(cv.avg_metrics, cv.grid)):
         rows.append((i, bool(point.get("standardization", False)), float(metric)))
-    return spark.createDataFrame(rows, "grid_point int, standardization boolean, mean_auc double")
+    return literal_rows(spark, rows, "grid_point int, standardization boolean, mean_auc double")
 
 
 def points_with_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +159,7 @@ def fit_logistic_sgd(spark: SparkSession, data_dir: str) -> DataFrame:
     train = points_with_split(spark, data_dir).where(F.col("split") == "train")
     w, steps = md.fit_logistic_sgd(train)
     rows = [(i, float(v), int(steps)) for i, v in enumerate(w)]
-    return spark.createDataFrame(rows, "slot int, weight double, iterations int")
+    return literal_rows(spark, rows, "slot int, weight double, iterations int")
 
 
 def _tree_and_split(spark: SparkSession, data_dir: str):
@@ -173,7 +173,7 @@ def fit_regression_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Depth, leaf count and training MSE of the depth-5 variance tree."""
     model, train, _ = _tree_and_split(spark, data_dir)
     mse = model.transform(train).agg(F.avg(F.pow(F.col("label") - F.col("prediction"), 2))).first()[0]
-    return spark.createDataFrame(
+    return literal_rows(spark, 
         [(int(model.depth), md.tree_leaves(model), float(mse or 0.0))],
         "depth int, leaves int, train_mse double",
     )
@@ -221,7 +221,7 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
         err = ev.error_rate(scored).first()[0]
         hard = ev.hard_label_auc(scored).first()[0]
         rows += [(name, "error", err), (name, "hard_auc", hard)]
-    return spark.createDataFrame(
+    return literal_rows(spark, 
         [(m, k, None if v is None else float(v)) for m, k, v in rows],
         "model string, metric string, value double",
     )
@@ -261,7 +261,7 @@ def run_response_model(spark: SparkSession, data_dir: str, out_dir: str, show: b
     )
     a = auc.first()[0]
     c = counts.first()
-    summary = spark.createDataFrame(
+    summary = literal_rows(spark, 
         [(a, int(c["test_rows"]), int(c["test_positives"]))],
         "auc double, test_rows bigint, test_positives bigint",
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kestrel.operators import weblog as wl
 from kestrel.operators.ordering import with_row_number
-from kestrel.session import read_table, work_path
+from kestrel.session import literal_rows, read_table, work_path
 from kestrel.sources import sinks
 from kestrel.sources.text import read_positional_text
 
@@ -125,11 +125,8 @@ def traffic_report(
             summary.where(~F.col("parsed")).agg(F.coalesce(F.sum("requests"), F.lit(0))).first()[0]
         )
         parsed = summary.where(F.col("parsed"))
-        counted = parsed.groupBy("browser").agg(F.sum("requests").cast("long").alias("cnt"))
-        families = spark.createDataFrame([(b,) for b in wl.BROWSER_FAMILIES], "browser string")
-        browsers = families.join(counted, "browser", "left").select(
-            "browser", F.coalesce("cnt", F.lit(0)).cast("long").alias("cnt")
-        )
+        sums = {b: F.sum(F.when(F.col("browser") == F.lit(b), F.col("requests"))) for b in wl.BROWSER_FAMILIES}
+        browsers = wl.family_rows(parsed.agg(*wl.per_family(sums)), "cnt")
         per_ip = parsed.groupBy("ip").agg(
             F.sum("requests").cast("long").alias("requests"),
             F.sum("total_bytes").cast("long").alias("total_bytes"),
@@ -146,7 +143,7 @@ def traffic_report(
                 print(f"{row['browser']}: {row['cnt']}")
     finally:
         summary.unpersist()
-    browsers_df = spark.createDataFrame(browser_rows, "browser string, cnt bigint")
+    browsers_df = literal_rows(spark, [tuple(r) for r in browser_rows], "browser string, cnt bigint")
     return LogReport(read_report(spark, report_path), browsers_df, int(malformed), report_path)
 
 

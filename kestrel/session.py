@@ -72,3 +72,24 @@ def materialize(df, name: str):
     path = work_path(spark, name)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def literal_rows(spark: SparkSession, rows, schema: str):
+    """A small DataFrame of literal rows, built JVM-side (no Python task runs for it).
+
+    ``schema`` is a DDL string such as ``"slot int, coefficient double"``. Meant for
+    results the driver already holds, such as model coefficients or a few labels.
+    """
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import _parse_datatype_string
+
+    struct_type = _parse_datatype_string(schema)
+    fields = struct_type.fields
+    structs = [
+        F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, fields)])
+        for row in rows
+    ]
+    if not structs:
+        empty = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
+        return spark.range(1).select(F.inline(F.array(empty))).limit(0)
+    return spark.range(1).select(F.inline(F.array(*structs)))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators.weblog import mark_lines
+from kestrel.session import literal_rows
 
 TOTALS_SCHEMA = "ip string, requests bigint, total_bytes bigint"
 
@@ -36,13 +37,13 @@ class TotalsStore:
     def merged_files(self, version: int | None = None) -> DataFrame:
         v = self._latest_version() if version is None else version
         if v == 0:
-            return self.spark.createDataFrame([], "log_file string")
+            return literal_rows(self.spark, [], "log_file string")
         return self.spark.read.parquet(f"{self.path}/merged/version={v}")
 
     def totals(self, version: int | None = None) -> DataFrame:
         v = self._latest_version() if version is None else version
         if v == 0:
-            return self.spark.createDataFrame([], TOTALS_SCHEMA)
+            return literal_rows(self.spark, [], TOTALS_SCHEMA)
         return self.spark.read.parquet(f"{self.path}/totals/version={v}")
 
     def merge_file(self, log_file: str, lines: DataFrame) -> bool:
@@ -64,7 +65,7 @@ class TotalsStore:
         )
         nxt = version + 1
         new.write.mode("overwrite").parquet(f"{self.path}/totals/version={nxt}")
-        files = seen.unionByName(self.spark.createDataFrame([(log_file,)], "log_file string"))
+        files = seen.unionByName(literal_rows(self.spark, [(log_file,)], "log_file string"))
         files.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/merged/version={nxt}")
         return True
 
