@@ -34,12 +34,14 @@ def score_table(scored: DataFrame, score: str = "raw1", label: str = "label") ->
     )
 
 
-def ranked_scores(per_score: DataFrame) -> DataFrame:
+def ranked_scores(per_score: DataFrame, raw_scores: DataFrame | None = None) -> DataFrame:
     """Distinct scores in descending order with running positives and negatives.
 
     Adds cum_pos, cum_neg (inclusive), cum_d (1-based rank) and the totals P, N, D.
+    Block bounds come from ``raw_scores`` (a ``score`` column of the scored rows) when
+    given, which avoids computing the aggregate twice.
     """
-    blocked = with_quantile_block(per_score, "score", descending=True)
+    blocked = with_quantile_block(per_score, "score", descending=True, bounds_from=raw_scores)
     run = running_totals(
         blocked,
         [F.col("score").desc()],
@@ -71,12 +73,13 @@ def roc_curve(
     partitioning.
     """
     per_score = score_table(scored, score, label)
+    raw = _valid(scored, score, label).select(F.col(score).alias("score"))
     totals = per_score.agg(
         F.count(F.lit(1)).alias("D"),
         F.coalesce(F.sum("pos"), F.lit(0)).alias("P"),
         F.coalesce(F.sum("neg"), F.lit(0)).alias("N"),
     )
-    run = ranked_scores(per_score)
+    run = ranked_scores(per_score, raw)
     g = F.floor(F.col("D") / F.lit(bins)) if bins > 0 else F.lit(1)
     group = F.when(g < 2, F.col("cum_d") - 1).otherwise(F.floor((F.col("cum_d") - 1) / g))
     middle = run.groupBy((group + 1).cast("int").alias("point")).agg(
@@ -121,7 +124,8 @@ def roc_auc(
 
 def roc_auc_exact(scored: DataFrame, score: str = "raw1", label: str = "label") -> DataFrame:
     """Share of (positive, negative) pairs ordered correctly, ties counting one half."""
-    run = ranked_scores(score_table(scored, score, label))
+    raw = _valid(scored, score, label).select(F.col(score).alias("score"))
+    run = ranked_scores(score_table(scored, score, label), raw)
     above = F.col("cum_pos") - F.col("pos") / 2.0
     return run.agg(
         F.try_divide(

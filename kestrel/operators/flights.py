@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.operators.joins import dimension
+from kestrel.operators.relational import filter_equals, filter_range
 
 MOVEMENT_COLUMNS = ["Month", "UniqueCarrier", "Origin", "Dest"]
 
@@ -46,14 +47,23 @@ def known_airports(counts: DataFrame, airports: DataFrame) -> DataFrame:
     return counts.join(dimension(airports.select("iata")), "iata", "left_semi")
 
 
+def join_airport(
+    flights: DataFrame, airports: DataFrame, role: str = "Origin",
+    attributes: Sequence[str] = ("airport", "city", "state", "country"),
+    keep: Sequence[str] = MOVEMENT_COLUMNS,
+) -> DataFrame:
+    """Each flight row with the attributes of its airport in ``role`` (Origin or Dest).
+
+    Inner match on the exact code: unknown codes drop out, repeated flights stay. The
+    airport side is broadcast when its size check allows.
+    """
+    dims = airports.select(F.col("iata").alias(role), *attributes)
+    return flights.select(*keep).join(dimension(dims), role, "inner").select(*keep, *attributes)
+
+
 def flights_with_airport(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """Each flight row with the attributes of its origin airport (inner, exact code)."""
-    dims = airports.select(
-        F.col("iata").alias("Origin"), "airport", "city", "state", "country"
-    )
-    return flights.select(*MOVEMENT_COLUMNS).join(dimension(dims), "Origin", "inner").select(
-        *MOVEMENT_COLUMNS, "airport", "city", "state", "country"
-    )
+    return join_airport(flights, airports, "Origin")
 
 
 def count_by_key(df: DataFrame, key: str, out: str = "cnt") -> DataFrame:
@@ -79,8 +89,8 @@ def flights_served_by_city(
     A flight between two of the city's airports counts twice; one row, 0 when nothing
     matches.
     """
-    city_codes = airports.where(F.col("city") == F.lit(city)).select("iata")
-    counts = movement_counts(flights.where(F.col("Month") == F.lit(month)))
+    city_codes = filter_equals(airports, city=city).select("iata")
+    counts = movement_counts(filter_equals(flights, Month=month))
     matched = counts.join(dimension(city_codes), "iata", "left_semi")
     return matched.agg(F.coalesce(F.sum("cnt"), F.lit(0)).cast("long").alias("cnt"))
 
@@ -89,8 +99,8 @@ def flights_served_by_city_once(
     flights: DataFrame, airports: DataFrame, city: str = "New York", month: int = 6
 ) -> DataFrame:
     """Flight rows in one month with at least one end at an airport of ``city``."""
-    city_codes = airports.where(F.col("city") == F.lit(city)).select("iata")
-    in_month = flights.where(F.col("Month") == F.lit(month))
+    city_codes = filter_equals(airports, city=city).select("iata")
+    in_month = filter_equals(flights, Month=month)
     # Count per (Origin, Dest) first, then decide per pair: the pairs table is small.
     pairs = in_month.groupBy("Origin", "Dest").agg(F.count(F.lit(1)).alias("cnt"))
     codes = dimension(city_codes.select(F.col("iata").alias("code"), F.lit(True).alias("hit")))
@@ -125,8 +135,8 @@ def busiest_airports(
     Unknown codes drop out; with ``country`` only airports of that country count.
     """
     lo, hi = months
-    counts = movement_counts(flights.where(F.col("Month").between(lo, hi)))
-    dims = airports if country is None else airports.where(F.col("country") == F.lit(country))
+    counts = movement_counts(filter_range(flights, "Month", lo, hi))
+    dims = airports if country is None else filter_equals(airports, country=country)
     kept = known_airports(counts, dims)
     return rank_airports(kept, k).select("rank", "cnt", "iata")
 

@@ -178,6 +178,11 @@ def tree_segments(model, rows: DataFrame) -> DataFrame:
     )
 
 
+def tree_rules(model) -> str:
+    """The fitted tree's split rules as text (one line per node)."""
+    return model.toDebugString
+
+
 def margin(weights: Sequence[float], intercept: float = 0.0, features: str = "features") -> Column:
     """intercept + weights . features for an ARRAY<DOUBLE> feature column."""
     w = F.array(*[F.lit(float(v)) for v in weights])
@@ -202,6 +207,21 @@ def score_with_weights(
     )
 
 
+#: Nearest doubles inside the open interval (0, 1).
+SMALLEST_PROBABILITY = 5e-324
+LARGEST_PROBABILITY = 1.0 - 2.0**-53
+
+
+def open_unit(p: Column) -> Column:
+    """A probability kept strictly between 0 and 1.
+
+    For margins beyond about +-37 (or -745) the logistic function rounds to exactly
+    1.0 (or 0.0) in double precision; those become the nearest representable values
+    inside the interval, so the order of all other scores is unchanged.
+    """
+    return F.least(F.greatest(p, F.lit(SMALLEST_PROBABILITY)), F.lit(LARGEST_PROBABILITY))
+
+
 def flatten_scores(scored: DataFrame) -> DataFrame:
     """Spark ML prediction columns as plain doubles: p0, p1, raw0, raw1."""
     prob = vector_to_array(F.col("probability"))

@@ -34,16 +34,20 @@ def default_blocks(df: DataFrame) -> int:
 
 
 def with_quantile_block(
-    df: DataFrame, key: str, blocks: int | None = None, descending: bool = False
+    df: DataFrame, key: str, blocks: int | None = None, descending: bool = False,
+    bounds_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``_block``: an ordered block number from approximate quantiles of ``key``.
 
     Rows with a null key go to the first block (last when descending), matching Spark's
-    nulls-first ascending order. One pass over the key column computes the bounds.
+    nulls-first ascending order. One pass over the key column computes the bounds; with
+    ``bounds_from`` the bounds come from that table's ``key`` column instead (for
+    example the raw rows behind an aggregate, read without a shuffle).
     """
     blocks = blocks or default_blocks(df)
     probs = [i / blocks for i in range(1, blocks)]
-    bounds = df.approxQuantile(key, probs, 1.0 / (4 * blocks)) if probs else []
+    source = df if bounds_from is None else bounds_from
+    bounds = source.approxQuantile(key, probs, 1.0 / (4 * blocks)) if probs else []
     splits = [float("-inf")] + sorted({b for b in bounds if b == b}) + [float("inf")]
     tmp = "_bucket_key"
     keyed = df.withColumn(tmp, F.col(key).cast("double"))
@@ -135,10 +139,3 @@ def with_row_number(
         order = [F.col(key)]
     numbered = running_totals(blocked, order, {"_n": F.lit(1).cast("long")})
     return numbered.withColumnRenamed("cum__n", out).drop("total__n")
-
-
-def positions_and_total(df: DataFrame, key: str, out: str = "row_num") -> DataFrame:
-    """Like ``with_row_number`` on a numeric key, also returning ``n_rows`` on every row."""
-    blocked = with_quantile_block(df, key)
-    numbered = running_totals(blocked, [F.col(key)], {"_n": F.lit(1).cast("long")})
-    return numbered.withColumnRenamed("cum__n", out).withColumnRenamed("total__n", "n_rows")

@@ -200,7 +200,7 @@ def score_prospects(spark: SparkSession, data_dir: str, table_path: str | None =
     filled = fe.fill_missing(p, cols=fe.FEATURE_COLUMNS)
     scored = md.flatten_scores(model.transform(fe.assemble(filled, prep.widths)))
     table_path = table_path or work_path(spark, "prospect-scores")
-    scored.select("line_no", "p1").write.mode("overwrite").parquet(table_path)
+    scored.select("line_no", md.open_unit(F.col("p1")).alias("p1")).write.mode("overwrite").parquet(table_path)
     return spark.read.parquet(table_path)
 
 
