@@ -108,10 +108,16 @@ def _to_block(rows):
         yield np.asarray(labels, dtype=float), np.asarray(feats, dtype=float)
 
 
-def _block_gradient(block, w: np.ndarray):
-    y, x = block
-    p = 1.0 / (1.0 + np.exp(-(x @ w)))
-    return x.T @ (p - y), len(y)
+def _step_gradient(w: np.ndarray):
+    """Gradient sum and row count of one block at weights ``w`` (a self-contained
+    closure, so tasks need nothing beyond NumPy to run it)."""
+
+    def gradient(block):
+        y, x = block
+        p = 1.0 / (1.0 + np.exp(-(x @ w)))
+        return x.T @ (p - y), len(y)
+
+    return gradient
 
 
 def fit_logistic_sgd(
@@ -136,10 +142,7 @@ def fit_logistic_sgd(
         w = np.zeros(first[0][1].shape[1])
         taken = 0
         for t in range(1, iterations + 1):
-            wb = w
-            grad, n = blocks.map(lambda b: _block_gradient(b, wb)).treeReduce(
-                lambda a, b: (a[0] + b[0], a[1] + b[1])
-            )
+            grad, n = blocks.map(_step_gradient(w)).treeReduce(lambda a, b: (a[0] + b[0], a[1] + b[1]))
             new_w = w - (step / math.sqrt(t)) * (grad / n)
             taken = t
             diff = np.linalg.norm(new_w - w)
