@@ -9,6 +9,13 @@ import pytest
 from pyspark.sql import SparkSession
 
 
+def _ensure_checkpoint_dir(session, scratch):
+    """A checkpoint folder of our own only when the session names none."""
+    sc = session.sparkContext
+    if not sc.getConf().get("spark.checkpoint.dir", None) and not sc.getCheckpointDir():
+        sc.setCheckpointDir(os.path.join(scratch, "checkpoints"))
+
+
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="kestrel-tests-")
@@ -20,10 +27,10 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
-        .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    _ensure_checkpoint_dir(session, scratch)
     yield session
     session.stop()
 

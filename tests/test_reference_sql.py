@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from kestrel.plans import evaluation, flights, response, weblog
@@ -34,3 +36,19 @@ def test_matches_reference_sql(spark, sf001, name):
 def test_small_scale(spark, sf0001, name):
     df = library_query(name)(spark, sf0001)
     assert_same(df, sf0001, reference_sql()[name], name)
+
+
+ODD_CASES = ["busiest_airports", "flights_served_by_city", "flights_served_by_city_once", "top_carrier",
+             "movements_by_city_month", "flights_per_carrier_month", "traffic_by_ip", "browser_clients",
+             "number_log_lines", "read_prediction_dump", "roc_curve", "roc_auc_exact",
+             "cumulative_hit_curve", "align_features_labels", "fill_missing", "assemble_features",
+             "labeled_points"]
+
+
+@pytest.mark.parametrize("name", ODD_CASES)
+def test_odd_rows(spark, data_root, name):
+    odd = os.path.join(data_root, "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd-rows folder")
+    df = library_query(name)(spark, odd)
+    assert_same(df, odd, reference_sql()[name], name)
