@@ -74,3 +74,19 @@ def test_flight_csv_sets_aside_bad_lines(spark):
     read = read_flights_csv(spark, folder)
     assert read.rows.count() == 1 and read.rejects.count() == 2
     assert read.rows.first().CancellationCode is None
+
+
+def test_positions_survive_many_splits(spark):
+    folder = tempfile.mkdtemp(prefix="kestrel-splits-")
+    lines = [("x" * (i % 97)) + f" {i}" if i % 50 else "" for i in range(1, 20001)]
+    with open(os.path.join(folder, "big.log"), "w", encoding="utf-8", newline="") as fh:
+        fh.write("".join(line + "\n" for line in lines))
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(64 * 1024))
+    try:
+        splits = spark.read.text(folder).select("_metadata.file_block_start").distinct().count()
+        got = sorted((r.line_no, r.line) for r in read_text_lines(spark, folder).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert splits > 1
+    assert got == list(enumerate(lines, start=1))
