@@ -218,3 +218,30 @@ def approx_busiest_airports(
     lo, hi = months
     counts = known_airports(movement_counts(flights.where(F.col("Month").between(lo, hi))), airports)
     return rank_airports(counts, k).select("iata", F.col("cnt").cast("double").alias("est_cnt"))
+
+
+def carrier_delay_report(flights: DataFrame, carriers: DataFrame) -> DataFrame:
+    """Per (carrier code, Month): flight rows, cancelled rows and their share, and the mean
+    arrival and departure delay over the rows that report one; named where the carrier
+    dimension knows the code. One partial aggregate per task before the exchange."""
+    per = flights.groupBy(F.col("UniqueCarrier").alias("code"), "Month").agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.sum(F.coalesce(F.col("Cancelled"), F.lit(0))).cast("long").alias("cancelled"),
+        F.avg("ArrDelay").alias("avg_arr_delay"),
+        F.avg("DepDelay").alias("avg_dep_delay"),
+    )
+    named = per.join(dimension(carriers.select("code", "description")), "code", "left")
+    return named.select(
+        "code", "Month", "flights", "cancelled",
+        (F.col("cancelled") / F.col("flights")).alias("cancel_share"),
+        "avg_arr_delay", "avg_dep_delay", "description",
+    )
+
+
+def route_volumes(flights: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` busiest (Origin, Dest) routes of every month by flight rows; ties by
+    Origin then Dest. Ranking runs over the per-route counts, not the flight rows."""
+    per = flights.groupBy("Month", "Origin", "Dest").agg(F.count(F.lit(1)).alias("flights"))
+    w = Window.partitionBy("Month").orderBy(F.col("flights").desc(), "Origin", "Dest")
+    ranked = per.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+    return ranked.select("Month", "rank", "Origin", "Dest", "flights")

@@ -171,3 +171,15 @@ def flight_star_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return star_report(
         spark, "flight_stats.flights", "flight_stats.airports", "flight_stats.carriers"
     )
+
+
+def carrier_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights, cancellations and mean delays per carrier and month."""
+    flights, _, carriers = _tables(spark, data_dir)
+    return fl.carrier_delay_report(flights, carriers)
+
+
+def route_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five busiest routes of every month."""
+    flights, _, _ = _tables(spark, data_dir)
+    return fl.route_volumes(flights, 5)
