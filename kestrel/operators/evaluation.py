@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kestrel.operators.ordering import running_totals, with_quantile_block
+from kestrel.operators.ordering import running_totals, with_quantile_block, with_range_block
 
 #: Number of threshold groups an ROC curve is thinned to by default.
 ROC_BINS = 250
@@ -204,15 +204,21 @@ def cumulative_hit_curve(
     fraction: float = 0.05,
     label: str = "label",
     prediction: str = "prediction",
+    range_width: int | None = None,
 ) -> DataFrame:
     """Running true and false positives at regular checkpoints in ``order_key`` order.
 
     With n rows the step is s = floor(fraction * n) + 2; checkpoints are rows s, 2s, ...
     up to n, and rows after the last are ignored. tp_share and fp_share divide by the
     counts at the last checkpoint (null when that count is 0). Scores play no part.
+    ``range_width`` blocks a unique whole-number key by fixed ranges instead of sampled
+    quantiles.
     """
     y, p = F.col(label), F.col(prediction)
-    blocked = with_quantile_block(scored, order_key)
+    if range_width is None:
+        blocked = with_quantile_block(scored, order_key)
+    else:
+        blocked = with_range_block(scored, None, order_key, range_width)
     run = running_totals(
         blocked,
         [F.col(order_key)],

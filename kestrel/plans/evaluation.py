@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.scores import SCORE_FIELDS, parse_score_line
 from kestrel.operators import evaluation as ev
+from kestrel.operators.features import POSITION_BLOCK
 from kestrel.operators.ordering import with_row_number
 from kestrel.session import read_table, work_path
 from kestrel.sources import sinks
@@ -25,7 +26,7 @@ def parsed_dump(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_prediction_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed scored rows; row_num is the rank of line_no."""
-    numbered = with_row_number(parsed_dump(spark, data_dir), "line_no")
+    numbered = with_row_number(parsed_dump(spark, data_dir), "line_no", range_width=POSITION_BLOCK)
     return numbered.select("row_num", *SCORE_FIELDS)
 
 
@@ -76,7 +77,7 @@ def mean_squared_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cumulative_hit_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running true and false positive shares at checkpoints in file order."""
-    return ev.cumulative_hit_curve(parsed_dump(spark, data_dir))
+    return ev.cumulative_hit_curve(parsed_dump(spark, data_dir), range_width=POSITION_BLOCK)
 
 
 def write_predictions(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
