@@ -9,6 +9,7 @@ with NumPy and combines the partial sums in a tree; only the weight vector trave
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -72,27 +73,32 @@ class CrossValidation:
 
 
 def cross_validate_logistic(
-    train: DataFrame, folds: int = 4, grid: Sequence[dict] | None = None, seed: int = 11
+    train: DataFrame, folds: int = 4, grid: Sequence[dict] | None = None, seed: int = 11,
+    parallelism: int = 4,
 ) -> CrossValidation:
     """Pick the grid point with the best mean held-out AUC over ``folds`` folds, then refit.
 
     ``train`` needs label, features and row_num; folds are fixed by a hash of row_num.
     Each grid point is a dict of ``LogisticRegression`` parameters (default: one point
-    without feature scaling). Held-out AUC is exact (every threshold kept).
+    without feature scaling). Held-out AUC is exact (every threshold kept). The fold fits
+    are independent Spark jobs and run ``parallelism`` at a time.
     """
     from kestrel.operators.evaluation import roc_auc_exact
 
     points = list(grid) if grid is not None else [{"standardization": False}]
     data = train.withColumn("fold", fold_column(F.col("row_num"), folds, seed))
-    metrics = []
-    for point in points:
-        aucs = []
-        for k in range(folds):
-            model = logistic().setParams(**point).fit(data.where(F.col("fold") != k))
-            held_out = flatten_scores(model.transform(data.where(F.col("fold") == k)))
-            auc = roc_auc_exact(held_out, score="raw1").first()[0]
-            aucs.append(float("nan") if auc is None else float(auc))
-        metrics.append(sum(aucs) / len(aucs))
+
+    def fold_auc(task):
+        point, k = task
+        model = logistic().setParams(**point).fit(data.where(F.col("fold") != k))
+        held_out = flatten_scores(model.transform(data.where(F.col("fold") == k)))
+        auc = roc_auc_exact(held_out, score="raw1").first()[0]
+        return float("nan") if auc is None else float(auc)
+
+    tasks = [(i, k) for i in range(len(points)) for k in range(folds)]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        aucs = list(pool.map(lambda t: fold_auc((points[t[0]], t[1])), tasks))
+    metrics = [sum(aucs[i * folds:(i + 1) * folds]) / folds for i in range(len(points))]
     best = max(range(len(points)), key=lambda i: metrics[i])
     refit = logistic().setParams(**points[best]).fit(train)
     return CrossValidation(metrics, points, refit)

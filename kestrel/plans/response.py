@@ -6,6 +6,7 @@ and ``offer_targets`` (line_no, label) from that folder; rows pair by line posit
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -209,13 +210,21 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     pts = points_with_split(spark, data_dir)
     train = pts.where(F.col("split") == "train")
     test = pts.where(F.col("split") == "test")
-    tree = md.fit_regression_tree(md.as_vectors(train))
-    tree_mse = ev.mean_squared_error(
-        tree.transform(md.as_vectors(test)), predicted="prediction"
-    ).first()[0]
-    w_sgd, _ = md.fit_logistic_sgd(train)
-    lbfgs = md.fit_logistic(md.as_vectors(train), fit_intercept=False, standardization=True)
-    rows = [("tree", "mse", tree_mse)]
+
+    def tree_mse():
+        tree = md.fit_regression_tree(md.as_vectors(train))
+        scored = tree.transform(md.as_vectors(test))
+        return ev.mean_squared_error(scored, predicted="prediction").first()[0]
+
+    # The three fits are independent Spark jobs; run them side by side.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        tree_future = pool.submit(tree_mse)
+        sgd_future = pool.submit(md.fit_logistic_sgd, train)
+        lbfgs_future = pool.submit(
+            md.fit_logistic, md.as_vectors(train), fit_intercept=False, standardization=True
+        )
+        mse, (w_sgd, _), lbfgs = tree_future.result(), sgd_future.result(), lbfgs_future.result()
+    rows = [("tree", "mse", mse)]
     for name, weights in (("sgd", w_sgd), ("lbfgs", lbfgs.coefficients.toArray())):
         scored = md.score_with_weights(test, list(weights))
         err = ev.error_rate(scored).first()[0]
