@@ -1 +1,2 @@
-"""kestrel.functions"""
+"""Column expressions: the access-log grammar and browser families, and the scored-line
+format."""

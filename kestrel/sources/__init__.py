@@ -1 +1,2 @@
-"""kestrel.sources"""
+"""Readers and writers: positional text, typed and quoted CSV, catalog tables, and the
+report, prediction and ROC sinks."""

@@ -84,3 +84,21 @@ def test_hit_curve_null_without_positives(spark):
     got = ev.cumulative_hit_curve(_scored(spark, rows)).collect()
     assert [r.row_num for r in sorted(got)] == [4 * k for k in range(1, 13)]
     assert all(r.tp_share is None and r.fp_share is None for r in got)
+
+
+def test_exact_auc_equals_spark_evaluator(spark):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    from pyspark.ml.linalg import Vectors, VectorUDT
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import DoubleType, StructField, StructType
+
+    rnd = random.Random(11)
+    rows = [(float(rnd.random() < 0.4), round(rnd.gauss(0, 1), 2)) for _ in range(1500)]
+    df = spark.createDataFrame(rows, "label double, raw1 double")
+    schema = StructType([StructField("label", DoubleType()), StructField("rawPrediction", VectorUDT())])
+    vec = spark.createDataFrame([(y, Vectors.dense([-s, s])) for y, s in rows], schema)
+    spark_auc = BinaryClassificationEvaluator(numBins=0).evaluate(vec)
+    ours = ev.roc_auc_exact(df.withColumn("prediction", F.lit(0.0))).first().auc
+    assert ours == pytest.approx(spark_auc, abs=1e-12)
+    binned = ev.roc_auc(df, bins=0).first().auc
+    assert binned == pytest.approx(spark_auc, abs=1e-12)
