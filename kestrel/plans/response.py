@@ -19,6 +19,7 @@ from kestrel.operators import features as fe
 from kestrel.operators import models as md
 from kestrel.session import literal_rows, materialize, read_table, work_path
 from kestrel.sources import sinks
+from kestrel.sources.catalog import create_table_as
 
 #: Fixed weights of the scoring example: intercept, then weight per labelled-point slot.
 EXAMPLE_INTERCEPT = -2.0
@@ -174,7 +175,8 @@ def fit_regression_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Depth, leaf count and training MSE of the depth-5 variance tree."""
     model, train, _ = _tree_and_split(spark, data_dir)
     mse = model.transform(train).agg(F.avg(F.pow(F.col("label") - F.col("prediction"), 2))).first()[0]
-    return literal_rows(spark, 
+    return literal_rows(
+        spark,
         [(int(model.depth), md.tree_leaves(model), float(mse or 0.0))],
         "depth int, leaves int, train_mse double",
     )
@@ -194,15 +196,18 @@ def score_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_prospects(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
-    """Response probability of every prospects line from the fitted model, stored as a table."""
+    """Response probability of every prospects line from the fitted model, stored as the
+    catalog table ``offer_data.prospect_scores`` (replacing an earlier one) and read back
+    by name. ``table_path`` is the folder of the database if it has to be created."""
     prep = prepare(spark, data_dir)
     model = md.fit_logistic(prep.rows.where(F.col("split") == "train"))
     p = prospects(spark, data_dir)
     filled = fe.fill_missing(p, cols=fe.FEATURE_COLUMNS)
     scored = md.flatten_scores(model.transform(fe.assemble(filled, prep.widths)))
-    table_path = table_path or work_path(spark, "prospect-scores")
-    scored.select("line_no", md.open_unit(F.col("p1")).alias("p1")).write.mode("overwrite").parquet(table_path)
-    return spark.read.parquet(table_path)
+    location = table_path or work_path(spark, "prospect-scores")
+    scores = scored.select("line_no", md.open_unit(F.col("p1")).alias("p1"))
+    name = create_table_as(spark, scores, "offer_data", "prospect_scores", location)
+    return spark.table(name)
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,7 +235,8 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
         err = ev.error_rate(scored).first()[0]
         hard = ev.hard_label_auc(scored).first()[0]
         rows += [(name, "error", err), (name, "hard_auc", hard)]
-    return literal_rows(spark, 
+    return literal_rows(
+        spark,
         [(m, k, None if v is None else float(v)) for m, k, v in rows],
         "model string, metric string, value double",
     )
@@ -270,7 +276,8 @@ def run_response_model(spark: SparkSession, data_dir: str, out_dir: str, show: b
     )
     a = auc.first()[0]
     c = counts.first()
-    summary = literal_rows(spark, 
+    summary = literal_rows(
+        spark,
         [(a, int(c["test_rows"]), int(c["test_positives"]))],
         "auc double, test_rows bigint, test_positives bigint",
     )
