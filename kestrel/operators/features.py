@@ -106,15 +106,22 @@ def _whole_code(c: Column) -> Column:
     return (c >= 0) & (c == F.floor(c)) & ~F.isnan(c)
 
 
+def width_aggregates(cols: Sequence[str] = CATEGORICAL_COLUMNS) -> list[Column]:
+    """Aggregates giving the largest whole non-negative code of each column."""
+    return [F.max(F.when(_whole_code(F.col(c)), F.col(c))).alias(c) for c in cols]
+
+
+def widths_from_row(row, cols: Sequence[str] = CATEGORICAL_COLUMNS) -> dict[str, int]:
+    """Widths from a row of ``width_aggregates`` (0 where a column has no valid code)."""
+    return {c: int(row[c]) if row[c] is not None else 0 for c in cols}
+
+
 def category_widths(df: DataFrame, cols: Sequence[str] = CATEGORICAL_COLUMNS) -> dict[str, int]:
     """Largest whole non-negative code of each column (0 when there is none).
 
     One aggregation pass; only the sixteen maxima reach the driver.
     """
-    row = df.agg(
-        *[F.max(F.when(_whole_code(F.col(c)), F.col(c))).alias(c) for c in cols]
-    ).first()
-    return {c: int(row[c]) if row[c] is not None else 0 for c in cols}
+    return widths_from_row(df.agg(*width_aggregates(cols)).first(), cols)
 
 
 def _clean_code(c: str, width: int) -> Column:

@@ -114,9 +114,11 @@ def prepare(spark: SparkSession, data_dir: str) -> Prepared:
     """
     pairs = aligned(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     labelled = F.col("label").isNotNull() & ~F.isnan("label")
-    missing = pairs.where(~labelled).count()
     filled = fe.fill_missing(pairs, cols=fe.FEATURE_COLUMNS)
-    widths = fe.category_widths(filled)
+    # One pass gives both the number of unlabelled rows and the category widths.
+    stats = filled.agg(F.count_if(~labelled).alias("_missing"), *fe.width_aggregates()).first()
+    missing = int(stats["_missing"])
+    widths = fe.widths_from_row(stats)
     encoded = fe.assemble(filled.where(labelled), widths)
     rows = encoded.select(
         "row_num", "label", "features", fe.keyed_split(F.col("row_num")).alias("split")
