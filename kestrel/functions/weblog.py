@@ -108,9 +108,13 @@ def _strip(quoted: Column) -> Column:
     return F.substring(quoted, F.lit(2), F.length(quoted) - F.lit(2))
 
 
-def browser_family(agent: Column) -> Column:
-    """IE, MOZILLA or OTHER from the lower-cased agent; first matching rule wins."""
-    lowered = F.lower(agent)
+def browser_family(agent: Column, lowered: bool = False) -> Column:
+    """IE, MOZILLA or OTHER from the lower-cased agent; first matching rule wins.
+
+    Pass ``lowered=True`` when ``agent`` is already lower-cased (for example computed
+    once in its own projection).
+    """
+    lowered = agent if lowered else F.lower(agent)
     expr = None
     for family, needles in BROWSER_RULES:
         hit = None

@@ -70,8 +70,14 @@ def log_parse_rejects(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 def classify_browser(requests: DataFrame, agent_col: str = "user_agent") -> DataFrame:
-    """Add ``browser`` (IE, MOZILLA or OTHER) from the user agent."""
-    return requests.withColumn("browser", browser_family(F.col(agent_col)))
+    """Add ``browser`` (IE, MOZILLA or OTHER) from the user agent.
+
+    The agent is lower-cased once in its own projection, which the optimizer keeps
+    because every rule reads it.
+    """
+    lowered = requests.withColumn("_agent_lc", F.lower(F.col(agent_col)))
+    classified = lowered.withColumn("browser", browser_family(F.col("_agent_lc"), lowered=True))
+    return classified.drop("_agent_lc")
 
 
 def per_family(counts: dict[str, Column]) -> list[Column]:
