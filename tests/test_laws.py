@@ -65,3 +65,15 @@ def test_per_file_merge_is_idempotent(spark, sf0001):
     assert sorted(store.current().collect()) == before
     batch = weblog.traffic_by_ip(spark, sf0001).select("ip", "requests", "avg_bytes", "total_bytes")
     assert before == sorted(batch.collect())
+
+
+def test_approximate_auc_within_bound(spark, data_root):
+    import os
+
+    from kestrel.plans import evaluation
+
+    for scale in ("sf0.01", "sf0.1"):
+        folder = os.path.join(data_root, scale)
+        exact = evaluation.roc_auc_exact(spark, folder).first().auc
+        approx = evaluation.approx_roc_auc(spark, folder).first().auc
+        assert abs(approx - exact) <= 0.002
