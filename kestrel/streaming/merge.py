@@ -48,11 +48,21 @@ class TotalsStore:
 
     def merge_file(self, log_file: str, lines: DataFrame) -> bool:
         """Merge the lines of one newly arrived file; returns False when it was merged before."""
+        return bool(self.merge_files(lines.withColumn("log_file", F.lit(log_file))))
+
+    def merge_files(self, lines: DataFrame) -> list[str]:
+        """Merge every file of ``lines`` (log_file, line) not merged before, in one version.
+
+        A backlog of arrived files then costs one rewrite of the totals instead of one per
+        file. Returns the names merged now (empty when all were merged before).
+        """
         version = self._latest_version()
         seen = self.merged_files(version)
-        if seen.where(F.col("log_file") == F.lit(log_file)).limit(1).count() > 0:
-            return False
-        marked = mark_lines(lines).where(F.col("_ok"))
+        fresh = lines.join(seen, "log_file", "left_anti")
+        names = [r[0] for r in fresh.select("log_file").distinct().orderBy("log_file").collect()]
+        if not names:
+            return []
+        marked = mark_lines(fresh).where(F.col("_ok"))
         delta = marked.groupBy(F.col("_f.ip").alias("ip")).agg(
             F.count(F.lit(1)).alias("d_requests"),
             F.sum(F.coalesce(F.col("_f.bytes"), F.lit(0)).cast("long")).alias("d_bytes"),
@@ -65,9 +75,9 @@ class TotalsStore:
         )
         nxt = version + 1
         new.write.mode("overwrite").parquet(f"{self.path}/totals/version={nxt}")
-        files = seen.unionByName(literal_rows(self.spark, [(log_file,)], "log_file string"))
+        files = seen.unionByName(literal_rows(self.spark, [(n,) for n in names], "log_file string"))
         files.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/merged/version={nxt}")
-        return True
+        return names
 
     def current(self) -> DataFrame:
         """ip, requests, avg_bytes, total_bytes after all merges so far."""
