@@ -51,6 +51,15 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/kestrel/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in any store that Spark reaches.
+
+    Only absence gives False; a store that cannot be asked raises its own error.
+    """
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where)
+
+
 def table_path(data_dir: str, table: str) -> str:
     """Path of one Parquet table inside a data folder."""
     return f"{data_dir.rstrip('/')}/{table}.parquet"
