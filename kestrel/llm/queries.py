@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from kestrel.llm import bpe, pii, quality, shards, simhash, token_counts, warc
+from kestrel.llm import bpe, decontaminate, licenses, pii, quality, shards, simhash, token_counts, warc
 from kestrel.llm.text import whole_text
 from kestrel.session import read_table, work_path
 
@@ -84,3 +84,13 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
         F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of a document that states a licence, with its family."""
+    return licenses.scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def document_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item found in a document."""
+    return decontaminate.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

@@ -172,11 +172,35 @@ def near_duplicates(
     table gives an empty result.
     """
     prints = materialize(docs.select(F.col(f"`{key}`").alias("key"), fingerprint_column(text, shingle).alias("fingerprint")), "fingerprints")
+    placed = _placed(prints, radius)
+    named = placed.groupBy("root").agg(F.min("key").alias("component_id"))
+    groups = placed.join(named, "root").select("fingerprint", "component_id")
+    return prints.join(groups, "fingerprint").select(F.col("key").alias(key), "fingerprint", "component_id")
+
+
+def _placed(prints: DataFrame, radius: int) -> DataFrame:
+    """The smallest key of each fingerprint, and the root fingerprint of its group."""
     roots = components(links(prints, radius))
     least = prints.groupBy("fingerprint").agg(F.min("key").alias("key"))
-    placed = least.join(roots, least.fingerprint == roots.node, "left").select(
+    return least.join(roots, least.fingerprint == roots.node, "left").select(
         "fingerprint", "key", F.coalesce("root", "fingerprint").alias("root")
     )
-    named = placed.groupBy("root").agg(F.min("key").alias("component_id"))
-    groups = placed.join(named, "root").select("fingerprint", "component_id")
-    return prints.join(groups, "fingerprint").select(F.col("key").alias(key), "fingerprint", "component_id")
+
+
+def keep_one(docs: DataFrame, *, key: str = "doc_id", text: str = "text", shingle: int = 3, radius: int = 3) -> DataFrame:
+    """One document of each group of near-duplicates, with all its columns.
+
+    The one with the smallest key stays; a row without a key stays only if no other has one.
+    Of rows that repeat both key and text one stays.
+    """
+    content = F.xxhash64(whole_text(text))
+    prints = materialize(docs.select(
+        F.col(f"`{key}`").alias("key"), fingerprint_column(text, shingle).alias("fingerprint"), content.alias("content")
+    ), "fingerprints")
+    chosen = (
+        prints.join(_placed(prints, radius).select("fingerprint", "root"), "fingerprint").groupBy("root")
+        .agg(F.min(F.struct(F.col("key").isNull().alias("last"), "key", "content")).alias("kept")).select("kept.key", "kept.content")
+    )
+    whole = docs.select(F.struct("*").alias("doc"), F.col(f"`{key}`").alias("own"), content.alias("own_content"))
+    found = whole.join(chosen, whole.own.eqNullSafe(chosen.key) & (whole.own_content == chosen.content), "left_semi")
+    return found.dropDuplicates(["own", "own_content"]).select("doc.*")
