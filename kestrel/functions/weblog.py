@@ -9,7 +9,8 @@ quoted text may hold backslash escapes but no bare double quote; status has thre
 digits; size is digits or ``-``; referer and agent are optional together. Any other
 line is malformed.
 
-All parsing is JVM-side: one full-match test plus one regular-expression pass that\ncaptures every field.
+All parsing is JVM-side: one full-match test plus one regular-expression pass that
+captures every field.
 """
 
 from __future__ import annotations
@@ -84,7 +85,7 @@ def fields_from_groups(g: Column) -> Column:
     """Struct of the parsed fields from the ``log_groups`` array of a matching line.
 
     ip, ts (instant, zone offset applied), request, status INT, bytes BIGINT (null for
-    ``-``), referer and user_agent (null when the line ends after the size).
+    ``-`` and for numbers beyond its range), referer and user_agent (null when the line ends after the size).
     """
     size = g[6]
     return F.struct(
@@ -92,17 +93,12 @@ def fields_from_groups(g: Column) -> Column:
         F.try_to_timestamp(g[3], F.lit(LOG_TIME_FORMAT)).alias("ts"),
         _strip(g[4]).alias("request"),
         g[5].cast("int").alias("status"),
-        F.when(size == "-", F.lit(None)).otherwise(size.cast("long")).alias("bytes"),
+        size.try_cast("long").alias("bytes"),
         F.when(F.length(g[7]) >= 2, _strip(g[7])).alias("referer"),
         F.when(F.length(g[8]) >= 2, _strip(g[8])).alias("user_agent"),
     )
 
 
-def log_fields(line: Column) -> Column:
-    """Parsed fields of a line that follows the grammar (see ``fields_from_groups``)."""
-    return fields_from_groups(log_groups(line))
-
-
 def _strip(quoted: Column) -> Column:
     """Text between the outer quotes of a quoted field."""
     return F.substring(quoted, F.lit(2), F.length(quoted) - F.lit(2))

@@ -15,7 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kestrel.operators.joins import dimension
 from kestrel.operators.relational import filter_equals, filter_range
 
 MOVEMENT_COLUMNS = ["Month", "UniqueCarrier", "Origin", "Dest"]
@@ -44,7 +43,7 @@ def movement_counts(flights: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def known_airports(counts: DataFrame, airports: DataFrame) -> DataFrame:
     """Keep the rows whose ``iata`` is a code of the airport dimension (exact match)."""
-    return counts.join(dimension(airports.select("iata")), "iata", "left_semi")
+    return counts.join(airports.select("iata"), "iata", "left_semi")
 
 
 def join_airport(
@@ -58,7 +57,7 @@ def join_airport(
     airport side is broadcast when its size check allows.
     """
     dims = airports.select(F.col("iata").alias(role), *attributes)
-    return flights.select(*keep).join(dimension(dims), role, "inner").select(*keep, *attributes)
+    return flights.select(*keep).join(dims, role, "inner").select(*keep, *attributes)
 
 
 def flights_with_airport(flights: DataFrame, airports: DataFrame) -> DataFrame:
@@ -77,7 +76,7 @@ def flights_per_carrier(flights: DataFrame, carriers: DataFrame) -> DataFrame:
     Ordered by count descending, then code.
     """
     counts = count_by_key(flights, "UniqueCarrier").withColumnRenamed("UniqueCarrier", "code")
-    named = counts.join(dimension(carriers.select("code", "description")), "code", "inner")
+    named = counts.join(carriers.select("code", "description"), "code", "inner")
     return named.select("cnt", "code", "description").orderBy(F.col("cnt").desc(), "code")
 
 
@@ -91,7 +90,7 @@ def flights_served_by_city(
     """
     city_codes = filter_equals(airports, city=city).select("iata")
     counts = movement_counts(filter_equals(flights, Month=month))
-    matched = counts.join(dimension(city_codes), "iata", "left_semi")
+    matched = counts.join(city_codes, "iata", "left_semi")
     return matched.agg(F.coalesce(F.sum("cnt"), F.lit(0)).cast("long").alias("cnt"))
 
 
@@ -103,7 +102,7 @@ def flights_served_by_city_once(
     in_month = filter_equals(flights, Month=month)
     # Count per (Origin, Dest) first, then decide per pair: the pairs table is small.
     pairs = in_month.groupBy("Origin", "Dest").agg(F.count(F.lit(1)).alias("cnt"))
-    codes = dimension(city_codes.select(F.col("iata").alias("code"), F.lit(True).alias("hit")))
+    codes = city_codes.select(F.col("iata").alias("code"), F.lit(True).alias("hit"))
     flagged = (
         pairs.join(codes.withColumnRenamed("hit", "o_hit"), pairs["Origin"] == F.col("code"), "left")
         .drop("code")
@@ -154,7 +153,7 @@ def top_carrier(flights: DataFrame, carriers: DataFrame, k: int = 1) -> DataFram
     """
     counts = count_by_key(flights, "UniqueCarrier").withColumnRenamed("UniqueCarrier", "code")
     top = counts.orderBy(F.col("cnt").desc(), F.col("code").asc()).limit(k)
-    return top.join(dimension(carriers.select("code", "description")), "code", "inner").select(
+    return top.join(carriers.select("code", "description"), "code", "inner").select(
         "cnt", "code", "description"
     )
 
@@ -187,7 +186,7 @@ def movements_per_airport(flights: DataFrame) -> DataFrame:
 def movements_by_city_month(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """Movements per (city, Month) at known airports; cities grouped exactly as stored."""
     counts = movement_counts(flights, by=["Month"])
-    cities = dimension(airports.select("iata", "city"))
+    cities = airports.select("iata", "city")
     return (
         counts.join(cities, "iata", "inner")
         .groupBy("city", "Month")
@@ -201,7 +200,7 @@ def flights_per_carrier_month(flights: DataFrame, carriers: DataFrame) -> DataFr
         flights.groupBy(F.col("UniqueCarrier").alias("code"), "Month")
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
-    return counts.join(dimension(carriers.select("code", "description")), "code", "left").select(
+    return counts.join(carriers.select("code", "description"), "code", "left").select(
         "code", "Month", "cnt", "description"
     )
 
@@ -230,7 +229,7 @@ def carrier_delay_report(flights: DataFrame, carriers: DataFrame) -> DataFrame:
         F.avg("ArrDelay").alias("avg_arr_delay"),
         F.avg("DepDelay").alias("avg_dep_delay"),
     )
-    named = per.join(dimension(carriers.select("code", "description")), "code", "left")
+    named = per.join(carriers.select("code", "description"), "code", "left")
     return named.select(
         "code", "Month", "flights", "cancelled",
         (F.col("cancelled") / F.col("flights")).alias("cancel_share"),

@@ -43,7 +43,7 @@ def logistic(
 
 def coefficient_table(spark: SparkSession, model, intercept: bool = True, value: str = "coefficient") -> DataFrame:
     """One row per coefficient: slot (0-based feature position, -1 for the intercept)."""
-    rows = [(i, float(v)) for i, v in enumerate(model.coefficients.toArray())]
+    rows = [(i, float(v)) for i, v in enumerate(np.asarray(model.coefficients))]
     if intercept:
         rows = [(-1, float(model.intercept))] + rows
     return literal_rows(spark, rows, f"slot int, {value} double")

@@ -1,0 +1,123 @@
+"""Unpenalised logistic regression by damped Newton steps.
+
+Quasi-Newton fits creep on one-hot data, where many slots are rare and the best weights may
+be infinite. A Newton step uses the whole Hessian, which has one row per slot and so stays
+small however many rows there are. Tasks sum their rows' share of loss, gradient and Hessian
+in blocks; these sums are added in groups, and the driver solves one linear system per step.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, functions as F
+
+from kestrel.session import materialize
+
+#: Partial sums that one task adds up.
+GROUP = 64
+#: Step lengths that are compared in one pass.
+STEPS = (1.0, 0.5, 0.25, 0.1, 0.02, 0.0)
+
+
+@dataclass
+class LogisticFit:
+    """Weights of a fitted logistic model, its mean log-loss and the steps taken."""
+
+    intercept: float
+    coefficients: np.ndarray
+    loss: float
+    iterations: int
+
+
+def _summed(rows: DataFrame, part: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray | None:
+    """Sum of ``part(labels, features)`` over all blocks of rows; None without rows."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in batches:
+            if len(batch):
+                y, x = batch.column(0).to_numpy(), batch.column(1).flatten().to_numpy().reshape(len(batch), -1)
+                for i in range(0, len(y), 2048):
+                    own = part(y[i : i + 2048], x[i : i + 2048])
+                    total = own if total is None else total + own
+        if total is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["part"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in batches:
+            for value in batch.column(0):
+                own = np.frombuffer(value.as_buffer())
+                total = own if total is None else total + own
+        if total is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["part"])
+
+    parts = rows.mapInArrow(run, "part binary")
+    tasks = rows.rdd.getNumPartitions()
+    while tasks > GROUP:
+        tasks = -(-tasks // GROUP)
+        parts = parts.repartition(tasks).mapInArrow(add, "part binary")
+    found = [np.frombuffer(r[0]) for r in parts.collect()]
+    return np.sum(found, axis=0) if found else None
+
+
+def fit_logistic_newton(train: DataFrame, max_iter: int = 100, tol: float = 1e-7) -> LogisticFit:
+    """Fit ``label`` (0 or 1) on the vector column ``features`` with an intercept and no penalty.
+
+    Slots that are equal in all rows can't change the fit and get weight 0. Stops when a step
+    lowers the mean log-loss by less than ``tol``. Without rows all weights are 0.
+    """
+    rows = train.select(F.col("label").cast("double"), vector_to_array("features").alias("x"))
+    first = rows.first()
+    if first is None:
+        return LogisticFit(0.0, np.zeros(0), 0.0, 0)
+    size, origin = len(first["x"]), np.array(first["x"])
+    sums = _summed(rows, lambda y, x: np.concatenate(([len(y), y.sum()], (x - origin).sum(0), ((x - origin) ** 2).sum(0))))
+    count, positives, (shift, squares) = sums[0], sums[1], sums[2:].reshape(2, size)
+    spread = np.sqrt(np.maximum(squares / count - (shift / count) ** 2, 0))
+    used = np.flatnonzero(squares > 0)
+    mean, scale = (origin + shift / count)[used], np.where(spread[used] > 0, spread[used], 1)
+
+    def standard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                x = batch.column(1).flatten().to_numpy().reshape(len(batch), -1)
+                x = np.hstack((np.ones((len(x), 1)), (x[:, used] - mean) / scale))
+                ends = pa.array(np.arange(0, x.size + 1, x.shape[1], dtype=np.int32))
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(ends, pa.array(x.ravel()))], ["label", "x"])
+
+    rows = materialize(rows.mapInArrow(standard, "label double, x array<double>"), "standard-rows")
+    weights = np.zeros(len(used) + 1)
+    share = np.clip(positives / count, 1e-9, 1 - 1e-9)
+    weights[0] = np.log(share / (1 - share))
+    loss, taken = np.inf, 0
+    for taken in range(1, max_iter + 1):
+        now = weights
+
+        def slopes(y: np.ndarray, x: np.ndarray) -> np.ndarray:
+            p = 1 / (1 + np.exp(-np.clip(x @ now, -500, 500)))
+            return np.concatenate((x.T @ (p - y), (x.T @ (x * (p * (1 - p))[:, None])).ravel()))
+
+        both = _summed(rows, slopes) / count
+        gradient, hessian = both[: len(now)], both[len(now) :].reshape(len(now), -1)
+        # A little damping keeps slots solvable whose rows are already fitted without doubt.
+        step = np.linalg.solve(hessian + 1e-8 * np.eye(len(now)), gradient)
+        tries = now - np.outer(STEPS, step)
+
+        def losses(y: np.ndarray, x: np.ndarray) -> np.ndarray:
+            margin = x @ tries.T
+            return (np.logaddexp(0, margin) - y[:, None] * margin).sum(0)
+
+        found = _summed(rows, losses) / count
+        best = int(np.argmin(found))
+        weights, before, loss = tries[best], found[-1], found[best]
+        if before - loss < tol:
+            break
+    coefficients = np.zeros(size)
+    coefficients[used] = weights[1:] / scale
+    return LogisticFit(float(weights[0] - coefficients[used] @ mean), coefficients, float(loss), taken)

@@ -1,31 +1,11 @@
-"""Small relational helpers used by the jobs: projections, drops, equality and range
-filters, global counts and descending sorts with a tie-break.
-
-Each is one DataFrame call; they exist so the jobs read as the questions they answer.
-Filters written with them reach the Parquet scan as pushed filters.
-"""
+"""Equality and range filters that reach the Parquet scan as pushed filters."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def project_columns(df: DataFrame, cols: Sequence[str] | Mapping[str, str]) -> DataFrame:
-    """Select columns in the given order; a mapping renames (source -> output name)."""
-    if isinstance(cols, Mapping):
-        return df.select(*[F.col(src).alias(dst) for src, dst in cols.items()])
-    return df.select(*cols)
-
-
-def drop_columns(df: DataFrame, containing: str | None = None, names: Sequence[str] = ()) -> DataFrame:
-    """Drop the columns whose name contains ``containing`` and the columns in ``names``."""
-    doomed = [c for c in df.columns if (containing is not None and containing in c) or c in set(names)]
-    return df.drop(*doomed)
-
-
 def filter_equals(df: DataFrame, **values) -> DataFrame:
     """Rows where every named column equals its value (case-sensitive, nulls never match)."""
     cond = F.lit(True)
@@ -37,13 +17,3 @@ def filter_equals(df: DataFrame, **values) -> DataFrame:
 def filter_range(df: DataFrame, col: str, lo, hi) -> DataFrame:
     """Rows with ``lo <= col <= hi``."""
     return df.where(F.col(col).between(lo, hi))
-
-
-def count_rows(df: DataFrame, out: str = "cnt") -> DataFrame:
-    """One row with the row count (0 on empty input)."""
-    return df.agg(F.count(F.lit(1)).alias(out))
-
-
-def sort_desc(df: DataFrame, by: str, tie_break: str) -> DataFrame:
-    """Largest ``by`` first; ties by ascending ``tie_break``."""
-    return df.orderBy(F.col(by).desc(), F.col(tie_break).asc())

@@ -26,17 +26,13 @@ REQUEST_COLUMNS = [
 def mark_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``_ok`` (the line follows the log grammar) and ``_f`` (its parsed fields).
 
-    The capture groups are computed once per line.
+    The capture groups are computed once per line. They leave through a generator, so
+    filters on _ok stay above it instead of running the regular expression a second time.
+    The fields are plain expressions over the groups, so a query that reads two of them
+    never computes the others.
     """
-    grouped = lines.withColumn("_g", log_groups(F.col(line_col)))
-    g = F.col("_g")
-    packed = F.array(
-        F.struct(g.isNotNull().alias("_ok"), F.when(g.isNotNull(), fields_from_groups(g)).alias("_f"))
-    )
-    # The groups are computed once in a projection; the parse result then leaves through
-    # a generator, so filters on _ok stay above it instead of being pushed below the
-    # projection (which would run the regular expression a second time).
-    return grouped.select(*lines.columns, F.inline(packed))
+    groups = lines.select(*lines.columns, F.explode(F.array(log_groups(F.col(line_col)))).alias("_g"))
+    return groups.select(*lines.columns, F.col("_g").isNotNull().alias("_ok"), fields_from_groups(F.col("_g")).alias("_f"))
 
 
 def parse_access_log(

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from kestrel.operators import evaluation as ev
 from kestrel.operators import features as fe
 from kestrel.operators import models as md
+from kestrel.operators.newton import fit_logistic_newton
 from kestrel.session import literal_rows, materialize, read_table, work_path
 from kestrel.sources import sinks
 from kestrel.sources.catalog import create_table_as
@@ -75,7 +76,8 @@ def keyed_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random 0.9/0.1 train/test assignment with seed 11."""
     rows = aligned(spark, data_dir).select("row_num")
-    return fe.random_split(rows, (0.9, 0.1), 11)
+    # Stored, so that later filters on the two parts see one draw.
+    return materialize(fe.random_split(rows, (0.9, 0.1), 11), "random-split")
 
 
 def one_hot_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +133,7 @@ def prepare(spark: SparkSession, data_dir: str) -> Prepared:
 def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients of the unpenalised logistic model with intercept on the train rows."""
     prep = prepare(spark, data_dir)
-    model = md.fit_logistic(prep.rows.where(F.col("split") == "train"))
+    model = fit_logistic_newton(prep.rows.where(F.col("split") == "train"))
     return md.coefficient_table(spark, model, intercept=True)
 
 

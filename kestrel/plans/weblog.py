@@ -17,6 +17,7 @@ from kestrel.operators.ordering import with_row_number
 from kestrel.session import literal_rows, read_table, work_path
 from kestrel.sources import sinks
 from kestrel.sources.text import read_positional_text
+from kestrel.streaming.merge import TotalsStore
 
 TRAFFIC_CSV_SCHEMA = "ip string, avg_bytes double, total_bytes bigint"
 
@@ -150,7 +151,7 @@ def traffic_report(
 def read_report(spark: SparkSession, report_path: str) -> DataFrame:
     """The top-clients report read back; rank is the line position."""
     lines = read_positional_text(spark, report_path)
-    parsed = lines.select("row_num", F.from_csv("value", TRAFFIC_CSV_SCHEMA).alias("r"))
+    parsed = lines.select("row_num", F.from_csv("value", TRAFFIC_CSV_SCHEMA, sinks.CSV_RULES).alias("r"))
     return parsed.select(
         F.col("row_num").cast("int").alias("rank"), "r.ip", "r.avg_bytes", "r.total_bytes"
     )
@@ -162,18 +163,15 @@ def weblog_traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.top
 
 
-
 def upsert_traffic_totals(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Merge the log files one at a time, in log_file order, into a stored per-client
-    totals table; the first file is merged a second time to show that a repeat changes
-    nothing. Returns the stored table."""
-    from kestrel.streaming.merge import TotalsStore
+    """Merge arriving log files into stored per-client totals, and return these.
 
+    The first file comes alone, the others as one backlog; the first then comes again, which
+    changes nothing.
+    """
     lines = log_lines(spark, data_dir)
-    names = [r[0] for r in lines.select("log_file").distinct().orderBy("log_file").collect()]
     totals = TotalsStore(spark, store or work_path(spark, "traffic-totals"))
-    for name in names:
-        totals.merge_file(name, lines.where(F.col("log_file") == F.lit(name)))
-    if names:
-        totals.merge_file(names[0], lines.where(F.col("log_file") == F.lit(names[0])))
+    first = F.col("log_file") == F.lit(lines.agg(F.min("log_file")).first()[0])
+    for arrived in (lines.where(first), lines, lines.where(first)):
+        totals.merge_files(arrived)
     return totals.current()

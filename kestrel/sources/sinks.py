@@ -19,6 +19,9 @@ from kestrel.functions.scores import (
 )
 from kestrel.sources.text import read_positional_text
 
+#: No header; a quote inside a quoted field is doubled.
+CSV_RULES = {"header": "false", "escape": '"'}
+
 
 def write_csv_report(
     df: DataFrame, path: str, order_by=None, single_file: bool = False
@@ -30,12 +33,12 @@ def write_csv_report(
     out = df.repartition(1) if single_file else df
     if order_by is not None:
         out = out.sortWithinPartitions(*order_by)
-    out.write.mode("overwrite").option("header", "false").csv(path)
+    out.write.mode("overwrite").options(**CSV_RULES).csv(path)
 
 
 def read_csv_report(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a headerless CSV report back with a declared schema."""
-    return spark.read.schema(schema).option("header", "false").csv(path)
+    return spark.read.schema(schema).options(**CSV_RULES).csv(path)
 
 
 def write_predictions(scored: DataFrame, path: str, order_by: str | None = None) -> None:
@@ -52,9 +55,8 @@ def write_predictions(scored: DataFrame, path: str, order_by: str | None = None)
 
 
 def read_predictions(spark: SparkSession, path: str) -> DataFrame:
-    """Predictions written by ``write_predictions``, with row_num in file order."""
-    lines = read_positional_text(spark, path)
-    return lines.select("row_num", *parse_score_line(F.col("value")))
+    """Predictions written by ``write_predictions``, without an order."""
+    return spark.read.option("lineSep", "\n").text(path).select(*parse_score_line(F.col("value")))
 
 
 def write_roc(points: DataFrame, path: str) -> None:

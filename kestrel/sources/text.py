@@ -22,11 +22,18 @@ def read_text_lines(
     Lines end at ``\\n`` only (a ``\\r`` stays in the text); empty lines are kept as empty
     strings; bytes are decoded as UTF-8.
     """
+    return _numbered(spark, path).select(
+        F.col("_file").alias(file_col), F.col("_number").alias(number_col), F.col("_line").alias(line_col)
+    )
+
+
+def _numbered(spark: SparkSession, path: str) -> DataFrame:
+    """Lines with ``_path``, ``_file``, ``_number`` and ``_line``. Files are told apart by their whole path."""
     raw = (
         spark.read.option("lineSep", "\n").text(path)
         .select(
-            F.col("value").alias(line_col),
-            F.col("_metadata.file_name").alias(file_col),
+            F.col("value").alias("_line"),
+            F.col("_metadata.file_name").alias("_file"),
             F.col("_metadata.file_path").alias("_path"),
             F.col("_metadata.file_block_start").alias("_split"),
             F.monotonically_increasing_id().alias("_seq"),
@@ -45,19 +52,17 @@ def read_text_lines(
         *split_key, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
     )
     return in_split.join(offsets, split_key).select(
-        file_col,
-        (F.col("_offset") + F.col("_local")).cast("long").alias(number_col),
-        line_col,
+        "_path", "_file", (F.col("_offset") + F.col("_local")).cast("long").alias("_number"), "_line"
     )
 
 
 def read_positional_text(spark: SparkSession, path: str, line_col: str = "value") -> DataFrame:
     """Lines of the files under ``path`` with ``row_num``: 1-based position across the
     files taken in path order, then line order (blank lines included)."""
-    lines = read_text_lines(spark, path, line_col=line_col, file_col="_file", number_col="_line")
-    counts = lines.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_file", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    return lines.join(offsets, "_file").select(
-        (F.col("_off") + F.col("_line")).cast("long").alias("row_num"), line_col
+    lines = _numbered(spark, path)
+    counts = lines.groupBy("_path").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_path").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_path", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    return lines.join(offsets, "_path").select(
+        (F.col("_off") + F.col("_number")).cast("long").alias("row_num"), F.col("_line").alias(line_col)
     )

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators.flights import known_airports, rank_airports
-from kestrel.operators.joins import dimension
 from kestrel.streaming.common import VersionedTable
 from kestrel.streaming.weblog import StreamJob
 
@@ -27,7 +26,7 @@ def flights_per_carrier_job(flights: DataFrame, table_path: str) -> StreamJob:
 def flights_per_carrier_result(spark: SparkSession, table_path: str, carriers: DataFrame) -> DataFrame:
     """Current counts of the codes known to ``carriers``, named, largest first."""
     state = VersionedTable(table_path, ["code"]).current(spark, "code string, cnt bigint")
-    named = state.join(dimension(carriers.select("code", "description")), "code", "inner")
+    named = state.join(carriers.select("code", "description"), "code", "inner")
     return named.select("cnt", "code", "description").orderBy(F.col("cnt").desc(), "code")
 
 

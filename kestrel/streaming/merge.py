@@ -1,13 +1,13 @@
-"""Idempotent per-file merge of log traffic into a stored per-client totals table.
+"""Idempotent merge of arriving log files into stored per-client totals.
 
-The store is a folder with two versioned tables:
+The store is a folder of small deltas. ``deltas/version=N`` holds what merge N adds for
+each client, and ``merged/version=N`` the names of the files it covers. Current totals are
+the sum of all deltas, so a new file costs its own clients only, not a rewrite of all
+totals. ``compact`` folds the deltas into one now and then.
 
-- ``totals/version=N``: requests and total_bytes per ip after N merges;
-- ``merged/version=N``: the names of the files merged so far.
-
-A merge writes ``totals`` first and ``merged`` last, so version N exists only once both
-are written; an interrupted merge leaves an orphan ``totals`` folder that the next merge
-overwrites. Merging a file already listed changes nothing.
+A merge writes ``deltas`` first and ``merged`` last, and only versions listed in ``merged``
+count; what an interrupted merge leaves is overwritten by the next. Merging a file again
+changes nothing. Only an absent store is empty: one that cannot be read raises its error.
 """
 
 from __future__ import annotations
@@ -16,9 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators.weblog import mark_lines
-from kestrel.session import literal_rows
+from kestrel.session import path_exists
 
-TOTALS_SCHEMA = "ip string, requests bigint, total_bytes bigint"
+DELTA_SCHEMA = "ip string, requests bigint, total_bytes bigint"
+#: ``since`` is the first version whose deltas still count; a compaction moves it up.
+MERGED_SCHEMA = "log_file string, since int"
 
 
 class TotalsStore:
@@ -26,58 +28,59 @@ class TotalsStore:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _latest_version(self) -> int:
-        try:
-            merged = self.spark.read.parquet(f"{self.path}/merged")
-        except Exception:
-            return 0
-        row = merged.agg(F.max("version")).first()
-        return int(row[0]) if row and row[0] is not None else 0
-
-    def merged_files(self, version: int | None = None) -> DataFrame:
-        v = self._latest_version() if version is None else version
-        if v == 0:
-            return literal_rows(self.spark, [], "log_file string")
-        return self.spark.read.parquet(f"{self.path}/merged/version={v}")
-
-    def totals(self, version: int | None = None) -> DataFrame:
-        v = self._latest_version() if version is None else version
-        if v == 0:
-            return literal_rows(self.spark, [], TOTALS_SCHEMA)
-        return self.spark.read.parquet(f"{self.path}/totals/version={v}")
+    def _read(self, table: str, schema: str) -> DataFrame:
+        schema = f"{schema}, version int"
+        path = f"{self.path}/{table}"
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path)
+
+    def _versions(self) -> tuple[int, int]:
+        """The latest version and the first one whose deltas count (0 and 1 for a new store)."""
+        row = self._read("merged", MERGED_SCHEMA).agg(F.max("version"), F.max("since")).first()
+        return row[0] or 0, row[1] or 1
+
+    def merged_files(self) -> DataFrame:
+        """The names of all files merged so far."""
+        return self._read("merged", MERGED_SCHEMA).where("log_file is not null").select("log_file")
+
+    def totals(self) -> DataFrame:
+        """ip, requests and total_bytes over all merges so far."""
+        last, since = self._versions()
+        counted = self._read("deltas", DELTA_SCHEMA).where(F.col("version").between(since, last))
+        return counted.groupBy("ip").agg(F.sum("requests").alias("requests"), F.sum("total_bytes").alias("total_bytes"))
+
+    def _store(self, version: int, deltas: DataFrame, files: DataFrame) -> None:
+        deltas.write.mode("overwrite").parquet(f"{self.path}/deltas/version={version}")
+        files.write.mode("overwrite").parquet(f"{self.path}/merged/version={version}")
 
     def merge_file(self, log_file: str, lines: DataFrame) -> bool:
         """Merge the lines of one newly arrived file; returns False when it was merged before."""
-        return bool(self.merge_files(lines.withColumn("log_file", F.lit(log_file))))
+        return self.merge_files(lines.withColumn("log_file", F.lit(log_file))) > 0
 
-    def merge_files(self, lines: DataFrame) -> list[str]:
+    def merge_files(self, lines: DataFrame) -> int:
         """Merge every file of ``lines`` (log_file, line) not merged before, in one version.
 
-        A backlog of arrived files then costs one rewrite of the totals instead of one per
-        file. Returns the names merged now (empty when all were merged before).
+        Returns the number of files merged now. Their names stay in Spark.
         """
-        version = self._latest_version()
-        seen = self.merged_files(version)
-        fresh = lines.join(seen, "log_file", "left_anti")
-        names = [r[0] for r in fresh.select("log_file").distinct().orderBy("log_file").collect()]
-        if not names:
-            return []
-        marked = mark_lines(fresh).where(F.col("_ok"))
-        delta = marked.groupBy(F.col("_f.ip").alias("ip")).agg(
-            F.count(F.lit(1)).alias("d_requests"),
-            F.sum(F.coalesce(F.col("_f.bytes"), F.lit(0)).cast("long")).alias("d_bytes"),
-        )
-        old = self.totals(version)
-        new = old.join(delta, "ip", "full_outer").select(
-            "ip",
-            (F.coalesce("requests", F.lit(0)) + F.coalesce("d_requests", F.lit(0))).cast("long").alias("requests"),
-            (F.coalesce("total_bytes", F.lit(0)) + F.coalesce("d_bytes", F.lit(0))).cast("long").alias("total_bytes"),
-        )
-        nxt = version + 1
-        new.write.mode("overwrite").parquet(f"{self.path}/totals/version={nxt}")
-        files = seen.unionByName(literal_rows(self.spark, [(n,) for n in names], "log_file string"))
-        files.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/merged/version={nxt}")
-        return names
+        last, since = self._versions()
+        fresh = lines.join(self.merged_files(), "log_file", "left_anti")
+        names = fresh.select("log_file").distinct()
+        count = names.count()
+        if count:
+            delta = mark_lines(fresh).where("_ok").groupBy(F.col("_f.ip").alias("ip")).agg(
+                F.count(F.lit(1)).alias("requests"),
+                F.sum(F.coalesce(F.col("_f.bytes"), F.lit(0))).alias("total_bytes"),
+            )
+            self._store(last + 1, delta, names.withColumn("since", F.lit(since)))
+        return count
+
+    def compact(self) -> None:
+        """Fold all deltas into one, which later reads start from. Nothing is deleted."""
+        last, _ = self._versions()
+        if last:
+            marker = self.spark.range(1).select(F.lit(None).cast("string").alias("log_file"), F.lit(last + 1).alias("since"))
+            self._store(last + 1, self.totals(), marker)
 
     def current(self) -> DataFrame:
         """ip, requests, avg_bytes, total_bytes after all merges so far."""

@@ -83,7 +83,7 @@ def test_batch_merge_equals_file_by_file(spark, sf0001):
     lines = weblog.log_lines(spark, sf0001)
     store = TotalsStore(spark, tempfile.mkdtemp(prefix="kestrel-batch-merge-") + "/store")
     merged = store.merge_files(lines)
-    assert merged == sorted(r[0] for r in lines.select("log_file").distinct().collect())
-    assert store.merge_files(lines) == []
+    assert merged == lines.select("log_file").distinct().count()
+    assert store.merge_files(lines) == 0
     batch = weblog.traffic_by_ip(spark, sf0001).select("ip", "requests", "avg_bytes", "total_bytes")
     assert sorted(store.current().collect()) == sorted(batch.collect())

@@ -13,11 +13,6 @@ def test_helpers(spark):
     )
     assert rel.filter_equals(df, Month=6, city="New York").count() == 1
     assert rel.filter_range(df, "Month", 6, 6).count() == 3
-    assert rel.drop_columns(df, containing="row_num").columns == ["Month", "city", "n"]
-    assert rel.drop_columns(df, names=["n"]).columns == ["Month", "city", "row_num_x"]
-    assert rel.project_columns(df, {"n": "value", "city": "town"}).columns == ["value", "town"]
-    assert rel.count_rows(df.where("n > 10")).first().cnt == 0
-    assert [r.n for r in rel.sort_desc(df.withColumn("k", df.n % 2), "k", "n").collect()] == [1, 3, 2, 4]
 
 
 def test_join_airport_by_role(spark):

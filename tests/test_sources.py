@@ -43,7 +43,7 @@ def test_predictions_and_roc_round_trip(spark):
     rows.append((0.0, 0.9999999695963058, 3.0403694188805405e-08, 17.308701686144822, -17.308701686144822, 0.0, 9))
     df = spark.createDataFrame(rows, "label double, p0 double, p1 double, raw0 double, raw1 double, prediction double, row_num long")
     sinks.write_predictions(df, folder + "/p", order_by="row_num")
-    back = sinks.read_predictions(spark, folder + "/p").drop("row_num")
+    back = sinks.read_predictions(spark, folder + "/p")
     assert sorted(back.collect()) == sorted(df.drop("row_num").collect())
     pts = spark.createDataFrame([(0, 0.0, 0.0), (1, 0.25, 1 / 3), (2, 1.0, 1.0)], "point int, fpr double, tpr double")
     sinks.write_roc(pts, folder + "/roc")
