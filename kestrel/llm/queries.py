@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from kestrel.llm import bpe, decontaminate, licenses, pii, quality, shards, simhash, token_counts, warc
+from kestrel.llm import bpe, decontaminate, licenses, pii, quality, repeats, shards, simhash, token_counts, warc
 from kestrel.llm.text import whole_text
 from kestrel.session import read_table, work_path
 
@@ -94,3 +94,10 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every benchmark item found in a document."""
     return decontaminate.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def document_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without passages that an earlier document holds."""
+    cut = repeats.remove_repeats(read_table(spark, data_dir, "documents"))
+    removed = (F.col("n_bytes") - F.octet_length("kept")).cast("long")
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
