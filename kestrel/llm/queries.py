@@ -59,8 +59,11 @@ def _span_list(spans: str) -> Column:
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document: counts and digest of the strict spans, and all spans."""
     found = pii.find_personal_data(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    counts = [F.size(F.filter("strict", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in pii.KINDS]
-    return found.select("doc_id", *counts, F.sha2(_span_list("strict"), 256).alias("base_sha256"), _span_list("spans").alias("spans"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("strict", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, pii.KINDS), F.sha2(_span_list("strict"), 256).alias("base_sha256"), _span_list("spans").alias("spans"))
 
 
 def page_archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
