@@ -27,6 +27,8 @@ from kestrel.llm.text import steps, whole_text
 LEAST_REVISIT = 1000
 #: Size at which a task begins another archive, and captures in a block of the index.
 ARCHIVE_BYTES, BLOCK_CAPTURES = 256 << 20, 2000
+#: Bytes of an archive that one task reads on average.
+READ_BYTES = 8 << 20
 CAPTURES = "url_key string, page_id long, archive string, offset long, length long"
 DIRECTORY = "first_key string, captures long, block_file string, offset long, length long"
 RECORDS = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload string"
@@ -240,8 +242,9 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                 file.close()
 
     found = spark.read.schema(DIRECTORY).parquet(f"{folder}/directory").mapInArrow(captures, CAPTURES)
-    near = F.floor(F.col("offset") / (16 << 20))  # tasks read neighbouring records one after the other
-    return found.repartition("archive", near).sortWithinPartitions("archive", "offset").mapInArrow(records, RECORDS)
+    size = spark.read.schema(CAPTURES).parquet(f"{folder}/captures").agg(F.sum("length")).first()[0] or 0
+    near = F.floor(F.col("offset") / READ_BYTES)  # tasks read neighbouring records one after the other
+    return found.repartition(1 + size // READ_BYTES, "archive", near).sortWithinPartitions("archive", "offset").mapInArrow(records, RECORDS)
 
 
 class CaptureIndex:
