@@ -19,9 +19,9 @@ from kestrel.llm.text import as_bytes, steps, whole_text
 from kestrel.session import materialize
 
 #: Bytes of a repeated run, of the strings hashed inside it, and of the suffixes' shallow sort.
-LENGTH, GRAM, SHALLOW = 50, 12, 24
+LENGTH, GRAM, SHALLOW = 50, 16, 24
 #: Text that one bucket of keys stands for, and suffix text that is sorted at once.
-BUCKET_BYTES, SORT_BYTES = 32 << 20, 8 << 20
+BUCKET_BYTES, SORT_BYTES = 16 << 20, 2 << 20
 LAST = np.iinfo(np.int64).max
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -34,7 +34,7 @@ def run_keys(text: bytes) -> np.ndarray:
     two = (one[:-1] ^ (one[:-1] >> np.uint64(29))) * MIX + one[1:]
     four = (two[:-2] ^ (two[:-2] >> np.uint64(31))) * MIX + two[2:]
     eight = (four[:-4] ^ (four[:-4] >> np.uint64(30))) * MIX + four[4:]
-    least = (eight[:-4] ^ (eight[:-4] >> np.uint64(32))) * MIX + four[8:]
+    least = (eight[:-8] ^ (eight[:-8] >> np.uint64(32))) * MIX + eight[8:]
     least = (least ^ (least >> np.uint64(33))) * MIX
     width, span = 1, LENGTH - GRAM + 1
     while 2 * width <= span:
@@ -43,6 +43,11 @@ def run_keys(text: bytes) -> np.ndarray:
     return np.minimum(least[: len(text) - LENGTH + 1], least[span - width :][: len(text) - LENGTH + 1])
 
 
+def _short(keys: np.ndarray) -> np.ndarray:
+    """Keys in four bytes. Two that fall together only send a stretch on which no other equals."""
+    return ((keys * MIX) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+
+
 def _stretches(keys: np.ndarray) -> np.ndarray:
     """Where neighbouring runs change their key, with the first and the last place."""
     return np.concatenate(([0], np.flatnonzero(keys[1:] != keys[:-1]) + 1, [len(keys)])) if len(keys) else np.array([0])
@@ -76,12 +81,12 @@ def _shared_keys(rows: DataFrame, buckets: int) -> DataFrame:
                 ends = [*cuts[1:], len(key)]
                 yield pa.RecordBatch.from_arrays([
                     pa.array(bucket[cuts] if len(key) else [], pa.int64()),
-                    pa.array([key[a:b].tobytes() for a, b in zip(cuts, ends)] if len(key) else [], pa.binary()),
+                    pa.array([_short(key[a:b]).tobytes() for a, b in zip(cuts, ends)] if len(key) else [], pa.binary()),
                     pa.array([owner[a:b].tobytes() for a, b in zip(cuts, ends)] if len(key) else [], pa.binary()),
                 ], ["bucket", "keys", "owners"])
 
     def meet(table: pa.Table) -> pa.Table:
-        key, owner = (np.frombuffer(b"".join(table[c].to_pylist()), np.int64) for c in ("keys", "owners"))
+        key, owner = (np.frombuffer(b"".join(table[c].to_pylist()), kind) for c, kind in (("keys", np.int32), ("owners", np.int64)))
         order = np.lexsort((owner, key))
         key, owner = key[order], owner[order]
         first = np.r_[True, (key[1:] != key[:-1]) | (owner[1:] != owner[:-1])]
@@ -91,20 +96,22 @@ def _shared_keys(rows: DataFrame, buckets: int) -> DataFrame:
         return pa.table({"content": owner[shared], "key": key[shared]})
 
     dealt = rows.select("content", "text").mapInArrow(deal, "bucket long, keys binary, owners binary")
-    return dealt.groupBy("bucket").applyInArrow(meet, "content long, key long").groupBy("content").agg(F.collect_list("key").alias("keys"))
+    return dealt.groupBy("bucket").applyInArrow(meet, "content long, key int").groupBy("content").agg(F.collect_list("key").alias("keys"))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The stretches of each text whose key another text shares."""
     for batch in batches:
         row = 0
-        ids, contents = batch.column(0).to_pylist(), batch.column(1).to_pylist()
+        ids, contents, first = (batch.column(i).to_pylist() for i in (0, 1, 4))
         for part in steps(batch.column(2)):
             out: tuple[list, ...] = ([], [], [], [], [])
             for text in as_bytes(part):
-                keys, wanted = run_keys(text), batch.column(3)[row].values.to_numpy().view(np.uint64)
+                shared = batch.column(3)[row]
+                keys = run_keys(text if first[row] and shared.is_valid else b"")
+                wanted = shared.values.to_numpy() if len(keys) else []
                 cuts = _stretches(keys)
-                for i in np.flatnonzero(np.isin(keys[cuts[:-1]], wanted)).tolist():
+                for i in np.flatnonzero(np.isin(_short(keys[cuts[:-1]]), wanted)).tolist():
                     a, b = int(cuts[i]), int(cuts[i + 1])
                     for column, value in zip(out, (keys[a : a + 1].view(np.int64)[0], ids[row], contents[row], a, text[a : b + LENGTH - 1])):
                         column.append(value)
@@ -215,15 +222,15 @@ def remove_repeats(docs: DataFrame, *, key: str = "doc_id", text: str = "text")
     owners = rows.groupBy("content").agg(F.min(F.coalesce("key", F.lit(LAST))).alias("owner"))
     shared = _shared_keys(rows, 1 + size // BUCKET_BYTES)
     known = materialize(owners.join(shared, "content", "left"), "shared-keys")
-    rows = rows.join(known, "content")
+    rows = rows.join(known, "content")  # read twice below, but Spark shuffles the texts once
     first = F.coalesce("key", F.lit(LAST)) == F.col("owner")
-    cut = rows.where(first & F.col("keys").isNotNull()).select("owner", "content", "text", "keys")
+    # As a filter, ``first`` would become part of the join and call for a second shuffle.
+    cut = rows.select("owner", "content", "text", "keys", first.alias("first"))
     spans = (
         cut.mapInArrow(_cut, "key long, owner long, content long, start int, bytes binary")
         .repartition("key").sortWithinPartitions("key").mapInArrow(_sort, "content long, a int, b int")
         .groupBy("content").agg(F.collect_list(F.struct("a", "b")).alias("spans"))
     )
-    spans = materialize(spans, "repeated-spans")
     keep = F.arrow_udf(_keep, "kept binary, n_spans long").asNondeterministic()
     done = rows.drop("keys").join(spans, "content", "left").select("key", "text", keep("text", ~first, "spans").alias("out"))
     return done.select(F.col("key").alias(key), F.octet_length("text").cast("long").alias("n_bytes"), "out.kept", "out.n_spans")
