@@ -187,13 +187,16 @@ def fit_rules(counts: DataFrame, labels: DataFrame, *, key: str = "doc_id", qual
     """Learn rules from the counts of labelled texts that pass the base checks.
 
     ``labels`` holds ``quality`` 1 (good) or 0 (bad) for some keys; null labels and keys are
-    left out. At most ``fit_rows`` rows are collected, picked by a hash of the key. Without
+    left out. About ``fit_rows`` rows are collected at most, picked by a hash of key and counts. Without
     labels there are no rules.
     """
     known = labels.where(f"{quality} is not null").groupBy(key).agg(F.min(quality).alias("label"))
     rows = counts.where(~base_failed()).join(known, key).select(
         *[measure(name).alias(name) for name in MEASURES], "label", F.xxhash64(key, *COUNTS).alias("pick")
-    ).orderBy("pick").limit(fit_rows).toPandas()
+    )
+    # An even share by hash, so that tasks send the driver no more than the fit needs.
+    share = F.pmod("pick", F.lit(max(1, rows.count()))) < fit_rows
+    rows = rows.where(share).orderBy("pick").toPandas()
     return learn_rules({name: rows[name].to_numpy(float) for name in MEASURES}, rows["label"].to_numpy() == 0)
 
 
