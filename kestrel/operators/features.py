@@ -81,8 +81,9 @@ def align_features_labels(
 ) -> DataFrame:
     """Pair line n of the feature table with line n of the label table.
 
-    Both are numbered by the rank of ``key``. With ``strict`` unequal lengths raise
-    ``LengthMismatch``; otherwise the shorter side bounds the result.
+    Both are numbered by the rank of ``key``, which is unique on each side. With ``strict``
+    unequal lengths raise ``LengthMismatch``; otherwise the shorter side bounds the result.
+    Only keys and labels are shuffled for the numbering; the features move once, to their label.
     """
     if strict:
         n_features, n_labels = features.count(), labels.count()
@@ -90,9 +91,10 @@ def align_features_labels(
             raise LengthMismatch(
                 f"feature table has {n_features} rows, label table has {n_labels}"
             )
-    left = number_by_position(features.select(key, *FEATURE_COLUMNS), key)
-    right = number_by_position(labels.select(key, "label"), key)
-    return right.join(left, "row_num", "inner").select("row_num", "label", *FEATURE_COLUMNS)
+    places = with_row_number(features.select(F.col(key).alias("_at")), "_at", range_width=POSITION_BLOCK)
+    pairs = number_by_position(labels.select(key, "label"), key).join(places, "row_num")
+    rows = features.select(F.col(key).alias("_at"), *FEATURE_COLUMNS)
+    return pairs.join(rows, "_at").select("row_num", "label", *FEATURE_COLUMNS)
 
 
 def fill_missing(df: DataFrame, value: float = FILL_VALUE, cols: Sequence[str] | None = None) -> DataFrame:
@@ -157,20 +159,40 @@ def encode_categories(df: DataFrame, widths: Mapping[str, int]) -> DataFrame:
 
     Columns with width 0 get no block.
     """
+    if not any(widths.values()):
+        return df
     model, cols = one_hot_encoder(df.sparkSession, widths)
     indexed = df.select("*", *[_clean_code(c, widths[c]).alias(f"{c}_idx") for c in cols])
     return model.transform(indexed).drop(*[f"{c}_idx" for c in cols])
 
 
-def assemble(df: DataFrame, widths: Mapping[str, int], out: str = "features") -> DataFrame:
-    """Feature vector: the numeric columns in file order, then the one-hot blocks in
-    file order (sparse where that is smaller)."""
+def assemble(
+    df: DataFrame, widths: Mapping[str, int], out: str = "features", numeric: Sequence[str] = NUMERIC_COLUMNS
+) -> DataFrame:
+    """Feature vector: the ``numeric`` columns, then the one-hot blocks in the order of
+    ``widths`` (sparse where that is smaller)."""
     encoded = encode_categories(df, widths)
-    blocks = [f"{c}_vectored" for c in CATEGORICAL_COLUMNS if widths.get(c, 0) > 0]
-    assembler = VectorAssembler(inputCols=NUMERIC_COLUMNS + blocks, outputCol=out)
+    blocks = [f"{c}_vectored" for c, width in widths.items() if width > 0]
+    assembler = VectorAssembler(inputCols=[*numeric, *blocks], outputCol=out)
     return assembler.transform(encoded).drop(*blocks)
 
 
+def table_features(
+    df: DataFrame, label: str = "label", categorical: Sequence[str] = (), value: float = FILL_VALUE
+) -> DataFrame:
+    """``label`` and the feature vector of any table of numeric columns.
+
+    The columns come from the table's own schema: all but the label and the categoricals in
+    table order, then a one-hot block for each name in ``categorical`` that the table has.
+    Null and NaN become ``value``.
+    """
+    names = [c for c in df.columns if c != label]
+    filled = df.select(label, *[F.coalesce(F.nanvl(F.col(c).cast("double"), F.lit(None)), F.lit(value)).alias(c) for c in names])
+    coded = [c for c in dict.fromkeys(categorical) if c in names]
+    widths = category_widths(filled, coded) if coded else {}
+    return assemble(filled, widths, numeric=[c for c in names if c not in coded]).select(label, "features")
+
+
 def one_hot_arrays(df: DataFrame, widths: Mapping[str, int]) -> list[Column]:
     """The one-hot blocks as ARRAY<DOUBLE> columns named ``<col>_vectored``."""
     out = []

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.operators.relational import filter_equals, filter_range
@@ -244,3 +244,35 @@ def route_volumes(flights: DataFrame, k: int = 5) -> DataFrame:
     w = Window.partitionBy("Month").orderBy(F.col("flights").desc(), "Origin", "Dest")
     ranked = per.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
     return ranked.select("Month", "rank", "Origin", "Dest", "flights")
+
+
+def delay_knock_on(flights: DataFrame, late_minutes: int = 15) -> DataFrame:
+    """How often flights leave late, by whether the aircraft came in late on its previous leg.
+
+    The previous legs share the aircraft, the date and the latest scheduled departure before a
+    leg's own. One row per Origin: legs that have a previous one, those whose aircraft came
+    late, and the share that left late among these and among the others (null for no legs). Legs
+    without an aircraft, a schedule or a delay are left out. Legs are summed per aircraft,
+    date, time and origin first, so a tail number that many rows share stays small.
+    """
+    day = ["TailNum", "Year", "Month", "DayofMonth"]
+    legs = flights.where(F.col("TailNum").rlike(r"[^0\s]")).dropna(subset=["CRSDepTime", "DepDelay", "ArrDelay"])
+    summed = legs.groupBy(*day, F.col("CRSDepTime").cast("long").alias("_time"), "Origin").agg(
+        F.count(F.lit(1)).alias("_legs"),
+        F.count_if(F.col("DepDelay") >= late_minutes).alias("_late"),
+        F.max(F.col("ArrDelay") >= late_minutes).alias("_in_late"),
+    )
+    together = summed.withColumn("_in_late", F.max("_in_late").over(Window.partitionBy(*day, "_time")))
+    earlier = Window.partitionBy(*day).orderBy("_time").rangeBetween(Window.unboundedPreceding, -1)
+    known = together.withColumn("_came_late", F.last("_in_late").over(earlier)).where(F.col("_came_late").isNotNull())
+
+    def total(column: str, late: bool) -> Column:
+        return F.sum(F.when(F.col("_came_late") == late, F.col(column)).otherwise(0))
+
+    def share(late: bool) -> Column:
+        return F.try_divide(total("_late", late), total("_legs", late))
+
+    return known.groupBy("Origin").agg(
+        F.sum("_legs").alias("legs"), total("_legs", True).alias("after_late"),
+        share(True).alias("late_share_after_late"), share(False).alias("late_share_after_punctual"),
+    )

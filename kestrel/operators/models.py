@@ -10,11 +10,13 @@ from __future__ import annotations
 
 import math
 from concurrent.futures import ThreadPoolExecutor
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
+from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor
@@ -72,46 +74,58 @@ class CrossValidation:
     best_model: object
 
 
-def cross_validate_logistic(
-    train: DataFrame, folds: int = 4, grid: Sequence[dict] | None = None, seed: int = 11,
+def cross_validate(
+    train: DataFrame, estimator: Estimator, grid: Sequence[dict] = ({},), folds: int = 4, seed: int = 11,
     parallelism: int = 4,
 ) -> CrossValidation:
     """Pick the grid point with the best mean held-out AUC over ``folds`` folds, then refit.
 
-    ``train`` needs label, features and row_num; folds are fixed by a hash of row_num.
-    Each grid point is a dict of ``LogisticRegression`` parameters (default: one point
-    without feature scaling). Held-out AUC is exact (every threshold kept). The fold fits
+    ``estimator`` is any Spark ML estimator or pipeline, and each grid point a dict from its
+    parameters to values. ``train`` needs label, row_num and what the estimator reads; folds are
+    fixed by a hash of row_num. Rows are ranked by the raw margin where the model gives one,
+    else by the prediction. Held-out AUC is exact (every threshold kept). The fold fits
     are independent Spark jobs and run ``parallelism`` at a time.
     """
     from kestrel.operators.evaluation import roc_auc_exact
 
-    points = list(grid) if grid is not None else [{"standardization": False}]
+    points = list(grid)
     data = train.withColumn("fold", fold_column(F.col("row_num"), folds, seed))
 
     def fold_auc(task):
-        point, k = task
-        model = logistic().setParams(**point).fit(data.where(F.col("fold") != k))
-        held_out = flatten_scores(model.transform(data.where(F.col("fold") == k)))
-        auc = roc_auc_exact(held_out, score="raw1").first()[0]
+        i, k = task
+        model = estimator.fit(data.where(F.col("fold") != k), points[i])
+        held_out = model.transform(data.where(F.col("fold") == k))
+        margin_known = "rawPrediction" in held_out.columns
+        score = vector_to_array(F.col("rawPrediction"))[1] if margin_known else F.col("prediction")
+        auc = roc_auc_exact(held_out.withColumn("raw1", score), score="raw1").first()[0]
         return float("nan") if auc is None else float(auc)
 
     tasks = [(i, k) for i in range(len(points)) for k in range(folds)]
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        aucs = list(pool.map(lambda t: fold_auc((points[t[0]], t[1])), tasks))
+        aucs = list(pool.map(fold_auc, tasks))
     metrics = [sum(aucs[i * folds:(i + 1) * folds]) / folds for i in range(len(points))]
     best = max(range(len(points)), key=lambda i: metrics[i])
-    refit = logistic().setParams(**points[best]).fit(train)
-    return CrossValidation(metrics, points, refit)
+    return CrossValidation(metrics, points, estimator.fit(train, points[best]))
 
 
-def _to_block(rows):
-    """One (labels, features) NumPy block per partition."""
-    labels, feats = [], []
-    for label, features in rows:
-        labels.append(label)
-        feats.append(features)
-    if labels:
-        yield np.asarray(labels, dtype=float), np.asarray(feats, dtype=float)
+def cross_validate_logistic(train: DataFrame, grid: Sequence[dict] = ({"standardization": False},), **options) -> CrossValidation:
+    """``cross_validate`` for the logistic model; grid points name its parameters."""
+    model = logistic()
+    found = cross_validate(train, model, [{model.getParam(name): v for name, v in point.items()} for point in grid], **options)
+    return CrossValidation(found.avg_metrics, list(grid), found.best_model)
+
+
+def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Labels and features of each Arrow batch as the bytes of two NumPy arrays."""
+    for batch in batches:
+        if batch.num_rows:
+            y, x = (c.to_numpy(zero_copy_only=False).astype(float) for c in (batch.column(0), batch.column(1).flatten()))
+            yield pa.RecordBatch.from_arrays([pa.array([y.tobytes()]), pa.array([x.tobytes()])], ["y", "x"])
+
+
+def _as_arrays(row) -> tuple[np.ndarray, np.ndarray]:
+    y = np.frombuffer(row[0])
+    return y, np.frombuffer(row[1]).reshape(len(y), -1)
 
 
 def _step_gradient(w: np.ndarray):
@@ -133,14 +147,12 @@ def fit_logistic_sgd(
     """Full-batch gradient descent for logistic weights without intercept or penalty.
 
     From w = 0, step t moves by -(step / sqrt(t)) * mean gradient of the log-loss, and
-    stops once ||w_t - w_(t-1)|| < tol * max(||w_t||, 1). The points are cached as one
-    NumPy block per partition; each step is one distributed aggregation of per-block
+    stops once ||w_t - w_(t-1)|| < tol * max(||w_t||, 1). The points are cached as NumPy
+    blocks of one Arrow batch each; each step is one distributed aggregation of per-block
     gradients, combined in a tree. Returns the weights and the steps taken.
     """
-    rows = points.select(F.col(label).cast("double"), F.col(features)).rdd.map(
-        lambda r: (float(r[0]), r[1])
-    )
-    blocks = rows.mapPartitions(_to_block).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = points.select(F.col(label).cast("double"), F.col(features).cast("array<double>"))
+    blocks = rows.mapInArrow(_to_blocks, "y binary, x binary").rdd.map(_as_arrays).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         first = blocks.take(1)
         if not first:

@@ -17,6 +17,7 @@ from kestrel.functions.weblog import (
     is_log_line,
     log_groups,
 )
+from kestrel.session import materialize
 
 REQUEST_COLUMNS = [
     "log_file", "line_no", "ip", "ts", "request", "status", "bytes", "referer", "user_agent",
@@ -183,6 +184,66 @@ def format_traffic_report(top: DataFrame) -> DataFrame:
     return top.select("rank", "ip", line.alias("line"))
 
 
+def client_sessions(requests: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Sessions of each client: ip, session_start, session_end and requests.
+
+    A session ends when more than ``gap_seconds`` pass without a request. Requests in one
+    time slot of that length always share a session, so they are summed before the shuffle and
+    a busy client costs at most one row per slot. Requests without a time are left out.
+    """
+    second = F.unix_seconds("ts")
+    slots = requests.where(F.col("ts").isNotNull()).groupBy("ip", F.floor(second / gap_seconds).alias("_slot")).agg(
+        F.min("ts").alias("_first"), F.max("ts").alias("_last"), F.count(F.lit(1)).alias("_n")
+    )
+    by_time = Window.partitionBy("ip").orderBy("_slot")
+    pause = F.unix_seconds("_first") - F.unix_seconds(F.lag("_last").over(by_time))
+    marked = slots.withColumn("_new", F.when(pause <= gap_seconds, 0).otherwise(1))
+    numbered = marked.withColumn("_session", F.sum("_new").over(by_time))
+    return numbered.groupBy("ip", "_session").agg(
+        F.min("_first").alias("session_start"), F.max("_last").alias("session_end"), F.sum("_n").alias("requests")
+    ).drop("_session")
+
+
+def hourly_status_mix(requests: DataFrame) -> DataFrame:
+    """Requests per UTC hour and the shares of 2xx, 3xx, 4xx and 5xx replies.
+
+    Every hour from the first request to the last has a row; an hour without requests has null
+    shares. The counts are stored once, as both the span of hours and the rows come from them.
+    """
+    classes = {f"share_{digit}xx": F.count_if(F.floor(F.col("status") / 100) == digit) for digit in (2, 3, 4, 5)}
+    timed = requests.where(F.col("ts").isNotNull())
+    counted = materialize(
+        timed.groupBy(F.floor(F.unix_seconds("ts") / 3600).alias("_hour")).agg(
+            F.count(F.lit(1)).alias("requests"), *[count.alias(name) for name, count in classes.items()]
+        ),
+        "hourly-status",
+    )
+    first, last = counted.agg(F.min("_hour"), F.max("_hour")).first()
+    hours = requests.sparkSession.range(first or 0, 0 if last is None else last + 1).withColumnRenamed("id", "_hour")
+    return hours.join(counted, "_hour", "left").select(
+        F.timestamp_seconds(F.col("_hour") * 3600).alias("hour_start"),
+        F.coalesce("requests", F.lit(0)).alias("requests"),
+        *[(F.col(name) / F.col("requests")).alias(name) for name in classes],
+    )
+
+
+def broken_links(requests: DataFrame) -> DataFrame:
+    """Paths answered with 404 and the pages that link to them: misses and distinct clients.
+
+    The path is the request's second word without its query string. A missing, empty or ``-``
+    referer is null. Requests without a second word or a time are left out.
+    """
+    target = F.regexp_extract("request", r"^ *[^ ]+ +([^ ]+)", 1)
+    missed = requests.where((F.col("status") == 404) & F.col("ts").isNotNull() & (target != "")).select(
+        F.substring_index(target, "?", 1).alias("path"),
+        F.when(~F.col("referer").isin("", "-"), F.col("referer")).alias("referer"),
+        "ip",
+    )
+    return missed.groupBy("path", "referer").agg(
+        F.count(F.lit(1)).alias("misses"), F.count_distinct("ip").alias("clients")
+    )
+
+
 def client_browser_summary(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """One pass over raw lines: counts and bytes per (parsed?, ip, browser).
 

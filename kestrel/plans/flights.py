@@ -7,12 +7,14 @@ three tables by name from the catalog, answers the four questions and shows each
 
 from __future__ import annotations
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.operators import flights as fl
-from kestrel.session import read_table, work_path
-from kestrel.sources.catalog import create_table_as
+from kestrel.operators.features import table_features
+from kestrel.session import materialize, read_table, work_path
+from kestrel.sources.catalog import create_table_as, load_staging_table
 
 
 def _tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -111,8 +113,8 @@ def star_report(
     """Answer the four flight questions over catalog tables resolved by name.
 
     q1 flights per named carrier, q2 June movements in New York, q3 five busiest summer
-    airports, q4 the busiest carrier. Each answer is shown as the job runs; the union of
-    the four, tagged by query, is returned.
+    airports, q4 the busiest carrier. The union of the four, tagged by query, is stored and
+    returned; each answer is shown from there, so none is computed twice.
     """
     flights = spark.table(fact)
     airports = spark.table(airports_table)
@@ -122,11 +124,6 @@ def star_report(
     q2 = fl.flights_served_by_city(flights, airports, "New York", 6)
     q3 = fl.busiest_airports(flights, airports, (6, 8), 5)
     q4 = fl.top_carrier(flights, carriers, 1)
-    if show:
-        for title, answer in (("q1", q1), ("q2", q2), ("q3", q3), ("q4", q4)):
-            print(f"-- {title}")
-            answer.show(truncate=False)
-
     w1 = Window.orderBy(F.col("cnt").desc(), F.col("code").asc())
     parts = [
         q1.select(F.lit("q1").alias("query"), F.row_number().over(w1).cast("int").alias("rank"),
@@ -140,6 +137,11 @@ def star_report(
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
+    out = materialize(out, "flight-answers")
+    if show:
+        for title in ("q1", "q2", "q3", "q4"):
+            print(f"-- {title}")
+            out.where(F.col("query") == title).drop("query").orderBy("rank").show(truncate=False)
     return out
 
 
@@ -166,11 +168,27 @@ def load_flight_tables(
 
 
 def flight_star_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole flight job over tables stored in the catalog from ``data_dir``."""
-    load_flight_tables(spark, data_dir).collect()
-    return star_report(
-        spark, "flight_stats.flights", "flight_stats.airports", "flight_stats.carriers"
-    )
+    """The whole flight job; the files in ``data_dir`` are named in the catalog, not copied."""
+    names = ["star_flights", "star_airports", "star_carriers"]
+    for name, table in zip(names, _tables(spark, data_dir)):
+        load_staging_table(spark, table, name)
+    return star_report(spark, *names)
+
+
+def delay_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label (15 or more minutes late on arrival) and model features of every flight that arrived."""
+    flights, _, _ = _tables(spark, data_dir)
+    columns = ["DayOfWeek", "CRSDepTime", "CRSElapsedTime", "DepDelay", "Distance", "TaxiOut"]
+    late = (F.col("ArrDelay") >= 15).cast("double").alias("label")
+    rows = flights.where(F.col("ArrDelay").isNotNull()).select(late, *columns)
+    points = table_features(rows, categorical=["DayOfWeek", "state"])
+    return points.select("label", vector_to_array("features").alias("features"))
+
+
+def delay_knock_on(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late departures per airport after a late and after a punctual leg of the same aircraft."""
+    flights, _, _ = _tables(spark, data_dir)
+    return fl.delay_knock_on(flights)
 
 
 def carrier_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +39,11 @@ def aligned(spark: SparkSession, data_dir: str) -> DataFrame:
     return fe.align_features_labels(prospects(spark, data_dir), targets(spark, data_dir))
 
 
+def learned_widths(spark: SparkSession, data_dir: str) -> dict[str, int]:
+    """Category widths over all customers. Alignment keeps every one, so no join is needed."""
+    return fe.category_widths(fe.fill_missing(prospects(spark, data_dir).select(*fe.CATEGORICAL_COLUMNS)))
+
+
 def align_features_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """row_num, label and the 50 features."""
     return aligned(spark, data_dir)
@@ -53,7 +57,7 @@ def fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sixteen one-hot blocks (widths learned over all rows) as arrays."""
     filled = fe.fill_missing(aligned(spark, data_dir))
-    widths = fe.category_widths(filled)
+    widths = learned_widths(spark, data_dir)
     encoded = fe.encode_categories(filled, widths)
     return encoded.select("row_num", *fe.one_hot_arrays(encoded, widths))
 
@@ -61,7 +65,7 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """row_num, label (filled) and the model's feature vector as an array."""
     filled = fe.fill_missing(aligned(spark, data_dir))
-    widths = fe.category_widths(filled)
+    widths = learned_widths(spark, data_dir)
     return fe.assemble(filled, widths).select(
         "row_num", "label", vector_to_array(F.col("features")).alias("features")
     )
@@ -114,20 +118,15 @@ def prepare(spark: SparkSession, data_dir: str) -> Prepared:
 
     Rows with a missing label are left out (and counted).
     """
-    pairs = aligned(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     labelled = F.col("label").isNotNull() & ~F.isnan("label")
-    filled = fe.fill_missing(pairs, cols=fe.FEATURE_COLUMNS)
-    # One pass gives both the number of unlabelled rows and the category widths.
-    stats = filled.agg(F.count_if(~labelled).alias("_missing"), *fe.width_aggregates()).first()
-    missing = int(stats["_missing"])
-    widths = fe.widths_from_row(stats)
+    missing = targets(spark, data_dir).where(~labelled).count()
+    widths = learned_widths(spark, data_dir)
+    filled = fe.fill_missing(aligned(spark, data_dir), cols=fe.FEATURE_COLUMNS)
     encoded = fe.assemble(filled.where(labelled), widths)
     rows = encoded.select(
         "row_num", "label", "features", fe.keyed_split(F.col("row_num")).alias("split")
     )
-    rows = materialize(rows, "encoded-rows")
-    pairs.unpersist()
-    return Prepared(rows, widths, missing)
+    return Prepared(materialize(rows, "encoded-rows"), widths, missing)
 
 
 def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,6 +87,21 @@ def format_traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return wl.format_traffic_report(wl.top_ips_by_bytes(requests(spark, data_dir), 5))
 
 
+def session_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests per client session; 30 minutes of inactivity end a session."""
+    return wl.client_sessions(requests(spark, data_dir))
+
+
+def hourly_status_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each reply class per hour, silent hours included, to spot outages."""
+    return wl.hourly_status_mix(requests(spark, data_dir))
+
+
+def broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requested paths that were not found, with the pages that link to them."""
+    return wl.broken_links(requests(spark, data_dir))
+
+
 def write_csv_report(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Per-client traffic written as headerless CSV (largest totals first in each file), read back."""
     path = path or work_path(spark, "traffic-csv")
