@@ -29,6 +29,8 @@ WORDS = regex.compile(
 SETTLED = regex.compile(r"[\x00-ԯ‐-⁤₠-₿ぁ-ゖァ-ヺ一-龥]*")
 #: Words whose encoding a worker remembers before it starts afresh.
 MEMO_WORDS = 200_000
+#: Words of up to this many bytes are merged side by side in one table.
+TABLE_BYTES = 32
 NEVER = np.iinfo(np.int64).max
 
 
@@ -47,7 +49,7 @@ class SpeculativeBpe:
         letters = byte_letters()
         vocabulary = spec["model"]["vocab"]
         size = 1 + max(chain(vocabulary.values(), (t["id"] for t in spec["added_tokens"])))
-        self.size = size
+        self.size = size + 1  # the id beyond all others fills up short rows
         self.bytes_of = [b""] * size
         for token, i in vocabulary.items():
             self.bytes_of[i] = bytes(letters[c] for c in token)
@@ -67,30 +69,42 @@ class SpeculativeBpe:
             self.merge[a, b] = (rank, joined)
             if self.born[joined] < 0:
                 self.born[joined], self.left[joined], self.right[joined] = rank, a, b
-        keys = np.array([a * size + b for a, b in self.merge], dtype=np.int64)
+        keys = np.array([a * self.size + b for a, b in self.merge], dtype=np.int64)
         order = np.argsort(keys)
         self.pair_keys = keys[order]
         self.pair_ranks = np.array([r for r, _ in self.merge.values()], dtype=np.int64)[order]
+        self.pair_joined = np.array([j for _, j in self.merge.values()], dtype=np.int64)[order]
+        self.byte_ids = np.array([self.id_of[bytes([b])] for b in range(256)], dtype=np.int64)
 
-        self.longest: dict[bytes, int] = {}
+        lengths: dict[bytes, set[int]] = {}
         for token in self.id_of:
-            self.longest[token[:2]] = max(self.longest.get(token[:2], 1), len(token))
+            if len(token) > 2:
+                lengths.setdefault(token[:3], {2, 1}).add(len(token))
+        self.lengths = {start: tuple(sorted(found, reverse=True)) for start, found in lengths.items()}
         self.sound: dict[int, bool] = {}
         self.memo: dict[str, tuple[int, ...]] = {}
         self.library_split = None
 
     def guess(self, word: bytes) -> list[int]:
         """The longest vocabulary entry at each position."""
-        out, at, known, longest = [], 0, self.id_of, self.longest
+        known, lengths = self.id_of, self.lengths
+        if (token := known.get(word)) is not None:
+            return [token]
+        out, at = [], 0
         while at < len(word):
-            for n in range(longest.get(word[at : at + 2], 1), 0, -1):
-                token = known.get(word[at : at + n])
-                if token is not None:
+            for n in lengths.get(word[at : at + 3], (2, 1)):
+                if (token := known.get(word[at : at + n])) is not None:
                     break
             out.append(token)
-            at += len(self.bytes_of[token])
+            at += n
         return out
 
+    def turns(self, x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rank of the merge of each pair, or ``NEVER``, and what it gives."""
+        key = x * self.size + y
+        at = np.minimum(np.searchsorted(self.pair_keys, key), len(self.pair_keys) - 1)
+        return np.where(self.pair_keys[at] == key, self.pair_ranks[at], NEVER), self.pair_joined[at]
+
     def compatible(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Whether merging leaves the neighbours ``a[i]`` and ``b[i]`` apart.
 
@@ -102,9 +116,7 @@ class SpeculativeBpe:
         x_end, y_end = np.full(len(x), NEVER), np.full(len(x), NEVER)
         fine, live = np.ones(len(x), dtype=bool), np.arange(len(x))
         while len(live):
-            key = x[live] * self.size + y[live]
-            at = np.minimum(np.searchsorted(self.pair_keys, key), len(self.pair_keys) - 1)
-            rank = np.where(self.pair_keys[at] == key, self.pair_ranks[at], NEVER)
+            rank, _ = self.turns(x[live], y[live])
             # Of equal pairs the left one merges first: a tie takes y's part away later than this merge.
             joined = (rank < x_end[live]) & (rank <= y_end[live]) & (rank < NEVER)
             fine[live[joined]] = False
@@ -136,6 +148,31 @@ class SpeculativeBpe:
                     heapq.heappush(queue, (m[0], left, ids[left], ids[right]))
         return [i for i in ids if i >= 0]
 
+    def exact_table(self, words: list[bytes]) -> list[list[int]]:
+        """The same as ``exact`` for many short words: each step makes the next merge of every word."""
+        sizes = np.array([len(w) for w in words])
+        column = np.arange(sizes.max() + 2)
+        ids = np.full((len(words), len(column)), self.size - 1)
+        ids[column < sizes[:, None]] = self.byte_ids[np.frombuffer(b"".join(words), np.uint8)]
+        ranks, joined = np.full(ids.shape, NEVER), np.zeros_like(ids)
+        ranks[:, :-1], joined[:, :-1] = self.turns(ids[:, :-1], ids[:, 1:])
+        out: list[list[int]] = [[]] * len(words)
+        live = np.arange(len(words))
+        while len(live):
+            at = ranks.argmin(axis=1)  # of equal ranks the leftmost
+            more = ranks[np.arange(len(live)), at] < NEVER
+            for i, row, size in zip(live[~more].tolist(), ids[~more].tolist(), sizes[~more].tolist()):
+                out[i] = row[:size]
+            live, ids, ranks, joined, sizes, at = (a[more] for a in (live, ids, ranks, joined, sizes, at))
+            row = np.arange(len(live))
+            ids[row, at] = joined[row, at]
+            source = np.minimum(column + (column > at[:, None]), len(column) - 1)
+            ids, ranks, joined = (np.take_along_axis(a, source, axis=1) for a in (ids, ranks, joined))
+            sizes = sizes - 1
+            for left in (np.maximum(at - 1, 0), at):
+                ranks[row, left], joined[row, left] = self.turns(ids[row, left], ids[row, left + 1])
+        return out
+
     def is_sound(self, token: int) -> bool:
         """Whether merging the token's own bytes gives the token back."""
         if token not in self.sound:
@@ -155,8 +192,15 @@ class SpeculativeBpe:
         unsound = [t for t in np.unique(ids).tolist() if not self.is_sound(t)]
         if unsound:
             failed[owner[np.isin(ids, unsound)]] = True
-        for i, word in enumerate(words):
-            self.memo[word] = tuple(self.exact(raw[i]) if failed[i] else guesses[i])
+        wrong = np.flatnonzero(failed).tolist()
+        short = [i for i in wrong if len(raw[i]) <= TABLE_BYTES]
+        for i in wrong:
+            if len(raw[i]) > TABLE_BYTES:
+                guesses[i] = self.exact(raw[i])
+        if short:
+            for i, merged in zip(short, self.exact_table([raw[i] for i in short])):
+                guesses[i] = merged
+        self.memo.update(zip(words, map(tuple, guesses)))
 
     def words(self, text: str) -> list[str]:
         if SETTLED.fullmatch(text):
