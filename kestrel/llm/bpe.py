@@ -13,6 +13,7 @@ import json
 from functools import lru_cache
 from itertools import chain
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
@@ -31,6 +32,8 @@ SETTLED = regex.compile(r"[\x00-ԯ‐-⁤₠-₿ぁ-ゖァ-ヺ一-龥]*")
 MEMO_WORDS = 200_000
 #: Words of up to this many bytes are merged side by side in one table.
 TABLE_BYTES = 32
+#: Stands between words that are looked up together; UTF-8 never has this byte.
+BETWEEN = b"\xff"
 NEVER = np.iinfo(np.int64).max
 
 
@@ -76,28 +79,22 @@ class SpeculativeBpe:
         self.pair_joined = np.array([j for _, j in self.merge.values()], dtype=np.int64)[order]
         self.byte_ids = np.array([self.id_of[bytes([b])] for b in range(256)], dtype=np.int64)
 
-        lengths: dict[bytes, set[int]] = {}
-        for token in self.id_of:
-            if len(token) > 2:
-                lengths.setdefault(token[:3], {2, 1}).add(len(token))
-        self.lengths = {start: tuple(sorted(found, reverse=True)) for start, found in lengths.items()}
+        # The automaton takes strings: each byte is one character here.
+        self.entries = ahocorasick.Automaton()
+        for token, i in self.id_of.items():
+            if BETWEEN not in token:
+                self.entries.add_word(token.decode("latin-1"), i)
+        self.entries.make_automaton()
         self.sound: dict[int, bool] = {}
         self.memo: dict[str, tuple[int, ...]] = {}
         self.library_split = None
 
-    def guess(self, word: bytes) -> list[int]:
-        """The longest vocabulary entry at each position."""
-        known, lengths = self.id_of, self.lengths
-        if (token := known.get(word)) is not None:
-            return [token]
-        out, at = [], 0
-        while at < len(word):
-            for n in lengths.get(word[at : at + 3], (2, 1)):
-                if (token := known.get(word[at : at + n])) is not None:
-                    break
-            out.append(token)
-            at += n
-        return out
+    def guess(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The longest vocabulary entry at each position of all words, and where each word's entries end."""
+        text = BETWEEN.join(words).decode("latin-1")
+        found = np.fromiter(chain.from_iterable(self.entries.iter_long(text)), dtype=np.int64).reshape(-1, 2)
+        word_ends = np.cumsum([len(w) + 1 for w in words]) - 1
+        return found[:, 1], np.searchsorted(found[:, 0], word_ends)
 
     def turns(self, x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rank of the merge of each pair, or ``NEVER``, and what it gives."""
@@ -182,9 +179,7 @@ class SpeculativeBpe:
     def learn(self, words: list[str]) -> None:
         """Encode new words: guess all, test all adjacent pairs at once, merge those that fail."""
         raw = [w.encode() for w in words]
-        guesses = [self.guess(w) for w in raw]
-        ids = np.fromiter(chain.from_iterable(guesses), dtype=np.int64)
-        ends = np.cumsum([len(g) for g in guesses])
+        ids, ends = self.guess(raw)
         owner = np.repeat(np.arange(len(words)), np.diff(ends, prepend=0))
         failed = np.zeros(len(words), dtype=bool)
         inside = np.flatnonzero(owner[1:] == owner[:-1])
@@ -192,6 +187,8 @@ class SpeculativeBpe:
         unsound = [t for t in np.unique(ids).tolist() if not self.is_sound(t)]
         if unsound:
             failed[owner[np.isin(ids, unsound)]] = True
+        flat, stops = ids.tolist(), ends.tolist()
+        guesses = [flat[a:b] for a, b in zip([0, *stops], stops)]
         wrong = np.flatnonzero(failed).tolist()
         short = [i for i in wrong if len(raw[i]) <= TABLE_BYTES]
         for i in wrong:
