@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import heapq
 import json
+import re
 from functools import lru_cache
 from itertools import chain
 
@@ -25,13 +26,15 @@ from kestrel.llm.text import list_array, steps, whole_text
 WORDS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
+#: The same for texts of ASCII characters alone.
+ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+", re.ASCII)
 #: Characters outside these ranges may belong to other classes in another Unicode version;
 #: texts that have some are split by the tokenizers library itself.
 SETTLED = regex.compile(r"[\x00-ԯ‐-⁤₠-₿ぁ-ゖァ-ヺ一-龥]*")
 #: Words whose encoding a worker remembers before it starts afresh.
 MEMO_WORDS = 200_000
-#: Words of up to this many bytes are merged side by side in one table.
-TABLE_BYTES = 32
+#: Words of up to this many bytes are merged side by side in tables of so many words, which fit a core's cache.
+TABLE_BYTES, TABLE_WORDS = 32, 2048
 #: Stands between words that are looked up together; UTF-8 never has this byte.
 BETWEEN = b"\xff"
 NEVER = np.iinfo(np.int64).max
@@ -190,16 +193,19 @@ class SpeculativeBpe:
         flat, stops = ids.tolist(), ends.tolist()
         guesses = [flat[a:b] for a, b in zip([0, *stops], stops)]
         wrong = np.flatnonzero(failed).tolist()
-        short = [i for i in wrong if len(raw[i]) <= TABLE_BYTES]
+        short = sorted((i for i in wrong if len(raw[i]) <= TABLE_BYTES), key=lambda i: len(raw[i]))
         for i in wrong:
             if len(raw[i]) > TABLE_BYTES:
                 guesses[i] = self.exact(raw[i])
-        if short:
-            for i, merged in zip(short, self.exact_table([raw[i] for i in short])):
+        for at in range(0, len(short), TABLE_WORDS):
+            table = short[at : at + TABLE_WORDS]
+            for i, merged in zip(table, self.exact_table([raw[i] for i in table])):
                 guesses[i] = merged
         self.memo.update(zip(words, map(tuple, guesses)))
 
     def words(self, text: str) -> list[str]:
+        if text.isascii():
+            return ASCII_WORDS.findall(text)
         if SETTLED.fullmatch(text):
             return WORDS.findall(text)
         if self.library_split is None:
