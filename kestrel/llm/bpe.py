@@ -31,6 +31,8 @@ ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-
 #: Characters outside these ranges may belong to other classes in another Unicode version;
 #: texts that have some are split by the tokenizers library itself.
 SETTLED = regex.compile(r"[\x00-ԯ‐-⁤₠-₿ぁ-ゖァ-ヺ一-龥]*")
+#: Bytes of text that are split into words at once; the words take some ten times as much.
+STEP_BYTES = 1 << 20
 #: Words whose encoding a worker remembers before it starts afresh.
 MEMO_WORDS = 200_000
 #: Words of up to this many bytes are merged side by side in tables of so many words, which fit a core's cache.
@@ -47,22 +49,29 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
+def token_bytes(spec: dict) -> list[bytes]:
+    """The bytes of every token id of a definition, special tokens included."""
+    letters, vocabulary = byte_letters(), spec["model"]["vocab"]
+    out = [b""] * (1 + max(chain(vocabulary.values(), (t["id"] for t in spec["added_tokens"]))))
+    for token, i in vocabulary.items():
+        out[i] = bytes(letters[c] for c in token)
+    for token in spec["added_tokens"]:
+        out[token["id"]] = token["content"].encode()
+    return out
+
+
 class SpeculativeBpe:
-    """Encoder and decoder for one byte-level BPE definition of the tokenizers library."""
+    """Encoder for one byte-level BPE definition of the tokenizers library."""
 
     def __init__(self, definition: str):
         spec = json.loads(definition)
-        letters = byte_letters()
         vocabulary = spec["model"]["vocab"]
-        size = 1 + max(chain(vocabulary.values(), (t["id"] for t in spec["added_tokens"])))
+        self.bytes_of = token_bytes(spec)
+        size = len(self.bytes_of)
         self.size = size + 1  # the id beyond all others fills up short rows
-        self.bytes_of = [b""] * size
-        for token, i in vocabulary.items():
-            self.bytes_of[i] = bytes(letters[c] for c in token)
-        self.id_of = {b: i for i, b in enumerate(self.bytes_of) if b}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        for token, i in self.special.items():
-            self.bytes_of[i] = token.encode()
+        own = set(vocabulary.values()).difference(self.special.values())
+        self.id_of = {self.bytes_of[i]: i for i in sorted(own)}
         self.cut = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
 
         # merge[(left, right)] = (rank, joined); the rank is also the time at which the joined token appears
@@ -233,17 +242,17 @@ class SpeculativeBpe:
         of = self.memo.__getitem__
         return [np.fromiter(chain.from_iterable(map(of, words)), dtype=np.int32) for words in split]
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of a row of ids; bytes that are no UTF-8 become replacement characters."""
-        of = self.bytes_of
-        return b"".join([of[i] for i in ids]).decode("utf-8", "replace")
-
 
 @lru_cache(maxsize=2)
 def _codec(definition: str) -> SpeculativeBpe:
     return SpeculativeBpe(definition)
 
 
+@lru_cache(maxsize=2)
+def _token_bytes(definition: str) -> list[bytes]:
+    return token_bytes(json.loads(definition))
+
+
 def _shared(spark: SparkSession, vocabulary_file: str):
     with open(vocabulary_file, encoding="utf-8") as file:
         return spark.sparkContext.broadcast(file.read())  # a vocabulary file of a few MB
@@ -260,7 +269,7 @@ def encode(docs: DataFrame, vocabulary_file: str, *, text: str = "text", ids: st
 
     def run(texts: pa.Array) -> pa.Array:
         codec, rows = _codec(shared.value), []
-        for part in steps(texts):
+        for part in steps(texts, STEP_BYTES):
             rows.append(list_array(codec.encode(part.to_pylist()), pa.int32()))
         return pa.concat_arrays(rows) if rows else pa.array([], pa.list_(pa.int32()))
 
@@ -270,12 +279,13 @@ def encode(docs: DataFrame, vocabulary_file: str, *, text: str = "text", ids: st
 def decode(rows: DataFrame, vocabulary_file: str, *, ids: str = "ids", text: str = "decoded") -> DataFrame:
     """Add column ``text``, the decoded string of every row of token ids, special tokens included.
 
-    Null ids give an empty text. A column already called ``text`` is replaced.
+    Bytes that are no UTF-8 become replacement characters. Null ids give an empty text. A column already called ``text`` is replaced.
     """
     shared = _shared(rows.sparkSession, vocabulary_file)
 
     def run(lists: pa.Array) -> pa.Array:
-        codec = _codec(shared.value)
-        return pa.array([codec.decode(lists[i].values.to_numpy().tolist() if lists[i].is_valid else []) for i in range(len(lists))], pa.string())
+        of = _token_bytes(shared.value).__getitem__
+        ids = (lists[i].values.to_numpy().tolist() if lists[i].is_valid else [] for i in range(len(lists)))
+        return pa.array([b"".join(map(of, row)).decode("utf-8", "replace") for row in ids], pa.string())
 
     return rows.withColumn(text, F.arrow_udf(run, "string").asNondeterministic()(F.col(ids)))
