@@ -148,6 +148,14 @@ def test_licenses_on_held_out_notices(spark, docs):
     assert sorted((r.doc_id, r.line, r.family) for r in found) == [(1, 2, "mit"), (3, 1, "unknown")]
 
 
+def test_licenses_inside_long_lines(spark, docs):
+    long = [" ".join([*PROSE * n, notice, *PROSE * n]) for n in (2, 7) for notice in ("Released under the MIT License.", "Licensed under CC BY-SA 4.0.", "All rights reserved.")]
+    rows = spark.createDataFrame([*enumerate(long), (6, " ".join(PROSE * 20)), (7, f"{long[0]} {long[1]}")], "doc_id long, text string")
+    found = licenses.scan_licenses(rows, model=licenses.train(docs)).collect()
+    want = [(i, f) for i, f in enumerate(["mit", "cc-by-sa", "reserved"] * 2)] + [(7, "cc-by-sa"), (7, "mit")]
+    assert sorted((r.doc_id, r.family) for r in found) == want
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     labels = spark.createDataFrame([], "doc_id long, quality int")
