@@ -36,7 +36,7 @@ DIGITS = re.compile(r"[0-9]+")
 GAP = 60
 
 #: Wide patterns whose matches are only proposals.
-AT_SIGNS = ("@", "(at)", "[at]", "{at}", "(AT)", "[AT]", "{AT}")
+AT_SIGNS = ("@", "(at)", "[at]", "{at}", " at ")
 WIDE_EMAIL = re.compile(r"(?i)(?<![\w.%+-])[\w.%+-]{1,64}+ ?(?:@|\(at\)|\[at\]|\{at\}| at ) ?[a-z0-9-]{1,63}+(?: ?(?:\.|\(dot\)|\[dot\]|\{dot\}| dot ) ?[a-z0-9-]{2,63}+){1,4}")
 NUMBERS = (
     ("phone", re.compile(r"(?<![\w.+-])(?:00[1-9][0-9]{0,2}[ .-]?)?\(?[0-9]{2,5}\)?(?:[ ./-]{1,2}[0-9]{2,5}){1,5}(?![\w-])")),
@@ -95,8 +95,8 @@ def strict_spans(text: str) -> list[Span]:
 
 def proposals(text: str) -> list[Span]:
     """Every span that might be personal data; spans may overlap."""
-    found = []
-    if any(sign in text for sign in AT_SIGNS) or " at " in text and " dot " in text:
+    found, lower = [], text.lower()
+    if any(sign in lower for sign in AT_SIGNS):
         found += [("email", *m.span()) for m in WIDE_EMAIL.finditer(text)]
     for start, end in _number_stretches(text):
         found += [(kind, *m.span()) for kind, pattern in NUMBERS for m in pattern.finditer(text, start, end)]
@@ -129,6 +129,7 @@ def features(text: str, span: Span) -> list[float]:
         float(sum(c.isalpha() for c in own)), float(bool(NEAR[kind].search(before))), float(bool(NEAR[kind].search(after))),
         float(bool(NEAR["other"].search(before))), float(before[-1:] in ("$", "€", "£", "#", "=", '"', "/")),
         float(bool(re.match(r"(?:19|20)[0-9]{2}\b", own))), float(bool(groups) and len(set(map(len, groups))) == 1),
+        float(". " in own), float(bool(re.match(r"\w*[.%+_-]|[^\W\d]+[0-9]", own))), float(bool(re.search(r"(?i) dot ", own))),
     ]
 
 

@@ -29,8 +29,9 @@ def _private(rng: random.Random, kind: str) -> str:
     d = lambda n: _digits(rng, n)
     if kind == "email":
         at = rng.choice(["(at)", "[at]", " [at] ", " (at) ", " at ", " @ "])
-        dot = rng.choice(["(dot)", "[dot]", " [dot] ", " dot "]) if "@" not in at else "."
-        return rng.choice(NAMES) + at + rng.choice(HOSTS) + dot + rng.choice(ENDINGS[:6])
+        dot = rng.choice(["(dot)", "[dot]", " [dot] ", " dot ", "."]) if "@" not in at else "."
+        address = rng.choice(NAMES) + at + rng.choice(HOSTS) + dot + rng.choice(ENDINGS[:6])
+        return address.upper() if rng.random() < 0.1 else address
     if kind == "phone":
         return rng.choice([
             f"({d(3)}) {d(3)}-{d(4)}", f"{d(3)}-{d(3)}-{d(4)}", f"{d(3)}.{d(3)}.{d(4)}", f"00{d(2)} {d(3)} {d(3)} {d(4)}",
@@ -49,6 +50,7 @@ def _harmless(rng: random.Random) -> str:
         f"{year}-{rng.randint(10, 12)}-{rng.randint(10, 28)}", f"{rng.randint(10, 28)}/{rng.randint(10, 12)}/{year}", f"{year} - {year}", f"{d(3)} {d(3)}",
         f"{d(2)} {d(3)} {d(3)}", f"{d(10)}", f"{d(12)}", f"{d(13)}", f"978-{d(1)}-{d(2)}-{d(6)}-{d(1)}", f"{d(2)}.{d(2)}.{d(2)}", f"{d(3)}/{d(3)}",
         f"{d(4)} {d(4)} {d(4)} {d(4)}", f"{d(2)}:{d(2)}:{d(2)}:{d(2)}", f"{rng.choice(FILLER)} at {rng.choice(FILLER)} dot {rng.choice(FILLER)}",
+        f"{rng.choice(FILLER)} at {rng.choice(FILLER)}. {rng.choice(FILLER).title()}", f"{rng.choice(FILLER)} at {rng.choice(HOSTS)}.{rng.choice(ENDINGS[:6])}",
         f"{d(5)}-{d(5)}", f"{d(2)} {d(2)} {d(2)} {d(2)}", f"{d(2)}-{d(2)}-{d(2)}", f"{d(4)} {d(4)}", f"{d(3)}.{d(3)}.{d(3)}",
     ])
 

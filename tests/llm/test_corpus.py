@@ -94,6 +94,15 @@ def test_personal_data(spark, docs):
     assert sorted(same.collect(), key=str) == sorted(docs.collect(), key=str)
 
 
+def test_spelled_out_addresses(spark):
+    """The addresses are made up for the test."""
+    trees = pii.train(spark)
+    for address in ("tom.reed at acme[dot]com", "tom.reed at acme.com", "TOM AT ACME DOT COM"):
+        text = f"write to {address}, please"
+        assert [text[a:b] for _, a, b in pii.all_spans(text, trees)[1]] == [address]
+    assert pii.all_spans("They stayed at home. Then they met at school. Nobody came.", trees)[1] == []
+
+
 def test_archives_round_trip(spark):
     rows = [(1, "http://a.example.com/x", "p" * 2000), (2, "http://b.example.com/", "p" * 2000), (3, None, None), (4, "http://[bad", "small"), (5, "http://a.example.com/x", "small")]
     pages, folder = spark.createDataFrame(rows, "page_id long, url string, html string"), work_path(spark, "warc")
