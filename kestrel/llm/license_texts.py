@@ -52,9 +52,16 @@ TEMPLATES = {
     ],
 }
 
+#: Word pairs after which a notice names its licence, and the words that name each family there.
+GRANTS = ["licensed under", "released under", "distributed under", "terms of", "license identifier"]
+NAMES = {
+    "apache": ["apache"], "mit": ["mit"], "bsd": ["bsd"], "gpl": ["gnu", "gpl"], "lgpl": ["lesser", "lgpl"], "mpl": ["mozilla", "mpl"],
+    "cc-by": ["cc", "commons"], "cc-by-sa": ["sa", "sharealike"], "cc-by-nc": ["nc", "noncommercial"],
+}
+
 #: Sentences with licence words that grant nothing under a known licence; {} takes an invented name.
 UNKNOWN = [
-    "Licensed under the {} License, version 7.", "This work is licensed under the terms of the {} agreement.", "Released under the {} licence.",
+    "Licensed under the {} License, version 7.", "Licensed under the {} License, Version 2.0.", "This work is licensed under the terms of the {} agreement.", "Released under the {} licence.",
     "Distributed under the {} Source License.", "Use is subject to the {} terms and conditions.",
 ]
 NONE = [

@@ -4,7 +4,8 @@ Lines are read as overlapping windows of about a notice's length, so that a noti
 inside a long line as on a line of its own. A sparse logistic regression over word n-grams assigns
 each window to a licence family, to an unknown licence, or to none. Its certainty is calibrated on
 held-out windows: a family below its threshold becomes unknown. A family also needs a template that
-shares enough of the window's n-grams. All work on the corpus is done by Spark's own functions and models.
+shares enough of the window's n-grams, and its own name where a licence is named. All work on the
+corpus is done by Spark's own functions and models.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from kestrel.llm.license_texts import NONE, TEMPLATES, UNKNOWN
+from kestrel.llm.license_texts import GRANTS, NAMES, NONE, TEMPLATES, UNKNOWN
 from kestrel.llm.text import whole_text
 
 LABELS = ["none", "unknown", *TEMPLATES]
@@ -121,7 +122,7 @@ def train(docs: DataFrame, *, text: str = "text", seed: int = 0, corpus_examples
     for label in LABELS[2:]:
         own = held_out[held_out.label == label].sort_values("probability", ascending=False)
         right = (own.truth == own.label).cumsum() / range(1, len(own) + 1)
-        fitted.limits[label] = min(0.5, float(own.probability[right >= PRECISION].min())) if (right >= PRECISION).any() else 1.0
+        fitted.limits[label] = max(0.5, float(own.probability[right >= PRECISION].min())) if (right >= PRECISION).any() else 1.0
     return fitted
 
 
@@ -130,7 +131,7 @@ def scan_licenses(docs: DataFrame, *, key: str = "doc_id", text: str = "text", m
     ``shared`` and ``notice``, the window of the line that states it most surely.
 
     ``family`` is ``unknown`` where the classifier is unsure or no template of the family
-    shares enough n-grams (``shared``, the best share), unless an overlapping window settles it.
+    shares enough n-grams (``shared``, the best share), or another licence is named, unless an overlapping window settles it.
     Null and empty texts have none; repeated rows are each scanned; an empty table gives an empty result.
     """
     model = model or train(docs, text=text)
@@ -142,7 +143,9 @@ def scan_licenses(docs: DataFrame, *, key: str = "doc_id", text: str = "text", m
     joined = found.join(F.broadcast(templates), F.col("label") == F.col("family"), "left").withColumn(
         "shared", F.coalesce(F.array_max(F.transform("templates", share)), F.lit(0.0))
     )
-    confirmed = (F.col("probability") >= sure) & (F.col("shared") >= SHARED)
+    names = F.element_at(F.create_map(*[x for k, v in NAMES.items() for x in (F.lit(k), F.array(*map(F.lit, v)))]), F.col("label"))
+    named = F.coalesce(F.arrays_overlap("words", names), F.lit(True)) | ~F.arrays_overlap("ngrams", F.array(*map(F.lit, GRANTS)))
+    confirmed = (F.col("probability") >= sure) & (F.col("shared") >= SHARED) & named
     hits = joined.select(key, "row", "line", "window", F.when(confirmed, F.col("label")).otherwise("unknown").alias("family"), "probability", "shared", F.col("paragraph").alias("notice"))
     near = Window.partitionBy("row", "line").orderBy("window").rangeBetween(-1, 1)
     settled = F.max(F.col("family") != "unknown").over(near)

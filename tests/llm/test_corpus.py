@@ -157,6 +157,12 @@ def test_licenses_on_held_out_notices(spark, docs):
     assert sorted((r.doc_id, r.line, r.family) for r in found) == [(1, 2, "mit"), (3, 1, "unknown")]
 
 
+def test_other_licenses_stay_unknown(spark, docs):
+    texts = ["Licensed under the Zorblax License, Version 2.0.", "Released under the Quux License.", "Licensed under the Apache License, Version 2.0."]
+    found = licenses.scan_licenses(spark.createDataFrame(enumerate(texts), "doc_id long, text string"), model=licenses.train(docs)).collect()
+    assert sorted((r.doc_id, r.family) for r in found) == [(0, "unknown"), (1, "unknown"), (2, "apache")]
+
+
 def test_licenses_inside_long_lines(spark, docs):
     long = [" ".join([*PROSE * n, notice, *PROSE * n]) for n in (2, 7) for notice in ("Released under the MIT License.", "Licensed under CC BY-SA 4.0.", "All rights reserved.")]
     rows = spark.createDataFrame([*enumerate(long), (6, " ".join(PROSE * 20)), (7, f"{long[0]} {long[1]}")], "doc_id long, text string")
