@@ -26,7 +26,7 @@ STRIDE = 32
 BLOCK_ITEMS = 256
 #: Latent directions beyond the items' own, and further random ones that steady their estimate.
 CORPUS_DIRECTIONS, SPARE_DIRECTIONS = 32, 16
-#: Least latent cosine of a candidate, and least shares of an item's words found in order,
+#: Least latent cosine of a candidate, or share of the item's weight that it covers, and least shares of an item's words found in order,
 #: without and with its answer.
 COSINE, VERBATIM, PARAPHRASE = 0.2, 0.8, 0.6
 #: Words at an item's end that stand for its answer if none is given.
@@ -165,13 +165,14 @@ class LatentSearch:
 
         seen = _summed(hits, size, frequency)[:, 0]
         self.items = items
-        self.weights = np.log((seen.max() + 2) / (seen + 1))
+        self.weights = 1 + np.log((seen.max() + 1) / (seen + 1))  # the most frequent pair still counts
         queries = np.zeros((len(items.ids), size))
         for i, words in enumerate(items.words):
             for pair in zip(words, words[1:]):
                 queries[i, items.terms[pair]] += self.weights[items.terms[pair]]
         length = np.linalg.norm(queries, axis=1, keepdims=True)
         queries /= np.where(length > 0, length, 1)
+        self.lengths = length[:, 0]
 
         # The items are rows of the decomposed matrix too, so that a passage leaked once is not lost to truncation.
         rank = len(items.ids) + CORPUS_DIRECTIONS
@@ -202,8 +203,10 @@ class LatentSearch:
             terms = term[own[0] : end]
             row = np.repeat(np.arange(len(own)), np.diff(np.r_[own, end]))
             filled = np.bincount(row, weights=self.weights[terms] ** 2)
-            scores = np.add.reduceat(self.scorer[terms], own - own[0], axis=0) / np.sqrt(np.maximum(filled, 1e-12))[:, None]
-            for r, item in zip(*np.nonzero(scores >= COSINE)):
+            shared = np.add.reduceat(self.scorer[terms], own - own[0], axis=0)
+            scores = shared / np.sqrt(np.maximum(filled, 1e-12))[:, None]
+            # Rare pairs of other items beside a common one lower its cosine, but not the share it covers.
+            for r, item in zip(*np.nonzero((scores >= COSINE) | (shared >= COSINE * self.lengths))):
                 places, size, answer, answer_size = self.places[item]
                 at = int(passage[own[r]]) * STRIDE
                 near = words[max(0, at - size) : at + 2 * STRIDE + size]

@@ -150,6 +150,15 @@ def test_benchmark_leaks(spark, docs):
     assert decontaminate.find_leaks(rows, items.limit(0)).count() == 0
 
 
+def test_widely_leaked_item_beside_rare_pairs(spark):
+    common = "which seven small islands lie north of the great southern harbour"
+    rare = "name every metal that melts below the boiling point of water and tell how each one of them was first found"
+    items = spark.createDataFrame([(1, common), (2, rare)], "item_id long, text string")
+    texts = [common] * 3000 + [f"{common} {' '.join(rare.split()[:9])}"]
+    found = decontaminate.find_leaks(spark.createDataFrame(enumerate(texts), "doc_id long, text string"), items)
+    assert found.where("item_id = 1").count() == len(texts) and found.where("item_id = 2").count() == 0
+
+
 def test_licenses_on_held_out_notices(spark, docs):
     rows = spark.createDataFrame([(1, "Some prose.\nReleased under the MIT License."), (2, " ".join(PROSE)), (3, "Licensed under the Zorblax License, version 7."), (4, None)], "doc_id long, text string")
     model = licenses.train(docs)
