@@ -168,7 +168,9 @@ def test_licenses_on_held_out_notices(spark, docs):
 
 def test_other_licenses_stay_unknown(spark, docs):
     texts = ["Licensed under the Zorblax License, Version 2.0.", "Released under the Quux License.", "Licensed under the Apache License, Version 2.0."]
-    found = licenses.scan_licenses(spark.createDataFrame(enumerate(texts), "doc_id long, text string"), model=licenses.train(docs)).collect()
+    model = licenses.train(docs)
+    assert any(0.5 < limit < 1 for limit in model.limits.values())
+    found = licenses.scan_licenses(spark.createDataFrame(enumerate(texts), "doc_id long, text string"), model=model).collect()
     assert sorted((r.doc_id, r.family) for r in found) == [(0, "unknown"), (1, "unknown"), (2, "apache")]
 
 
