@@ -9,6 +9,8 @@ task), then ordered in blocks with ``kestrel.operators.ordering``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -135,6 +137,27 @@ def roc_auc_exact(scored: DataFrame, score: str = "raw1", label: str = "label")
     ).select(F.when(F.col("auc").isNotNull() & ~F.isnan("auc"), F.col("auc")).alias("auc"))
 
 
+def roc_auc_by_group(scored: DataFrame, groups: Sequence[str], score: str = "raw1", label: str = "label") -> DataFrame:
+    """``roc_auc_exact`` of every group at once, for example of all models and folds of a validation.
+
+    Equal scores of a group are merged first; then each group is cut into blocks of scores, so
+    that no task holds a whole group. A group without one of the classes has a null AUC.
+    """
+    groups = list(groups)
+    valid = _valid(scored, score, label).select(*groups, F.col(score).alias("score"), F.col(label).alias("label"))
+    per_score = valid.groupBy(*groups, "score").agg(
+        F.count_if(F.col("label") == 1.0).alias("pos"), F.count_if(F.col("label") == 0.0).alias("neg")
+    )
+    blocked = with_quantile_block(per_score, "score", descending=True, bounds_from=valid)
+    per_block = blocked.groupBy(*groups, "_block").agg(F.sum("pos").alias("_pos"))
+    earlier = Window.partitionBy(*groups).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    before = per_block.select(*groups, "_block", F.coalesce(F.sum("_pos").over(earlier), F.lit(0)).alias("_before"))
+    within = Window.partitionBy(*groups, "_block").orderBy(F.col("score").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = blocked.withColumn("_above", F.sum("pos").over(within) - F.col("pos") / 2.0).join(before, [*groups, "_block"])
+    pairs = F.sum("pos").cast("double") * F.sum("neg").cast("double")
+    return ranked.groupBy(*groups).agg(F.try_divide(F.sum(F.col("neg") * (F.col("_above") + F.col("_before"))), pairs).alias("auc"))
+
+
 def approx_roc_auc(
     scored: DataFrame, score: str = "raw1", label: str = "label", bins: int = 4096
 ) -> DataFrame:

@@ -126,12 +126,11 @@ def category_widths(df: DataFrame, cols: Sequence[str] = CATEGORICAL_COLUMNS) ->
     return widths_from_row(df.agg(*width_aggregates(cols)).first(), cols)
 
 
-def _clean_code(c: str, width: int) -> Column:
-    """Code as an index 0..width, where ``width`` (the dropped slot) stands for the
-    largest code and for every negative, fractional or missing code."""
-    col = F.col(c)
-    valid = _whole_code(col) & (col < width)
-    return F.when(valid, col).otherwise(F.lit(float(width))).alias(c)
+def code_index(name: str, width: int) -> Column:
+    """The code in column ``name`` as an index 0..width, where ``width`` (the slot left out)
+    stands for the largest code and for every negative, fractional or missing code."""
+    code = F.col(name)
+    return F.when(_whole_code(code) & (code < width), code).otherwise(F.lit(width)).cast("int")
 
 
 def one_hot_encoder(spark, widths: Mapping[str, int]):
@@ -162,7 +161,7 @@ def encode_categories(df: DataFrame, widths: Mapping[str, int]) -> DataFrame:
     if not any(widths.values()):
         return df
     model, cols = one_hot_encoder(df.sparkSession, widths)
-    indexed = df.select("*", *[_clean_code(c, widths[c]).alias(f"{c}_idx") for c in cols])
+    indexed = df.select("*", *[code_index(c, widths[c]).cast("double").alias(f"{c}_idx") for c in cols])
     return model.transform(indexed).drop(*[f"{c}_idx" for c in cols])
 
 

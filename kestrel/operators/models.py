@@ -9,14 +9,11 @@ with NumPy and combines the partial sums in a tree; only the weight vector trave
 from __future__ import annotations
 
 import math
-from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor
@@ -60,61 +57,6 @@ def fit_logistic(train: DataFrame, max_iter: int = 100, fit_intercept: bool = Tr
     return logistic(fit_intercept, max_iter, standardization).fit(train)
 
 
-def fold_column(row_num: Column, folds: int = 4, seed: int = 11) -> Column:
-    """Fold 0..folds-1 from a hash of the row position (independent of partitioning)."""
-    return F.pmod(F.xxhash64(F.lit(seed), row_num), F.lit(folds)).cast("int")
-
-
-@dataclass
-class CrossValidation:
-    """Mean held-out AUC per grid point, the grid, and the best point refitted on all rows."""
-
-    avg_metrics: list[float]
-    grid: list[dict]
-    best_model: object
-
-
-def cross_validate(
-    train: DataFrame, estimator: Estimator, grid: Sequence[dict] = ({},), folds: int = 4, seed: int = 11,
-    parallelism: int = 4,
-) -> CrossValidation:
-    """Pick the grid point with the best mean held-out AUC over ``folds`` folds, then refit.
-
-    ``estimator`` is any Spark ML estimator or pipeline, and each grid point a dict from its
-    parameters to values. ``train`` needs label, row_num and what the estimator reads; folds are
-    fixed by a hash of row_num. Rows are ranked by the raw margin where the model gives one,
-    else by the prediction. Held-out AUC is exact (every threshold kept). The fold fits
-    are independent Spark jobs and run ``parallelism`` at a time.
-    """
-    from kestrel.operators.evaluation import roc_auc_exact
-
-    points = list(grid)
-    data = train.withColumn("fold", fold_column(F.col("row_num"), folds, seed))
-
-    def fold_auc(task):
-        i, k = task
-        model = estimator.fit(data.where(F.col("fold") != k), points[i])
-        held_out = model.transform(data.where(F.col("fold") == k))
-        margin_known = "rawPrediction" in held_out.columns
-        score = vector_to_array(F.col("rawPrediction"))[1] if margin_known else F.col("prediction")
-        auc = roc_auc_exact(held_out.withColumn("raw1", score), score="raw1").first()[0]
-        return float("nan") if auc is None else float(auc)
-
-    tasks = [(i, k) for i in range(len(points)) for k in range(folds)]
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        aucs = list(pool.map(fold_auc, tasks))
-    metrics = [sum(aucs[i * folds:(i + 1) * folds]) / folds for i in range(len(points))]
-    best = max(range(len(points)), key=lambda i: metrics[i])
-    return CrossValidation(metrics, points, estimator.fit(train, points[best]))
-
-
-def cross_validate_logistic(train: DataFrame, grid: Sequence[dict] = ({"standardization": False},), **options) -> CrossValidation:
-    """``cross_validate`` for the logistic model; grid points name its parameters."""
-    model = logistic()
-    found = cross_validate(train, model, [{model.getParam(name): v for name, v in point.items()} for point in grid], **options)
-    return CrossValidation(found.avg_metrics, list(grid), found.best_model)
-
-
 def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Labels and features of each Arrow batch as the bytes of two NumPy arrays."""
     for batch in batches:
@@ -215,10 +157,14 @@ def score_with_weights(
     points: DataFrame, weights: Sequence[float], intercept: float = 0.0, features: str = "features"
 ) -> DataFrame:
     """Add raw0, raw1 (= -m, m), p0, p1 (sigmoid) and prediction (p1 > 0.5)."""
-    m = margin(weights, intercept, features)
+    return score_margin(points, margin(weights, intercept, features))
+
+
+def score_margin(rows: DataFrame, margin: Column) -> DataFrame:
+    """Add raw0, raw1 (= -m, m), p0, p1 (sigmoid) and prediction (p1 > 0.5) for a margin m."""
     p1 = 1.0 / (1.0 + F.exp(-F.col("_m")))
     return (
-        points.withColumn("_m", m)
+        rows.withColumn("_m", margin)
         .withColumn("raw0", -F.col("_m"))
         .withColumn("raw1", F.col("_m"))
         .withColumn("p1", p1)
@@ -226,27 +172,3 @@ def score_with_weights(
         .withColumn("prediction", F.when(F.col("p1") > 0.5, 1.0).otherwise(0.0))
         .drop("_m")
     )
-
-
-#: Nearest doubles inside the open interval (0, 1).
-SMALLEST_PROBABILITY = 5e-324
-LARGEST_PROBABILITY = 1.0 - 2.0**-53
-
-
-def open_unit(p: Column) -> Column:
-    """A probability kept strictly between 0 and 1.
-
-    For margins beyond about +-37 (or -745) the logistic function rounds to exactly
-    1.0 (or 0.0) in double precision; those become the nearest representable values
-    inside the interval, so the order of all other scores is unchanged.
-    """
-    return F.least(F.greatest(p, F.lit(SMALLEST_PROBABILITY)), F.lit(LARGEST_PROBABILITY))
-
-
-def flatten_scores(scored: DataFrame) -> DataFrame:
-    """Spark ML prediction columns as plain doubles: p0, p1, raw0, raw1."""
-    prob = vector_to_array(F.col("probability"))
-    raw = vector_to_array(F.col("rawPrediction"))
-    return scored.withColumn("p0", prob[0]).withColumn("p1", prob[1]).withColumn(
-        "raw0", raw[0]
-    ).withColumn("raw1", raw[1])

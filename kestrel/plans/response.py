@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from kestrel.operators import evaluation as ev
 from kestrel.operators import features as fe
 from kestrel.operators import models as md
-from kestrel.operators.newton import fit_logistic_newton
+from kestrel.operators import logistic
+from kestrel.operators.selection import estimator_family, logistic_family, select_model
 from kestrel.session import literal_rows, materialize, read_table, work_path
 from kestrel.sources import sinks
 from kestrel.sources.catalog import create_table_as
@@ -106,7 +107,7 @@ def labeled_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @dataclass
 class Prepared:
-    """Encoded rows with a label, their split, and the widths used to encode them."""
+    """Rows with a label, their split, the widths of their category codes, and how many rows had no label."""
 
     rows: DataFrame
     widths: dict
@@ -114,38 +115,54 @@ class Prepared:
 
 
 def prepare(spark: SparkSession, data_dir: str) -> Prepared:
-    """Align, fill with 31, learn widths over all rows, encode, split by hash.
+    """Align, fill with 31, learn widths over all rows, split by hash.
 
-    Rows with a missing label are left out (and counted).
+    Rows with a missing label are left out (and counted). The stored rows keep one column per
+    feature; models read the codes in them and need no encoded copy.
     """
     labelled = F.col("label").isNotNull() & ~F.isnan("label")
     missing = targets(spark, data_dir).where(~labelled).count()
     widths = learned_widths(spark, data_dir)
-    filled = fe.fill_missing(aligned(spark, data_dir), cols=fe.FEATURE_COLUMNS)
-    encoded = fe.assemble(filled.where(labelled), widths)
-    rows = encoded.select(
-        "row_num", "label", "features", fe.keyed_split(F.col("row_num")).alias("split")
-    )
-    return Prepared(materialize(rows, "encoded-rows"), widths, missing)
+    filled = fe.fill_missing(aligned(spark, data_dir).where(labelled), cols=fe.FEATURE_COLUMNS)
+    rows = filled.withColumn("split", fe.keyed_split(F.col("row_num")))
+    return Prepared(materialize(rows, "training-rows"), widths, missing)
 
 
 def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients of the unpenalised logistic model with intercept on the train rows."""
     prep = prepare(spark, data_dir)
-    model = fit_logistic_newton(prep.rows.where(F.col("split") == "train"))
+    model = logistic.fit_logistic(prep.rows.where(F.col("split") == "train"), fe.NUMERIC_COLUMNS, prep.widths)
     return md.coefficient_table(spark, model, intercept=True)
 
 
 def cross_validate_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean held-out AUC over four folds for each grid point (one point, no scaling)."""
     prep = prepare(spark, data_dir)
-    cv = md.cross_validate_logistic(prep.rows.where(F.col("split") == "train"))
-    rows = []
-    for i, (metric, point) in enumerate(zip(cv.avg_metrics, cv.grid)):
-        rows.append((i, bool(point.get("standardization", False)), float(metric)))
+    family = logistic_family(fe.NUMERIC_COLUMNS, prep.widths)
+    found = select_model(prep.rows.where(F.col("split") == "train"), [family])
+    rows = [(i, False, auc) for i, auc in enumerate(found.mean_auc)]
     return literal_rows(spark, rows, "grid_point int, standardization boolean, mean_auc double")
 
 
+#: Penalties that the model selection tries: strength, and the share of the absolute penalty.
+PENALTIES = [{"strength": r, "l1_share": a} for r in (0.1, 0.01) for a in (0.1, 0.01)]
+
+
+def select_response_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare penalised logistic models and a regression tree on the same folds and mark the best.
+
+    One row per candidate with its mean held-out AUC; the chosen one is refitted on all train rows.
+    """
+    prep = prepare(spark, data_dir)
+    families = [
+        logistic_family(fe.NUMERIC_COLUMNS, prep.widths, PENALTIES),
+        estimator_family("tree", md.regression_tree(), features=lambda df: fe.assemble(df, prep.widths)),
+    ]
+    found = select_model(prep.rows.where(F.col("split") == "train"), families)
+    rows = [(i + 1, name, auc, i == found.best) for i, ((name, _), auc) in enumerate(zip(found.candidates, found.mean_auc))]
+    return literal_rows(spark, rows, "candidate int, model string, mean_auc double, chosen boolean")
+
+
 def points_with_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled 20-slot points with their hash split, written once for the model fits."""
     pts = fe.labeled_points(aligned(spark, data_dir))
@@ -203,12 +220,10 @@ def score_prospects(spark: SparkSession, data_dir: str, table_path: str | None =
     catalog table ``offer_data.prospect_scores`` (replacing an earlier one) and read back
     by name. ``table_path`` is the folder of the database if it has to be created."""
     prep = prepare(spark, data_dir)
-    model = md.fit_logistic(prep.rows.where(F.col("split") == "train"))
-    p = prospects(spark, data_dir)
-    filled = fe.fill_missing(p, cols=fe.FEATURE_COLUMNS)
-    scored = md.flatten_scores(model.transform(fe.assemble(filled, prep.widths)))
+    model = logistic.fit_logistic(prep.rows.where(F.col("split") == "train"), fe.NUMERIC_COLUMNS, prep.widths)
+    filled = fe.fill_missing(prospects(spark, data_dir), cols=fe.FEATURE_COLUMNS)
     location = table_path or work_path(spark, "prospect-scores")
-    scores = scored.select("line_no", md.open_unit(F.col("p1")).alias("p1"))
+    scores = md.score_margin(filled, model.margin()).select("line_no", "p1")
     name = create_table_as(spark, scores, "offer_data", "prospect_scores", location)
     return spark.table(name)
 
@@ -253,7 +268,7 @@ class ResponseRun:
     predictions_path: str
     roc_path: str
     missing_labels: int
-    mean_auc: float
+    mean_auc: float | None
 
 
 def run_response_model(spark: SparkSession, data_dir: str, out_dir: str, show: bool = True) -> ResponseRun:
@@ -263,8 +278,8 @@ def run_response_model(spark: SparkSession, data_dir: str, out_dir: str, show: b
     rows = prep.rows
     train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test")
-    cv = md.cross_validate_logistic(train)
-    scored = md.flatten_scores(cv.best_model.transform(test))
+    found = select_model(train, [logistic_family(fe.NUMERIC_COLUMNS, prep.widths)])
+    scored = md.score_margin(test, found.model.margin())
     scored = scored.select("row_num", "label", "p0", "p1", "raw0", "raw1", "prediction")
     predictions_path = f"{out_dir}/predictions"
     roc_path = f"{out_dir}/roc"
@@ -285,9 +300,9 @@ def run_response_model(spark: SparkSession, data_dir: str, out_dir: str, show: b
         "auc double, test_rows bigint, test_positives bigint",
     )
     if show:
-        print(f"rows without label: {prep.missing_labels}; cross-validated AUC {cv.avg_metrics}")
+        print(f"rows without label: {prep.missing_labels}; cross-validated AUC {found.mean_auc[found.best]}")
         print(f"test AUC {a} over {c['test_rows']} rows")
-    return ResponseRun(summary, predictions_path, roc_path, prep.missing_labels, float(max(cv.avg_metrics)))
+    return ResponseRun(summary, predictions_path, roc_path, prep.missing_labels, found.mean_auc[found.best])
 
 
 def response_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,11 @@ because there the driver and the executors share one file system.
 
 from __future__ import annotations
 
+import json
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import SparkSession, functions as F
 
 _LOCAL_FALLBACK: dict[int, str] = {}
 
@@ -87,18 +88,9 @@ def literal_rows(spark: SparkSession, rows, schema: str):
     """A small DataFrame of literal rows, built JVM-side (no Python task runs for it).
 
     ``schema`` is a DDL string such as ``"slot int, coefficient double"``. Meant for
-    results the driver already holds, such as model coefficients or a few labels.
+    results the driver already holds, such as model coefficients or a few labels. The rows
+    are one literal, so thousands of them cost no more planning than one.
     """
-    from pyspark.sql import functions as F
-    from pyspark.sql.types import _parse_datatype_string
-
-    struct_type = _parse_datatype_string(schema)
-    fields = struct_type.fields
-    structs = [
-        F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, fields)])
-        for row in rows
-    ]
-    if not structs:
-        empty = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
-        return spark.range(1).select(F.inline(F.array(empty))).limit(0)
-    return spark.range(1).select(F.inline(F.array(*structs)))
+    names = [field.split()[0] for field in schema.split(",")]
+    text = json.dumps([dict(zip(names, row)) for row in rows])
+    return spark.range(1).select(F.inline(F.from_json(F.lit(text), f"array<struct<{schema}>>")))

@@ -6,9 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from kestrel.operators import features as fe
 from kestrel.operators import flights as fl
 from kestrel.operators import weblog as wl
-from kestrel.operators.newton import fit_logistic_newton
+from kestrel.operators.logistic import fit_logistic
 from kestrel.plans import response, weblog
 from kestrel.sources import csv, sinks
 from kestrel.sources.text import read_positional_text
@@ -84,9 +85,10 @@ def test_unreadable_store_stays_as_it_is(spark, tmp_path):
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_logistic_fit_reaches_the_lowest_loss(spark, data_root, scale):
     """No direction lowers the convex loss by over 1e-4: more steps end at the same loss."""
-    train = response.prepare(spark, f"{data_root}/{scale}").rows.where("split = 'train'")
-    fit, best = fit_logistic_newton(train), fit_logistic_newton(train, max_iter=30, tol=1e-9)
+    prep = response.prepare(spark, f"{data_root}/{scale}")
+    train, columns = prep.rows.where("split = 'train'"), (fe.NUMERIC_COLUMNS, prep.widths)
+    fit, best = fit_logistic(train, *columns), fit_logistic(train, *columns, max_iter=30, tol=1e-9)
     assert fit.iterations < 100 and fit.loss - best.loss < 1e-5
-    rows = train.select("label", "features").toPandas()
+    rows = fe.assemble(train, prep.widths).select("label", "features").toPandas()
     margin = np.array([v.dot(fit.coefficients) for v in rows.features]) + fit.intercept
     assert abs(np.mean(np.logaddexp(0, margin) - rows.label * margin) - fit.loss) < 1e-6

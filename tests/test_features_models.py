@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from kestrel.operators import features as fe
 from kestrel.operators import models as md
+from kestrel.operators.selection import estimator_family, select_model
 
 
 def test_one_hot_widths_and_invalid_codes(spark):
@@ -119,9 +120,9 @@ def test_tree_laws(spark):
 
 
 def test_cross_validation_reports_mean_auc(spark):
-    pts = md.as_vectors(_planted(spark, n=1200))
-    cv = md.cross_validate_logistic(pts)
-    assert len(cv.avg_metrics) == 1 and 0.5 < cv.avg_metrics[0] <= 1.0
+    pts = _planted(spark, n=1200)
+    found = select_model(pts, [estimator_family("logistic", md.logistic(), features=md.as_vectors)])
+    assert len(found.mean_auc) == 1 and 0.5 < found.mean_auc[0] <= 1.0
 
 
 def test_scoring_with_weights(spark):
