@@ -96,7 +96,7 @@ def _coded(rows: DataFrame, numeric: Sequence[str], widths: Mapping[str, int], l
 
 def _layout(coded: DataFrame, plain: int, widths: Mapping[str, int]) -> _Layout:
     moments = Summarizer.metrics("mean", "std").summary(array_to_vector("x"))
-    whole = coded.groupBy(F.lit(0)).agg(F.count("y"), F.sum("y"), moments).first()  # no row for an empty table
+    whole = coded.groupBy(F.lit(0).alias("all")).agg(F.count("y"), F.sum("y"), moments.alias("x")).first()  # None for an empty table
     _, count, positives, x = whole or (0, 0, 0.0, None)
     seen = coded.select(F.posexplode("codes")).distinct().collect() if widths else []
     slots = [np.array(sorted(code for at, code in seen if at == i and code < width), int) for i, width in enumerate(widths.values())]
