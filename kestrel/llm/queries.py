@@ -1,17 +1,18 @@
 """Corpus operators applied to the tables of a data folder.
 
 Each query takes ``(spark, data_dir)``, where ``data_dir`` holds the Parquet tables
-``documents``, ``labels``, ``benchmark`` and ``pages``, and returns one row per document,
-page or finding, with digests in place of texts.
+``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings``, and returns one row per
+document, page, vector or finding, with digests in place of texts.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from kestrel.llm import bpe, decontaminate, licenses, pii, quality, repeats, shards, simhash, token_counts, warc
+from kestrel.llm import bpe, decontaminate, licenses, phrases, pii, quality, repeats, shards, simhash, token_counts, vector_codes, warc
 from kestrel.llm.text import whole_text
 from kestrel.session import read_table, work_path
 
@@ -104,3 +105,21 @@ def document_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = repeats.remove_repeats(read_table(spark, data_dir, "documents"))
     removed = (F.col("n_bytes") - F.octet_length("kept")).cast("long")
     return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-byte code of every embedding, its error, the error of its label, and a digest of the codebooks."""
+    found = vector_codes.compress_vectors(read_table(spark, data_dir, "embeddings"), keep=["label"])
+    rows = found.rows.select(
+        "vec_id", "label", F.array_join(F.transform("entries", lambda e: F.lower(F.lpad(F.hex(e), 2, "0"))), "").alias("code"),
+        F.aggregate("far", F.lit(0).cast("long"), lambda total, far: total + far).alias("error"),
+    )
+    of_label = rows.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, found.codebooks.ravel().tolist())).encode()).hexdigest()
+    joined = rows.join(of_label, F.col("label").eqNullSafe(F.col("_label")))
+    return joined.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language that hold together most strongly."""
+    return phrases.mine_phrases(read_table(spark, data_dir, "documents"))
