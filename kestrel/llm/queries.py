@@ -12,7 +12,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from kestrel.llm import bpe, decontaminate, licenses, phrases, pii, quality, repeats, shards, simhash, token_counts, vector_codes, warc
+from kestrel.llm import bpe, decontaminate, licenses, main_text, phrases, pii, quality, repeats, shards, simhash, token_counts, vector_codes, warc
 from kestrel.llm.text import whole_text
 from kestrel.session import read_table, work_path
 
@@ -123,3 +123,9 @@ def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The phrases of each language that hold together most strongly."""
     return phrases.mine_phrases(read_table(spark, data_dir, "documents"))
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, without menus, notices, adverts and other clutter."""
+    found = main_text.extract_main_text(read_table(spark, data_dir, "pages"))
+    return found.select("page_id", "url", "text").withColumn("n_chars", F.length("text").cast("long"))
