@@ -22,12 +22,12 @@ SCORE_FIELDS = ["label", "p0", "p1", "raw0", "raw1", "prediction"]
 
 
 def parse_score_line(line: Column) -> list[Column]:
-    """The six DOUBLE columns of a scored line (all null when the line has another shape)."""
-    ok = F.coalesce(line.rlike(SCORE_LINE_PATTERN), F.lit(False))
-    return [
-        F.when(ok, F.regexp_extract(line, SCORE_LINE_PATTERN, i + 1).try_cast("double")).alias(name)
-        for i, name in enumerate(SCORE_FIELDS)
-    ]
+    """The six DOUBLE columns of a scored line (all null when the line has another shape).
+
+    All six read one list of numbers, so each line is matched once.
+    """
+    numbers = F.split(F.translate(F.regexp_extract(line, SCORE_LINE_PATTERN, 0), "[]", ""), ",")
+    return [F.get(numbers, F.lit(i)).try_cast("double").alias(name) for i, name in enumerate(SCORE_FIELDS)]
 
 
 def _num(c: Column) -> Column:

@@ -14,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kestrel.operators.ordering import running_totals, with_quantile_block, with_range_block
+from kestrel.operators.ordering import running_totals, with_quantile_block, with_range_block, with_row_number
+from kestrel.session import materialize
 
 #: Number of threshold groups an ROC curve is thinned to by default.
 ROC_BINS = 250
@@ -190,6 +191,39 @@ def approx_roc_auc(
     )
 
 
+def gains_table(scored: DataFrame, score: str = "raw1", label: str = "label", key: str = "line_no", bands: int = 10) -> DataFrame:
+    """Responders reached by contacting the best-scored customers first, band by band.
+
+    Customers rank by descending score, equal scores by ascending ``key``, a whole number; band b holds
+    the b-th of ``bands`` equal parts of the ranks. Equal scores are merged first. Only a score that
+    lies across the end of a band has its customers numbered, in ranges of ``key``, so that even
+    a score shared by a third of them is spread over many tasks.
+    """
+    per_score = materialize(ranked_scores(score_table(scored, score, label), _valid(scored, score, label).select(F.col(score).alias("score"))), "ranked-scores")
+    everyone = F.col("P") + F.col("N")
+
+    def band(rank: Column) -> Column:  # rounded up in whole numbers
+        return F.call_function("div", rank * bands + everyone - 1, everyone).cast("int")
+
+    size = F.col("pos") + F.col("neg")
+    last = F.col("cum_pos") + F.col("cum_neg")
+    placed = per_score.select("score", "pos", size.alias("size"), "P", "N", (last - size).alias("before"), band(last - size + 1).alias("low"), band(last).alias("high"))
+    whole = placed.where("low = high").groupBy(F.col("low").alias("band")).agg(F.sum("size").alias("customers"), F.sum("pos").alias("responders"))
+    split = placed.where("low < high")  # fewer than there are bands
+    earlier = Window.orderBy("before").rowsBetween(Window.unboundedPreceding, -1)
+    split = split.select("score", "before", "P", "N", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("_skip"))
+    members = _valid(scored, score, label).select(F.col(score).alias("score"), F.col(label).alias("label"), F.col(key).alias("_key")).join(F.broadcast(split), "score")
+    numbered = with_row_number(members, "_key", out="_at", group="before")
+    apart = numbered.groupBy(band(F.col("before") + F.col("_at") - F.col("_skip")).alias("band")).agg(
+        F.count(F.lit(1)).alias("customers"), F.count_if(F.col("label") == 1.0).alias("responders")
+    )
+    rows = whole.unionByName(apart).groupBy("band").agg(F.sum("customers").alias("customers"), F.sum("responders").alias("responders"))
+    so_far, all_bands = Window.orderBy("band").rowsBetween(Window.unboundedPreceding, Window.currentRow), Window.partitionBy()
+    share = F.try_divide(F.sum("responders").over(so_far).cast("double"), F.sum("responders").over(all_bands))
+    reached = F.sum("customers").over(so_far).cast("double") / F.sum("customers").over(all_bands)
+    return rows.select("band", "customers", "responders", share.alias("cum_share"), (share / reached).alias("lift"))
+
+
 def confusion_matrix(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
     """tp, fp, tn, fn; rows with values other than 0 and 1 fall in no cell."""
     y, p = F.col(label), F.col(prediction)

@@ -48,7 +48,8 @@ def with_quantile_block(
     probs = [i / blocks for i in range(1, blocks)]
     source = df if bounds_from is None else bounds_from
     bounds = source.approxQuantile(key, probs, 1.0 / (4 * blocks)) if probs else []
-    splits = [float("-inf")] + sorted({b for b in bounds if b == b}) + [float("inf")]
+    # A table without keys has no bounds; the bucketizer still wants one.
+    splits = [float("-inf")] + (sorted({b for b in bounds if b == b}) or [0.0]) + [float("inf")]
     tmp = "_bucket_key"
     keyed = df.withColumn(tmp, F.col(key).cast("double"))
     bucketed = Bucketizer(

@@ -184,26 +184,39 @@ def format_traffic_report(top: DataFrame) -> DataFrame:
     return top.select("rank", "ip", line.alias("line"))
 
 
-def client_sessions(requests: DataFrame, gap_seconds: int = 1800) -> DataFrame:
-    """Sessions of each client: ip, session_start, session_end and requests.
+def session_slots(requests: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """First and last time and number of requests of each client (ip) and time slot.
 
-    A session ends when more than ``gap_seconds`` pass without a request. Requests in one
-    time slot of that length always share a session, so they are summed before the shuffle and
-    a busy client costs at most one row per slot. Requests without a time are left out.
+    Slots are as long as the pause that ends a session, so requests of one slot always share a
+    session. A busy client costs at most one row per slot. Requests without a time are left out.
     """
-    second = F.unix_seconds("ts")
-    slots = requests.where(F.col("ts").isNotNull()).groupBy("ip", F.floor(second / gap_seconds).alias("_slot")).agg(
-        F.min("ts").alias("_first"), F.max("ts").alias("_last"), F.count(F.lit(1)).alias("_n")
+    slot = F.floor(F.unix_seconds("ts") / gap_seconds).alias("slot")
+    return requests.where(F.col("ts").isNotNull()).groupBy("ip", slot).agg(
+        F.min("ts").alias("first"), F.max("ts").alias("last"), F.count(F.lit(1)).alias("requests")
     )
-    by_time = Window.partitionBy("ip").orderBy("_slot")
-    pause = F.unix_seconds("_first") - F.unix_seconds(F.lag("_last").over(by_time))
+
+
+def merge_slots(slots: DataFrame) -> DataFrame:
+    """One row per client and slot from slots that were summed apart, such as those of several files."""
+    return slots.groupBy("ip", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("requests").alias("requests"))
+
+
+def sessions_of_slots(slots: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Sessions of each client from one row per client and slot: ip, session_start, session_end, requests."""
+    by_time = Window.partitionBy("ip").orderBy("slot")
+    pause = F.unix_seconds("first") - F.unix_seconds(F.lag("last").over(by_time))
     marked = slots.withColumn("_new", F.when(pause <= gap_seconds, 0).otherwise(1))
     numbered = marked.withColumn("_session", F.sum("_new").over(by_time))
     return numbered.groupBy("ip", "_session").agg(
-        F.min("_first").alias("session_start"), F.max("_last").alias("session_end"), F.sum("_n").alias("requests")
+        F.min("first").alias("session_start"), F.max("last").alias("session_end"), F.sum("requests").alias("requests")
     ).drop("_session")
 
 
+def client_sessions(requests: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Sessions of each client; one ends when more than ``gap_seconds`` pass without a request."""
+    return sessions_of_slots(session_slots(requests, gap_seconds), gap_seconds)
+
+
 def hourly_status_mix(requests: DataFrame) -> DataFrame:
     """Requests per UTC hour and the shares of 2xx, 3xx, 4xx and 5xx replies.
 

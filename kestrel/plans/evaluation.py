@@ -40,6 +40,11 @@ def roc_curve_all_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.roc_curve(parsed_dump(spark, data_dir), bins=0)
 
 
+def response_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Responders reached by contacting the best-scored tenth, two tenths and so on of the customers."""
+    return ev.gains_table(parsed_dump(spark, data_dir))
+
+
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Area under the 250-group ROC curve."""
     return ev.roc_auc(parsed_dump(spark, data_dir))

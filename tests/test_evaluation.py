@@ -102,3 +102,21 @@ def test_exact_auc_equals_spark_evaluator(spark):
     assert ours == pytest.approx(spark_auc, abs=1e-12)
     binned = ev.roc_auc(df, bins=0).first().auc
     assert binned == pytest.approx(spark_auc, abs=1e-12)
+
+
+def test_gains_with_a_score_shared_by_many(spark):
+    """One score across several bands is cut by line number, whatever the order of the rows."""
+    rng = random.Random(8)
+    rows = [(i * 3_000_000, rng.choice([0.5, 0.5, rng.random(), 0.9]), float(rng.random() < 0.3)) for i in range(997)]
+    rows += [(-1, 0.7, None), (-2, None, 1.0), (-3, 0.7, 2.0)]
+    got = ev.gains_table(spark.createDataFrame(rows[::-1], "line_no long, raw1 double, label double")).orderBy("band").collect()
+    ranked = sorted((r for r in rows if r[1] is not None and r[2] in (0, 1)), key=lambda r: (-r[1], r[0]))
+    bands = [[r[2] for i, r in enumerate(ranked, 1) if -(-10 * i // len(ranked)) == band] for band in range(1, 11)]
+    assert [(r.band, r.customers, r.responders) for r in got] == [(i, len(b), sum(b)) for i, b in enumerate(bands, 1)]
+    assert got[-1].cum_share == got[-1].lift == 1.0
+
+
+def test_gains_without_responders_or_rows(spark):
+    rows = spark.createDataFrame([(i, 0.1, 0.0) for i in range(3)], "line_no long, raw1 double, label double")
+    assert sorted(map(tuple, ev.gains_table(rows).collect())) == [(4, 1, 0, None, None), (7, 1, 0, None, None), (10, 1, 0, None, None)]
+    assert ev.gains_table(rows.limit(0)).count() == 0
