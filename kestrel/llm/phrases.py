@@ -161,31 +161,34 @@ def count_phrases(
     docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id", least: int = 100, longest: int = 5,
     shards: int = SHARDS, table_bits: int = TABLE_BITS,
 ) -> DataFrame:
-    """Every phrase of up to ``longest`` words with at least ``least`` occurrences: lang, size, phrase, n.
+    """Every phrase of up to ``longest`` words with at least ``least`` occurrences: lang, size, phrase, n,
+    and ``words``, the number of all words in its language.
 
     Words are lower-cased (A-Z only) and split at blanks; a phrase crosses neither ``.,;:!?`` nor a
-    line end. Null texts are empty, a null language is ``und``, and repeated rows each count. All
-    words are returned, however rare, as their total is the size of the language.
+    line end. Null texts are empty, a null language is ``und``, and repeated rows each count.
     """
     rows = docs.select(
         whole_text(text).alias("text"), F.coalesce(F.col(f"`{lang}`").cast("string"), F.lit(NO_LANGUAGE)).alias("lang"),
         F.pmod(F.xxhash64(F.col(f"`{key}`")), F.lit(shards)).alias("shard"),
     )
     since = np.full(1 << table_bits, NEVER, np.uint8)
-    scans, scan, latest = [], 0, 0
+    scans, frequent, scan, latest = [], [], 0, 0
     while scan < latest + shards and scan < NEVER - 1:
         sent = docs.sparkSession.sparkContext.broadcast(since)
         scans.append(_scan(rows, sent, scan, shards, longest))
         scan += 1
-        # A phrase that is still being counted has all its counts in the last few scans.
-        so_far = reduce(DataFrame.unionByName, scans[-shards:]).where(F.col("size") < longest)
-        places = _places(_summed(so_far).where(F.col("n") >= least), table_bits)
+        # These scans hold all counts of a phrase so far, and after its full circle its exact total.
+        so_far = _summed(reduce(DataFrame.unionByName, scans[-shards:])).where(F.col("n") >= least)
+        frequent.append(materialize(so_far, f"frequent-phrases-{scan}"))
+        places = _places(frequent[-1].where(F.col("size") < longest), table_bits)
         new = places[since[places] == NEVER]
         if len(new):
             since, latest = since.copy(), scan
             since[new] = scan
         sent.unpersist()
-    return _summed(reduce(DataFrame.unionByName, scans)).where((F.col("n") >= least) | (F.col("size") == 1))
+    counted = reduce(DataFrame.unionByName, frequent).groupBy("lang", "size", "phrase").agg(F.max("n").alias("n"))
+    words = reduce(DataFrame.unionByName, scans[:shards]).where("size = 1").groupBy("lang").agg(F.sum("n").alias("words"))
+    return counted.join(words, "lang")
 
 
 def mine_phrases(docs: DataFrame, top: int = 2000, **options) -> DataFrame:
@@ -195,10 +198,7 @@ def mine_phrases(docs: DataFrame, top: int = 2000, **options) -> DataFrame:
     ``r``, and all words ``n`` of the language give the lowest ``floor(1000 * a * n / (l * r))``. A phrase that
     never occurs outside a longer frequent one is left out. Options are those of ``count_phrases``.
     """
-    least = options.get("least", 100)
-    counted = materialize(count_phrases(docs, **options), "phrases")
-    total = counted.where("size = 1").groupBy("lang").agg(F.sum("n").alias("total"))
-    known = counted.where(F.col("n") >= least)
+    known = materialize(count_phrases(docs, **options), "phrases")
     words = F.split("phrase", " ")
     candidates = known.where("size > 1")
     inner = F.flatten(F.transform(F.sequence(F.lit(2), F.col("size") - 1), lambda k: F.transform(
@@ -206,12 +206,12 @@ def mine_phrases(docs: DataFrame, top: int = 2000, **options) -> DataFrame:
     covered = candidates.where("size > 2").select("lang", "n", F.explode(inner).alias("phrase"))
     covered = covered.groupBy("lang", "phrase").agg(F.max("n").alias("longer"))
     free = candidates.join(covered, ["lang", "phrase"], "left").where("longer is null or longer < n").drop("longer")
-    cuts = free.select("lang", "phrase", F.col("n").alias("a"), F.explode(F.sequence(F.lit(1), F.col("size") - 1)).alias("k"), words.alias("words"))
-    cuts = cuts.select("lang", "phrase", "a", "k", F.array_join(F.slice("words", 1, F.col("k")), " ").alias("left"),
+    cuts = free.select("lang", "phrase", F.col("n").alias("a"), F.col("words").alias("total"), F.explode(F.sequence(F.lit(1), F.col("size") - 1)).alias("k"), words.alias("words"))
+    cuts = cuts.select("lang", "phrase", "a", "total", "k", F.array_join(F.slice("words", 1, F.col("k")), " ").alias("left"),
                        F.array_join(F.slice("words", F.col("k") + 1, F.size("words")), " ").alias("right"))
     for side, name in (("left", "l"), ("right", "r")):
         cuts = cuts.join(known.select("lang", F.col("phrase").alias(side), F.col("n").alias(name)), ["lang", side])
-    exact = cuts.join(total, "lang").withColumn(
+    exact = cuts.withColumn(
         "score", F.expr("(cast(1000 as decimal(4,0)) * cast(a as decimal(16,0)) * cast(total as decimal(16,0))) div (cast(l as decimal(18,0)) * cast(r as decimal(18,0)))"))
     weakest = exact.groupBy("lang", "phrase").agg(F.min(F.struct("score", "k", "a", "l", "r", "total")).alias("cut"))
     scored = weakest.select("lang", "phrase", "cut.a", "cut.l", "cut.r", F.col("cut.total").alias("n"), "cut.score")
