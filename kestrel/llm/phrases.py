@@ -19,7 +19,6 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame, Window, functions as F
 
 from kestrel.llm.text import as_bytes, steps, whole_text
@@ -41,8 +40,16 @@ _WORD = ~_BREAKS & ~np.isin(_BYTES, np.frombuffer(b" \t", np.uint8))
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _hashes(words: list[str]) -> np.ndarray:
-    return np.array([xxhash.xxh64_intdigest(w) for w in words], np.uint64)
+def _hashes(words: pa.Array) -> np.ndarray:
+    """A number for each word, from its bytes and their places. Words that share one also share a place
+    in the table of frequent phrases, which changes no count."""
+    words = words.cast(pa.large_binary())
+    sizes = pc.binary_length(words).to_numpy(zero_copy_only=False).astype(np.int64)
+    data = np.frombuffer(b"".join(words.to_pylist()), np.uint8).astype(np.uint64)
+    starts = np.cumsum(sizes) - sizes
+    powers = np.cumprod(np.full(sizes.max(initial=0) + 1, _FACTOR))
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum((data + np.uint64(1)) * powers[np.arange(len(data)) - np.repeat(starts, sizes)])))
+    return sums[starts + sizes] - sums[starts]
 
 
 def _longer(phrase: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -59,7 +66,7 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     data = np.frombuffer(b"\n".join(as_bytes(texts)), np.uint8)
     inside = np.concatenate(([False], _WORD[data], [False]))
     starts, ends = np.flatnonzero(inside[1:] & ~inside[:-1]), np.flatnonzero(~inside[1:] & inside[:-1])
-    offsets = np.concatenate(([0], np.cumsum(ends - starts)))
+    offsets = np.concatenate((np.zeros(1, np.uint64), np.cumsum(ends - starts)))
     letters = _LOWER[data[inside[1:-1]]]
     words = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(letters)])
     piece = np.cumsum(_BREAKS[data], dtype=np.int64)[starts]
@@ -84,8 +91,8 @@ def _phrases_of(texts: pa.Array, langs: pa.Array, since: np.ndarray, scan: int,
     word, known = words.indices.to_numpy().astype(np.int64), words.dictionary
     own_lang = langs.indices.to_numpy().astype(np.int64)[text]
     single, pairs = _encoded(own_lang * len(known) + word)
-    word_hash = _hashes(known.to_pylist())
-    lang_hash = _hashes(langs.dictionary.to_pylist())
+    word_hash = _hashes(known)
+    lang_hash = _hashes(langs.dictionary)
     phrase = _longer(lang_hash[pairs // len(known)], word_hash[pairs % len(known)])[single]
     frequent = since[_place(phrase, bits)]
 
@@ -148,11 +155,15 @@ def _places(phrases: DataFrame, bits: int) -> np.ndarray:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = []
-            for lang, phrase in zip(batch["lang"].to_pylist(), batch["phrase"].to_pylist()):
-                first, *rest = _hashes([lang, *phrase.split(" ")])[:, None]
-                own.append(reduce(_longer, rest, first)[0])
-            yield pa.RecordBatch.from_arrays([pa.array(np.unique(_place(np.array(own, np.uint64), bits)).astype(np.int64))], ["place"])
+            if not len(batch):
+                continue
+            words = pc.split_pattern(batch["phrase"], " ")
+            word, ends = _hashes(words.flatten()), np.cumsum(pc.list_value_length(words).to_numpy(zero_copy_only=False))
+            at, own = np.concatenate(([0], ends[:-1])), _hashes(batch["lang"])
+            while (left := np.flatnonzero(at < ends)).size:
+                own[left] = _longer(own[left], word[at[left]])
+                at[left] += 1
+            yield pa.RecordBatch.from_arrays([pa.array(np.unique(_place(own, bits)).astype(np.int64))], ["place"])
 
     return phrases.select("lang", "phrase").mapInArrow(run, "place long").distinct().toArrow()["place"].to_numpy()
 
