@@ -217,6 +217,24 @@ def client_sessions(requests: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     return sessions_of_slots(session_slots(requests, gap_seconds), gap_seconds)
 
 
+def request_bursts(requests: DataFrame, seconds: int = 60, block_seconds: int = 3600) -> DataFrame:
+    """The busiest span of ``seconds`` of each client: ip, peak_requests and its earliest peak_start.
+
+    A span opens with a request and ends before ``seconds`` have passed. Requests are first counted
+    per second. Spans are then summed per client and block of time, where the start of the next
+    block is known too, so that a busy client is spread over many tasks.
+    """
+    second = F.unix_seconds("ts").alias("second")
+    counted = requests.where(F.col("ts").isNotNull()).groupBy("ip", second).agg(F.count(F.lit(1)).alias("requests"))
+    own = F.floor(F.col("second") / block_seconds)
+    first = F.floor((F.col("second") - (seconds - 1)) / block_seconds)
+    blocks = counted.withColumn("block", F.explode(F.sequence(first, own)))
+    ahead = Window.partitionBy("ip", "block").orderBy("second").rangeBetween(0, seconds - 1)
+    spans = blocks.withColumn("peak", F.sum("requests").over(ahead)).where(F.col("block") == own)
+    best = spans.groupBy("ip").agg(F.max(F.struct("peak", (-F.col("second")).alias("before"))).alias("best"))
+    return best.select("ip", F.col("best.peak").alias("peak_requests"), F.timestamp_seconds(-F.col("best.before")).alias("peak_start"))
+
+
 def hourly_status_mix(requests: DataFrame) -> DataFrame:
     """Requests per UTC hour and the shares of 2xx, 3xx, 4xx and 5xx replies.
 

@@ -12,9 +12,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.operators import flights as fl
-from kestrel.operators.features import table_features
-from kestrel.session import materialize, read_table, work_path
-from kestrel.sources.catalog import create_table_as, load_staging_table
+from kestrel.operators import evaluation as ev
+from kestrel.operators.features import FILL_VALUE, fill_missing, table_features
+from kestrel.operators.logistic import fit_logistic
+from kestrel.operators.models import score_margin
+from kestrel.session import literal_rows, materialize, read_table, work_path
+from kestrel.sources import sinks
+from kestrel.sources.catalog import create_partitioned_table, create_table_as, load_staging_table, replace_partitions
 
 
 def _tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -175,6 +179,47 @@ def flight_star_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return star_report(spark, *names)
 
 
+def replace_flight_months(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Store the flights by month, then let a corrected delivery replace the summer months.
+
+    The delivery holds each summer flight once. Returns flights and repeated rows per stored month.
+    ``location`` is the folder of the database ``flight_history`` if it has to be created.
+    """
+    flights, _, _ = _tables(spark, data_dir)
+    location = location or work_path(spark, "warehouse/flight_history.db")
+    name = create_partitioned_table(spark, flights, "flight_history", "flights", ["Year", "Month"], location=location)
+    replace_partitions(spark, flights.where(F.col("Month").between(6, 8)).distinct(), name)
+    return fl.repeats_per_month(spark.table(name))
+
+
+def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scheduled connections per airport and the share that broke."""
+    flights, _, _ = _tables(spark, data_dir)
+    return fl.missed_connections(flights)
+
+
+def flight_delay_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Learn from January to November which flights arrive 15 or more minutes late, and test on December.
+
+    Writes the test predictions and the ROC curve as text below ``out_dir``. One row: train_rows,
+    test_rows, test_late and the exact AUC.
+    """
+    flights, _, _ = _tables(spark, data_dir)
+    out_dir = out_dir or work_path(spark, "delay-model")
+    numeric = ["CRSDepTime", "CRSElapsedTime", "DepDelay", "Distance", "TaxiOut"]
+    late = (F.col("ArrDelay") >= 15).cast("double").alias("label")
+    rows = flights.where(F.col("ArrDelay").isNotNull()).select("Month", late, "DayOfWeek", *[F.col(c).cast("double") for c in numeric])
+    rows = fill_missing(rows, FILL_VALUE, numeric)
+    train, test = rows.where(F.col("Month") <= 11), rows.where(F.col("Month") == 12)
+    model = fit_logistic(train, numeric, {"DayOfWeek": 7})  # day 7 is the one without an indicator
+    sinks.write_predictions(score_margin(test, model.margin()), f"{out_dir}/predictions")
+    written = sinks.read_predictions(spark, f"{out_dir}/predictions")
+    sinks.write_roc(ev.roc_curve(written), f"{out_dir}/roc")
+    counts = written.agg(F.count(F.lit(1)), F.count_if(F.col("label") == 1.0)).first()
+    auc = ev.roc_auc_exact(written).first()[0]
+    return literal_rows(spark, [(train.count(), *counts, auc)], "train_rows bigint, test_rows bigint, test_late bigint, auc double")
+
+
 def delay_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label (15 or more minutes late on arrival) and model features of every flight that arrived."""
     flights, _, _ = _tables(spark, data_dir)

@@ -17,6 +17,10 @@ from kestrel.operators import evaluation as ev
 from kestrel.operators import features as fe
 from kestrel.operators import models as md
 from kestrel.operators import logistic
+from kestrel.operators.data_checks import check_columns
+from kestrel.operators.model_store import load_logistic, save_logistic
+from kestrel.operators.ordering import with_row_number
+from kestrel.operators.segments import describe_segments, leaf_paths, path_rule
 from kestrel.operators.selection import estimator_family, logistic_family, select_model
 from kestrel.session import literal_rows, materialize, read_table, work_path
 from kestrel.sources import sinks
@@ -26,6 +30,13 @@ from kestrel.sources.catalog import create_table_as
 EXAMPLE_INTERCEPT = -2.0
 EXAMPLE_WEIGHTS = [0.01, 0.00002] + [0.0] * 18
 
+#: Documented codes of the customer features and of the label: lowest and highest.
+CODE_BOOK = {
+    "label": (0, 1), "is_employed": (0, 1), "is_retired": (0, 1), "sex": (0, 1), "relationship_to_foreign_capital": (0, 1),
+    "education": (0, 6), "marital_status": (0, 4), "company_ownership": (0, 4), "branch_of_employment": (0, 30),
+    "position_in_company": (0, 11), "direction_of_activity_inside_company": (0, 9), "family_income": (1, 5),
+}
+
 
 def prospects(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "prospects")
@@ -45,6 +56,13 @@ def learned_widths(spark: SparkSession, data_dir: str) -> dict[str, int]:
     return fe.category_widths(fe.fill_missing(prospects(spark, data_dir).select(*fe.CATEGORICAL_COLUMNS)))
 
 
+def offer_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values, NaN values and undocumented codes of every feature column and of the label."""
+    tables = (prospects(spark, data_dir).select(*fe.FEATURE_COLUMNS), targets(spark, data_dir).select("label"))
+    features, label = (check_columns(table, CODE_BOOK) for table in tables)
+    return features.unionByName(label)
+
+
 def align_features_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """row_num, label and the 50 features."""
     return aligned(spark, data_dir)
@@ -228,6 +246,43 @@ def score_prospects(spark: SparkSession, data_dir: str, table_path: str | None =
     return spark.table(name)
 
 
+def score_new_customers(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Fit and store the response model, then score customers that the fit never saw.
+
+    Known customers have a label of 0 or 1 and lie in the training split; all others are new. The
+    model is stored below the new folder ``folder``. A second session loads it and stores the scores
+    as ``offer_data.new_customer_scores``.
+    """
+    folder = folder or work_path(spark, "response-scoring")
+    customers = prospects(spark, data_dir)
+    places = with_row_number(customers.select("line_no"), "line_no", range_width=fe.POSITION_BLOCK)
+    labels = fe.number_by_position(targets(spark, data_dir).select("line_no", "label"))
+    trained = F.col("label").isin(0.0, 1.0) & (fe.keyed_split(F.col("row_num")) == "train")
+    keys = materialize(places.join(labels, "row_num").where(trained).select("line_no", "label"), "known-customers")
+
+    known = materialize(fe.fill_missing(customers, cols=fe.FEATURE_COLUMNS).join(keys, "line_no"), "training-rows")
+    model = logistic.fit_logistic(known, fe.NUMERIC_COLUMNS, fe.category_widths(known))
+    save_logistic(spark, model, f"{folder}/model")
+    customers.join(keys, "line_no", "left_anti").write.parquet(f"{folder}/new-customers")
+
+    later = spark.newSession()
+    arrived = fe.fill_missing(later.read.parquet(f"{folder}/new-customers"), cols=fe.FEATURE_COLUMNS)
+    scores = md.score_margin(arrived, load_logistic(later, f"{folder}/model").margin()).select("line_no", "p1")
+    return spark.table(create_table_as(later, scores, "offer_data", "new_customer_scores", f"{folder}/scores"))
+
+
+def segment_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each leaf of the response tree as a condition on the stored customer table, with its customers and response rate."""
+    rows = aligned(spark, data_dir).where(F.col("label").isin(0.0, 1.0) & (fe.keyed_split(F.col("row_num")) == "train"))
+    train = materialize(rows.select("row_num", "label", *[name for name, _ in fe.POINT_COLUMNS]), "tree-rows")
+    if train.isEmpty():
+        rules = ["TRUE"]
+    else:
+        model = md.fit_regression_tree(md.as_vectors(fe.labeled_points(train)))
+        rules = [path_rule(path, fe.POINT_COLUMNS) for path in leaf_paths(model)]
+    return describe_segments(rules, prospects(spark, data_dir), train)
+
+
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test metrics of the regression tree and two no-intercept logistic fits on one split."""
     pts = points_with_split(spark, data_dir)

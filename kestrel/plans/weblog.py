@@ -17,6 +17,7 @@ from kestrel.operators.ordering import with_row_number
 from kestrel.session import literal_rows, read_table, work_path
 from kestrel.sources import sinks
 from kestrel.sources.text import read_positional_text
+from kestrel.streaming.active_clients import ClientDays, active_clients
 from kestrel.streaming.merge import TotalsStore
 
 TRAFFIC_CSV_SCHEMA = "ip string, avg_bytes double, total_bytes bigint"
@@ -102,6 +103,24 @@ def broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return wl.broken_links(requests(spark, data_dir))
 
 
+def request_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The busiest minute of every client."""
+    return wl.request_bursts(requests(spark, data_dir))
+
+
+def approx_active_clients(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Estimated distinct clients of each day and of the 7 and 30 days ending with it.
+
+    The latest log file arrives after the others; the answer comes from the stored sketches alone.
+    """
+    lines = log_lines(spark, data_dir)
+    days = ClientDays(spark, store or work_path(spark, "client-days"))
+    latest = F.col("log_file") == F.lit(lines.agg(F.max("log_file")).first()[0])
+    for arrived in (lines.where(~latest), lines.where(latest)):
+        days.add(arrived)
+    return active_clients(days.summaries())
+
+
 def write_csv_report(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Per-client traffic written as headerless CSV (largest totals first in each file), read back."""
     path = path or work_path(spark, "traffic-csv")
@@ -179,14 +198,13 @@ def weblog_traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_traffic_totals(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Merge arriving log files into stored per-client totals, and return these.
+    """Merge log files into stored per-client totals one after another, and return these.
 
-    The first file comes alone, the others as one backlog; the first then comes again, which
-    changes nothing.
+    The first file then comes again, which changes nothing.
     """
     lines = log_lines(spark, data_dir)
     totals = TotalsStore(spark, store or work_path(spark, "traffic-totals"))
-    first = F.col("log_file") == F.lit(lines.agg(F.min("log_file")).first()[0])
-    for arrived in (lines.where(first), lines, lines.where(first)):
-        totals.merge_files(arrived)
+    names = [row[0] for row in lines.select("log_file").distinct().orderBy("log_file").toLocalIterator()]
+    for name in [*names, *names[:1]]:
+        totals.merge_file(name, lines.where(F.col("log_file") == name))
     return totals.current()
