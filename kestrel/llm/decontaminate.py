@@ -20,6 +20,8 @@ from kestrel.llm.text import list_array, steps, whole_text
 from kestrel.session import materialize
 
 WORD = re.compile(r"\w+")
+#: Turns the ASCII characters that are in no word into blanks.
+BLANKS = {i: " " for i in range(128) if not WORD.match(chr(i))}
 #: A passage is two neighbouring strides, so any run of up to one stride lies whole in a passage.
 STRIDE = 32
 #: Items whose latent space is built and searched at once.
@@ -36,7 +38,9 @@ MATCHES = "array<struct<item_id:long,cosine:double,word_share:double,answer_foun
 
 
 def _words(text: str | None) -> list[str]:
-    return WORD.findall((text or "").lower())
+    text = (text or "").lower()
+    # Splitting at blanks finds the same words in half the time.
+    return text.translate(BLANKS).split() if text.isascii() else WORD.findall(text)
 
 
 def common_words(words: list[str], other: dict[str, int], size: int) -> int:
@@ -189,9 +193,8 @@ class LatentSearch:
         self.scorer = (self.weights[:, None] * latent / np.where(length > 0, length, 1)).astype(np.float32)
         self.places = [(_places(w), len(w), _places(a), len(a)) for w, a in zip(items.words, items.answers)]
 
-    def matches(self, text: str) -> list[dict]:
-        """The items that a text holds, each with its best passage."""
-        words = _words(text)
+    def matches(self, words: list[str]) -> list[dict]:
+        """The items that a text of these words holds, each with its best passage."""
         passage, term = self.items.hits(words)
         if not len(term):
             return []
@@ -237,7 +240,8 @@ def matches_column(
 
     def run(texts: pa.Array) -> pa.Array:
         kind = pa.list_(pa.struct([("item_id", pa.int64()), ("cosine", pa.float64()), ("word_share", pa.float64()), ("answer_found", pa.bool_())]))
-        return pa.array([[m for s in shared.value for m in s.matches(t)] for part in steps(texts) for t in part.to_pylist()], kind)
+        split = (_words(t) for part in steps(texts) for t in part.to_pylist())
+        return pa.array([[m for s in shared.value for m in s.matches(words)] for words in split], kind)
 
     return F.arrow_udf(run, MATCHES).asNondeterministic()(whole_text(text))
 

@@ -101,7 +101,10 @@ def train(docs: DataFrame, *, text: str = "text", seed: int = 0, corpus_examples
     """
     spark = docs.sparkSession
     known = _templates(spark).select(F.explode("template").alias("t")).where("t like '% %'").agg(F.collect_set("t").alias("known"))
-    plain = docs.select(F.lit(0).alias("doc_id"), F.col(f"`{text}`").alias("text")).orderBy(F.xxhash64(text)).limit(corpus_examples)
+    # Only texts with low hashes are sorted, about four times as many as needed, however large the corpus.
+    highest = min(2**63 - 1, 2**66 * corpus_examples // max(1, docs.count()) - 2**63)
+    plain = docs.select(F.lit(0).alias("doc_id"), F.col(f"`{text}`").alias("text")).where(F.xxhash64("text") <= highest)
+    plain = plain.orderBy(F.xxhash64("text")).limit(corpus_examples)
     plain = _prepared(windows(plain)).crossJoin(F.broadcast(known)).where(~F.arrays_overlap("ngrams", "known"))
     plain = plain.orderBy(F.xxhash64("paragraph")).limit(corpus_examples).select("paragraph", F.lit("none").alias("truth")).cache()
     prose = [r.paragraph for r in plain.collect()]

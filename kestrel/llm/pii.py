@@ -9,6 +9,7 @@ calibrated threshold are added. The strict spans always stay.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from functools import lru_cache
 
 import numpy as np
@@ -196,17 +197,42 @@ def train(spark: SparkSession, *, seed: int = 0) -> BoostedTrees:
     return trees
 
 
+class Taken:
+    """Stretches of a text that spans cover already, in order and apart from each other."""
+
+    def __init__(self, spans: list[Span]):
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+        for a, b in sorted(s[1:] for s in spans):
+            if self.ends and a < self.ends[-1]:
+                self.ends[-1] = max(self.ends[-1], b)
+            else:
+                self.starts.append(a)
+                self.ends.append(b)
+
+    def touches(self, span: Span) -> bool:
+        at = bisect_right(self.ends, span[1])
+        return at < len(self.ends) and self.starts[at] < span[2]
+
+    def add(self, span: Span) -> None:
+        """Cover a span that touches none so far."""
+        at = bisect_right(self.ends, span[1])
+        self.starts.insert(at, span[1])
+        self.ends.insert(at, span[2])
+
+
 def all_spans(text: str, trees: BoostedTrees) -> tuple[list[Span], list[Span]]:
     """The strict spans, and these with the accepted proposals that touch none of them or each other."""
     strict = strict_spans(text)
-    taken = list(strict)
-    doubtful = [s for s in proposals(text) if not any(s[1] < b and a < s[2] for _, a, b in strict)]
+    found, taken = list(strict), Taken(strict)
+    doubtful = [s for s in proposals(text) if not taken.touches(s)]
     if doubtful:
         scores = trees.score(np.array([features(text, s) for s in doubtful]))
         for score, span in sorted(zip(scores.tolist(), doubtful), key=lambda x: (-x[0], x[1][1:])):
-            if score >= trees.limits[span[0]] and not any(span[1] < b and a < span[2] for _, a, b in taken):
-                taken.append(span)
-    return strict, sorted(taken, key=lambda s: (s[1], KINDS.index(s[0])))
+            if score >= trees.limits[span[0]] and not taken.touches(span):
+                taken.add(span)
+                found.append(span)
+    return strict, sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
 SPANS = "array<struct<kind:string,start:int,end:int>>"
