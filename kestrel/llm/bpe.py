@@ -17,6 +17,7 @@ from itertools import chain
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -98,7 +99,7 @@ class SpeculativeBpe:
                 self.entries.add_word(token.decode("latin-1"), i)
         self.entries.make_automaton()
         self.sound: dict[int, bool] = {}
-        self.memo: dict[str, tuple[int, ...]] = {}
+        self.memo: dict[str, bytes] = {}  # ids of four bytes each, so that a text's ids are joined at once
         self.library_split = None
 
     def guess(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -199,18 +200,19 @@ class SpeculativeBpe:
         unsound = [t for t in np.unique(ids).tolist() if not self.is_sound(t)]
         if unsound:
             failed[owner[np.isin(ids, unsound)]] = True
-        flat, stops = ids.tolist(), ends.tolist()
-        guesses = [flat[a:b] for a, b in zip([0, *stops], stops)]
+        flat, stops = ids.astype(np.int32).tobytes(), (4 * ends).tolist()
+        found = [flat[a:b] for a, b in zip([0, *stops], stops)]
+        packed = lambda merged: np.array(merged, np.int32).tobytes()
         wrong = np.flatnonzero(failed).tolist()
         short = sorted((i for i in wrong if len(raw[i]) <= TABLE_BYTES), key=lambda i: len(raw[i]))
         for i in wrong:
             if len(raw[i]) > TABLE_BYTES:
-                guesses[i] = self.exact(raw[i])
+                found[i] = packed(self.exact(raw[i]))
         for at in range(0, len(short), TABLE_WORDS):
             table = short[at : at + TABLE_WORDS]
             for i, merged in zip(table, self.exact_table([raw[i] for i in table])):
-                guesses[i] = merged
-        self.memo.update(zip(words, map(tuple, guesses)))
+                found[i] = packed(merged)
+        self.memo.update(zip(words, found))
 
     def words(self, text: str) -> list[str]:
         if text.isascii():
@@ -238,9 +240,9 @@ class SpeculativeBpe:
             new = set(chain.from_iterable(split)).difference(self.special)
         if new:
             self.learn(list(new))
-        self.memo.update((s, (i,)) for s, i in self.special.items())
+        self.memo.update((s, np.int32(i).tobytes()) for s, i in self.special.items())
         of = self.memo.__getitem__
-        return [np.fromiter(chain.from_iterable(map(of, words)), dtype=np.int32) for words in split]
+        return [np.frombuffer(b"".join(map(of, words)), np.int32) for words in split]
 
 
 @lru_cache(maxsize=2)
@@ -249,8 +251,20 @@ def _codec(definition: str) -> SpeculativeBpe:
 
 
 @lru_cache(maxsize=2)
-def _token_bytes(definition: str) -> list[bytes]:
-    return token_bytes(json.loads(definition))
+def _token_bytes(definition: str) -> pa.Array:
+    return pa.array(token_bytes(json.loads(definition)), pa.large_binary())
+
+
+def _joined(lists: pa.Array, of: pa.Array) -> pa.Array:
+    """The bytes of each row's tokens, end to end, as text."""
+    ends = np.cumsum(np.r_[0, pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)])
+    pieces = of.take(lists.flatten())  # their bytes already lie end to end; only the rows' borders are missing
+    borders = np.frombuffer(pieces.buffers()[1], np.int64)[ends + pieces.offset]
+    whole = pa.Array.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(borders), pieces.buffers()[2]])
+    try:
+        return whole.cast(pa.string())
+    except pa.ArrowInvalid:  # a row is not UTF-8
+        return pa.array([row.decode("utf-8", "replace") for row in whole.to_pylist()], pa.string())
 
 
 def _shared(spark: SparkSession, vocabulary_file: str):
@@ -284,8 +298,6 @@ def decode(rows: DataFrame, vocabulary_file: str, *, ids: str = "ids", text: str
     shared = _shared(rows.sparkSession, vocabulary_file)
 
     def run(lists: pa.Array) -> pa.Array:
-        of = _token_bytes(shared.value).__getitem__
-        ids = (lists[i].values.to_numpy().tolist() if lists[i].is_valid else [] for i in range(len(lists)))
-        return pa.array([b"".join(map(of, row)).decode("utf-8", "replace") for row in ids], pa.string())
+        return _joined(lists, _token_bytes(shared.value))
 
     return rows.withColumn(text, F.arrow_udf(run, "string").asNondeterministic()(F.col(ids)))
