@@ -76,6 +76,16 @@ def test_flight_csv_sets_aside_bad_lines(spark):
     assert read.rows.first().CancellationCode is None
 
 
+def test_flight_csv_splits_each_line_once(spark):
+    folder = tempfile.mkdtemp(prefix="kestrel-fcsv-")
+    with open(os.path.join(folder, "2007.csv"), "w") as fh:
+        fh.write("2007,1,1\n")
+    read = read_flights_csv(spark, folder)
+    for table in (read.rows, read.rejects):
+        plan = table._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("split(") == 1
+
+
 def test_positions_survive_many_splits(spark):
     folder = tempfile.mkdtemp(prefix="kestrel-splits-")
     lines = [("x" * (i % 97)) + f" {i}" if i % 50 else "" for i in range(1, 20001)]
