@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from kestrel.operators import flights as fl
 from kestrel.operators import evaluation as ev
-from kestrel.operators.features import FILL_VALUE, fill_missing, table_features
+from kestrel.operators import features as fe
 from kestrel.operators.logistic import fit_logistic
 from kestrel.operators.models import score_margin
 from kestrel.session import literal_rows, materialize, read_table, work_path
@@ -209,7 +209,7 @@ def flight_delay_model(spark: SparkSession, data_dir: str, out_dir: str | None =
     numeric = ["CRSDepTime", "CRSElapsedTime", "DepDelay", "Distance", "TaxiOut"]
     late = (F.col("ArrDelay") >= 15).cast("double").alias("label")
     rows = flights.where(F.col("ArrDelay").isNotNull()).select("Month", late, "DayOfWeek", *[F.col(c).cast("double") for c in numeric])
-    rows = fill_missing(rows, FILL_VALUE, numeric)
+    rows = fe.fill_missing(rows, fe.FILL_VALUE, numeric)
     train, test = rows.where(F.col("Month") <= 11), rows.where(F.col("Month") == 12)
     model = fit_logistic(train, numeric, {"DayOfWeek": 7})  # day 7 is the one without an indicator
     sinks.write_predictions(score_margin(test, model.margin()), f"{out_dir}/predictions")
@@ -226,7 +226,7 @@ def delay_features(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = ["DayOfWeek", "CRSDepTime", "CRSElapsedTime", "DepDelay", "Distance", "TaxiOut"]
     late = (F.col("ArrDelay") >= 15).cast("double").alias("label")
     rows = flights.where(F.col("ArrDelay").isNotNull()).select(late, *columns)
-    points = table_features(rows, categorical=["DayOfWeek", "state"])
+    points = fe.table_features(rows, categorical=["DayOfWeek", "state"])
     return points.select("label", vector_to_array("features").alias("features"))
 
 
