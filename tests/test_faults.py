@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kestrel.operators import features as fe
+from kestrel.functions.weblog import log_groups
 from kestrel.operators import flights as fl
 from kestrel.operators import weblog as wl
 from kestrel.operators.logistic import fit_logistic
@@ -92,3 +93,12 @@ def test_logistic_fit_reaches_the_lowest_loss(spark, data_root, scale):
     rows = fe.assemble(train, prep.widths).select("label", "features").toPandas()
     margin = np.array([v.dot(fit.coefficients) for v in rows.features]) + fit.intercept
     assert abs(np.mean(np.logaddexp(0, margin) - rows.label * margin) - fit.loss) < 1e-6
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_a_line_is_matched_once(spark):
+    lines = spark.createDataFrame([("f", 1, LINE.format(5))], "log_file string, line_no long, line string")
+    assert _plan(lines.select(log_groups(F.col("line")).alias("groups"))).count("regexp_replace") == 1
