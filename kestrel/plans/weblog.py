@@ -202,9 +202,21 @@ def upsert_traffic_totals(spark: SparkSession, data_dir: str, store: str | None
 
     The first file then comes again, which changes nothing.
     """
-    lines = log_lines(spark, data_dir)
+    lines = lines_by_file(log_lines(spark, data_dir), work_path(spark, "log-arrivals"))
     totals = TotalsStore(spark, store or work_path(spark, "traffic-totals"))
     names = [row[0] for row in lines.select("log_file").distinct().orderBy("log_file").toLocalIterator()]
     for name in [*names, *names[:1]]:
-        totals.merge_file(name, lines.where(F.col("log_file") == name))
+        totals.merge_file(name, lines.where((F.col("arrival") == F.md5(F.lit(name))) & (F.col("log_file") == name)))
     return totals.current()
+
+
+def lines_by_file(lines: DataFrame, path: str) -> DataFrame:
+    """The log stored with a folder for each log file, so that one file is read without the others.
+
+    ``arrival``, the MD5 of the file name, names the folder: any name is safe in it.
+    """
+    # Stretches of the log: a long file is written by many tasks, and a task meets few files.
+    stretches = lines.repartitionByRange("log_file", "line_no")
+    stored = stretches.select("log_file", "line", F.md5("log_file").alias("arrival"))
+    stored.write.partitionBy("arrival").parquet(path)
+    return lines.sparkSession.read.schema("log_file string, line string, arrival string").parquet(path)

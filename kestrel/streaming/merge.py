@@ -55,8 +55,24 @@ class TotalsStore:
         files.write.mode("overwrite").parquet(f"{self.path}/merged/version={version}")
 
     def merge_file(self, log_file: str, lines: DataFrame) -> bool:
-        """Merge the lines of one newly arrived file; returns False when it was merged before."""
-        return self.merge_files(lines.withColumn("log_file", F.lit(log_file))) > 0
+        """Merge the lines of one newly arrived file; returns False when it was merged before.
+
+        The record of merged files is asked first, so a repeated file is not read at all.
+        """
+        merged = self._read("merged", MERGED_SCHEMA)
+        last, since, known = merged.agg(F.max("version"), F.max("since"), F.count_if(F.col("log_file") == log_file)).first()
+        if known or lines.isEmpty():
+            return False
+        name = self.spark.range(0, 1, 1, 1).select(F.lit(log_file).alias("log_file"), F.lit(since or 1).alias("since"))
+        self._store((last or 0) + 1, self._delta(lines), name)
+        return True
+
+    @staticmethod
+    def _delta(lines: DataFrame) -> DataFrame:
+        """What ``lines`` add to each client's totals."""
+        return mark_lines(lines).where("_ok").groupBy(F.col("_f.ip").alias("ip")).agg(
+            F.count(F.lit(1)).alias("requests"), F.sum(F.coalesce(F.col("_f.bytes"), F.lit(0))).alias("total_bytes")
+        )
 
     def merge_files(self, lines: DataFrame) -> int:
         """Merge every file of ``lines`` (log_file, line) not merged before, in one version.
@@ -68,11 +84,7 @@ class TotalsStore:
         names = fresh.select("log_file").distinct()
         count = names.count()
         if count:
-            delta = mark_lines(fresh).where("_ok").groupBy(F.col("_f.ip").alias("ip")).agg(
-                F.count(F.lit(1)).alias("requests"),
-                F.sum(F.coalesce(F.col("_f.bytes"), F.lit(0))).alias("total_bytes"),
-            )
-            self._store(last + 1, delta, names.withColumn("since", F.lit(since)))
+            self._store(last + 1, self._delta(fresh), names.withColumn("since", F.lit(since)))
         return count
 
     def compact(self) -> None:

@@ -102,3 +102,13 @@ def _plan(df) -> str:
 def test_a_line_is_matched_once(spark):
     lines = spark.createDataFrame([("f", 1, LINE.format(5))], "log_file string, line_no long, line string")
     assert _plan(lines.select(log_groups(F.col("line")).alias("groups"))).count("regexp_replace") == 1
+
+
+
+def test_a_merged_file_is_not_read_again(spark, tmp_path):
+    store = TotalsStore(spark, str(tmp_path / "store"))
+    lines = spark.createDataFrame([(LINE.format(5),)], "line string")
+    assert store.merge_file("f1", lines)
+    unreadable = lines.where(F.raise_error(F.concat(F.lit("read again: "), "line")).cast("boolean"))
+    assert not store.merge_file("f1", unreadable)
+    assert [tuple(r) for r in store.current().collect()] == [("h", 1, 5.0, 5)]
