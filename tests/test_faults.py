@@ -14,6 +14,7 @@ from kestrel.operators.logistic import fit_logistic
 from kestrel.plans import response, weblog
 from kestrel.sources import csv, sinks
 from kestrel.sources.text import read_positional_text
+from kestrel.streaming import weblog as sw
 from kestrel.streaming.merge import TotalsStore
 
 LINE = 'h - - [01/Mar/2016:00:00:00 +0000] "GET /" 200 {} "-" "Mozilla"'
@@ -104,6 +105,10 @@ def test_a_line_is_matched_once(spark):
     assert _plan(lines.select(log_groups(F.col("line")).alias("groups"))).count("regexp_replace") == 1
 
 
+def test_streamed_agents_are_lower_cased_once(spark, tmp_path):
+    lines = spark.createDataFrame([("f", 1, LINE.format(5))], "log_file string, line_no long, line string")
+    assert _plan(sw.browser_counts_job(lines, str(tmp_path)).stream).count("lower(") == 1
+
 
 def test_a_merged_file_is_not_read_again(spark, tmp_path):
     store = TotalsStore(spark, str(tmp_path / "store"))
