@@ -3,7 +3,7 @@
 Fits use Spark ML estimators, which aggregate gradients or split statistics across
 tasks and return a small model to the driver. The one solver Spark ML lacks, plain
 full-batch gradient descent with a decaying step, aggregates its gradient per task
-with NumPy and combines the partial sums in a tree; only the weight vector travels.
+with NumPy; only the weight vector and one partial sum per task travel.
 """
 
 from __future__ import annotations
@@ -65,9 +65,20 @@ def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array([y.tobytes()]), pa.array([x.tobytes()])], ["y", "x"])
 
 
-def _as_arrays(row) -> tuple[np.ndarray, np.ndarray]:
+def _narrow(values: np.ndarray) -> np.ndarray:
+    """The same numbers in the smallest type that holds each of them exactly."""
+    for kind in (np.int8, np.int16, np.int32, np.float32):
+        with np.errstate(invalid="ignore", over="ignore"):
+            small = values.astype(kind)
+        if np.array_equal(small, values):
+            return small
+    return values.copy()
+
+
+def _as_columns(row) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Label and feature columns of a block. Each gradient step reads all of them again, so they are kept narrow."""
     y = np.frombuffer(row[0])
-    return y, np.frombuffer(row[1]).reshape(len(y), -1)
+    return _narrow(y), [_narrow(column) for column in np.frombuffer(row[1]).reshape(len(y), -1).T]
 
 
 def _step_gradient(w: np.ndarray):
@@ -75,9 +86,12 @@ def _step_gradient(w: np.ndarray):
     closure, so tasks need nothing beyond NumPy to run it)."""
 
     def gradient(block):
-        y, x = block
-        p = 1.0 / (1.0 + np.exp(-(x @ w)))
-        return x.T @ (p - y), len(y)
+        y, columns = block
+        x = np.empty((len(columns), len(y)))
+        for place, column in enumerate(columns):
+            x[place] = column
+        p = 1.0 / (1.0 + np.exp(-(w @ x)))
+        return x @ (p - y), len(y)
 
     return gradient
 
@@ -90,19 +104,19 @@ def fit_logistic_sgd(
 
     From w = 0, step t moves by -(step / sqrt(t)) * mean gradient of the log-loss, and
     stops once ||w_t - w_(t-1)|| < tol * max(||w_t||, 1). The points are cached as NumPy
-    blocks of one Arrow batch each; each step is one distributed aggregation of per-block
-    gradients, combined in a tree. Returns the weights and the steps taken.
+    columns of one Arrow batch each. Each step is one stage, in which every task sums the gradients
+    of its blocks; the driver adds one small vector per task. Returns the weights and the steps taken.
     """
     rows = points.select(F.col(label).cast("double"), F.col(features).cast("array<double>"))
-    blocks = rows.mapInArrow(_to_blocks, "y binary, x binary").rdd.map(_as_arrays).persist(StorageLevel.MEMORY_AND_DISK)
+    blocks = rows.mapInArrow(_to_blocks, "y binary, x binary").rdd.map(_as_columns).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         first = blocks.take(1)
         if not first:
             return np.zeros(0), 0
-        w = np.zeros(first[0][1].shape[1])
+        w = np.zeros(len(first[0][1]))
         taken = 0
         for t in range(1, iterations + 1):
-            grad, n = blocks.map(_step_gradient(w)).treeReduce(lambda a, b: (a[0] + b[0], a[1] + b[1]))
+            grad, n = blocks.map(_step_gradient(w)).reduce(lambda a, b: (a[0] + b[0], a[1] + b[1]))
             new_w = w - (step / math.sqrt(t)) * (grad / n)
             taken = t
             diff = np.linalg.norm(new_w - w)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from kestrel.operators import features as fe
 from kestrel.functions.weblog import log_groups
 from kestrel.operators import flights as fl
+from kestrel.operators import models as md
 from kestrel.operators import weblog as wl
 from kestrel.operators.logistic import fit_logistic
 from kestrel.plans import response, weblog
@@ -117,3 +118,10 @@ def test_a_merged_file_is_not_read_again(spark, tmp_path):
     unreadable = lines.where(F.raise_error(F.concat(F.lit("read again: "), "line")).cast("boolean"))
     assert not store.merge_file("f1", unreadable)
     assert [tuple(r) for r in store.current().collect()] == [("h", 1, 5.0, 5)]
+
+
+def test_gradient_steps_read_narrow_columns():
+    made = np.array([[1.0, 0.1, 300.0], [0.0, 2.0, 7.0]])
+    label, columns = md._as_columns((np.array([1.0, 0.0]).tobytes(), made.tobytes()))
+    assert [c.dtype.name for c in (label, *columns)] == ["int8", "int8", "float64", "int16"]
+    assert np.array_equal(np.column_stack(columns), made)
