@@ -176,6 +176,29 @@ def assemble(
     return assembler.transform(encoded).drop(*blocks)
 
 
+def used_codes(df: DataFrame, widths: Mapping[str, int]) -> dict[str, list[int]]:
+    """The codes below its width that each categorical column of ``df`` really holds, in order."""
+    places = F.array(*[code_index(c, width) for c, width in widths.items()])
+    found = df.select(F.posexplode(places)).distinct().collect() if widths else []
+    return {c: sorted(code for at, code in found if at == i and code < width) for i, (c, width) in enumerate(widths.items())}
+
+
+def assemble_used(df: DataFrame, used: Mapping[str, Sequence[int]], out: str = "features") -> DataFrame:
+    """``assemble`` with one-hot slots for the ``used`` codes only; other codes set no slot.
+
+    A slot that is zero in every row can't split a tree, yet a tree keeps a number per row for it.
+    """
+    packed = {}
+    for name, codes in used.items():
+        width = max(codes, default=-1) + 1
+        slots = dict(zip(codes, range(len(codes))))
+        table = F.array(*[F.lit(float(slots.get(code, len(codes)))) for code in range(width + 1)])
+        packed[name] = F.get(table, code_index(name, width))
+    own = df.withColumns({f"_plain_{c}": F.col(c) for c in packed}).withColumns(packed) if packed else df
+    ready = assemble(own, {c: len(codes) for c, codes in used.items()}, out)
+    return ready.withColumns({c: F.col(f"_plain_{c}") for c in packed}).drop(*[f"_plain_{c}" for c in packed]) if packed else ready
+
+
 def table_features(
     df: DataFrame, label: str = "label", categorical: Sequence[str] = (), value: float = FILL_VALUE
 ) -> DataFrame:

@@ -172,9 +172,10 @@ def select_response_model(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per candidate with its mean held-out AUC; the chosen one is refitted on all train rows.
     """
     prep = prepare(spark, data_dir)
+    used = fe.used_codes(prep.rows, prep.widths)
     families = [
         logistic_family(fe.NUMERIC_COLUMNS, prep.widths, PENALTIES),
-        estimator_family("tree", md.regression_tree(), features=lambda df: fe.assemble(df, prep.widths)),
+        estimator_family("tree", md.regression_tree(), features=lambda df: fe.assemble_used(df, used)),
     ]
     found = select_model(prep.rows.where(F.col("split") == "train"), families)
     rows = [(i + 1, name, auc, i == found.best) for i, ((name, _), auc) in enumerate(zip(found.candidates, found.mean_auc))]

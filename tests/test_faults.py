@@ -125,3 +125,21 @@ def test_gradient_steps_read_narrow_columns():
     label, columns = md._as_columns((np.array([1.0, 0.0]).tobytes(), made.tobytes()))
     assert [c.dtype.name for c in (label, *columns)] == ["int8", "int8", "float64", "int16"]
     assert np.array_equal(np.column_stack(columns), made)
+
+
+def test_tree_features_have_no_slots_for_unused_codes(spark):
+    rows = spark.createDataFrame([(0.0,), (70.0,), (98.0,), (99.0,), (-1.0,)], "code double")
+    rows = rows.withColumns({c: F.lit(1.5) for c in fe.NUMERIC_COLUMNS})
+    used = fe.used_codes(rows, {"code": 99})
+    assert used == {"code": [0, 70, 98]}
+    got = {r.code: r.features.toArray()[-3:].tolist() for r in fe.assemble_used(rows, used).collect()}
+    assert got == {0.0: [1, 0, 0], 70.0: [0, 1, 0], 98.0: [0, 0, 1], 99.0: [0, 0, 0], -1.0: [0, 0, 0]}
+
+
+def test_unused_slots_do_not_change_the_tree(spark):
+    n = F.col("id")
+    rows = spark.range(600).select("id", (n * 7 % 5 * 20).cast("double").alias("code"), (n * n % 3 % 2).cast("double").alias("label"))
+    rows = rows.withColumns({c: (n * (i + 3) % 11).cast("double") for i, c in enumerate(fe.NUMERIC_COLUMNS)})
+    ready = [fe.assemble(rows, {"code": 80}), fe.assemble_used(rows, fe.used_codes(rows, {"code": 80}))]
+    whole, packed = ([r.prediction for r in md.fit_regression_tree(df).transform(df).orderBy("id").collect()] for df in ready)
+    assert len(set(whole)) > 2 and whole == packed
