@@ -31,7 +31,7 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     ``token_counts.count_tokens`` to reuse counts between runs.
     """
     docs = read_table(spark, data_dir, "documents")
-    counted = token_counts.count_tokens(docs, _vocabulary("word_bpe_49k.json"), work_path(spark, "token-counts"), fold_space=True)
+    counted = token_counts.count_tokens(docs, _vocabulary("word_bpe_49k.json"), work_path(spark, "token-counts"), by_word=True)
     return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 

@@ -11,6 +11,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -43,6 +44,24 @@ def test_token_counts_and_cache(spark, docs):
     assert stored == docs.select(F.coalesce("text", F.lit(""))).distinct().count()
 
 
+def test_repeated_words_are_encoded_once(spark, docs):
+    """Counts by word equal those of whole texts, special strings and combining marks included."""
+    library, encoded = Tokenizer.from_file(WORDS), []
+
+    class Recorder:
+        def encode_batch_fast(self, texts, add_special_tokens):
+            encoded.extend(texts)
+            return library.encode_batch_fast(texts, add_special_tokens=add_special_tokens)
+
+    # Made-up texts for the test.
+    texts = ["", " ", "it's it's <|endoftext|> a<|startoftext|>b", " e\u0301 \u0301e  \u00c9 ", "\u4f60\u597d\u3000\u4f60 x\u00a0y \u0130 \u03a3\u03a3", "it's 2027, it's"]
+    want = [len(library.encode(t, add_special_tokens=False).ids) for t in texts]
+    assert token_counts._lengths_by_word(Recorder(), pa.array(["cut", *texts])[1:]).tolist() == want
+    assert len(encoded) == len(set(encoded))
+    whole, apart = (token_counts.count_tokens(docs, WORDS, work_path(spark, "counts"), **{how: True}) for how in ("fold_space", "by_word"))
+    assert sorted(map(str, whole.collect())) == sorted(map(str, apart.collect()))
+
+
 def test_bpe_equals_library_and_round_trip(docs):
     library = Tokenizer.from_file(BYTES)
     for r in bpe.decode(bpe.encode(docs, BYTES), BYTES).collect():
