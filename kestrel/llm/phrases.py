@@ -38,18 +38,29 @@ _LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(n
 _BREAKS = np.isin(_BYTES, np.frombuffer(b".,;:!?\n\x0b\x0c\r", np.uint8))
 _WORD = ~_BREAKS & ~np.isin(_BYTES, np.frombuffer(b" \t", np.uint8))
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE = np.uint64(pow(int(_FACTOR), -1, 1 << 64))
 
 
 def _hashes(words: pa.Array) -> np.ndarray:
     """A number for each word, from its bytes and their places. Words that share one also share a place
-    in the table of frequent phrases, which changes no count."""
+    in the table of frequent phrases, which changes no count.
+
+    Powers run on from word to word; the inverse power of its start makes a word's sum that of a word alone.
+    """
     words = words.cast(pa.large_binary())
     sizes = pc.binary_length(words).to_numpy(zero_copy_only=False).astype(np.int64)
-    data = np.frombuffer(b"".join(words.to_pylist()), np.uint8).astype(np.uint64)
     starts = np.cumsum(sizes) - sizes
-    powers = np.cumprod(np.full(sizes.max(initial=0) + 1, _FACTOR))
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum((data + np.uint64(1)) * powers[np.arange(len(data)) - np.repeat(starts, sizes)])))
-    return sums[starts + sizes] - sums[starts]
+    data = np.frombuffer(b"".join(words.to_pylist()), np.uint8).astype(np.uint64)
+    powers = np.full(len(data) + 1, _FACTOR)
+    np.multiply.accumulate(powers, out=powers)
+    data += np.uint64(1)
+    data *= powers[:-1]
+    sums, filled = np.zeros(len(sizes), np.uint64), sizes > 0
+    if filled.any():
+        sums[filled] = np.add.reduceat(data, starts[filled])
+    powers[0], powers[1:] = 1, _INVERSE
+    np.multiply.accumulate(powers, out=powers)
+    return sums * powers[starts]
 
 
 def _longer(phrase: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -93,8 +104,8 @@ def _phrases_of(texts: pa.Array, langs: pa.Array, since: np.ndarray, scan: int,
     single, pairs = _encoded(own_lang * len(known) + word)
     word_hash = _hashes(known)
     lang_hash = _hashes(langs.dictionary)
-    phrase = _longer(lang_hash[pairs // len(known)], word_hash[pairs % len(known)])[single]
-    frequent = since[_place(phrase, bits)]
+    pair_hash = _longer(lang_hash[pairs // len(known)], word_hash[pairs % len(known)])
+    phrase, frequent = pair_hash[single], since[_place(pair_hash, bits)][single]
 
     def rows(size: int, at: np.ndarray, number: np.ndarray) -> pa.RecordBatch:
         counts = np.bincount(number)

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from kestrel.llm import phrases, queries
@@ -55,6 +57,19 @@ def test_equals_plain_count(spark, rows, shards, bits):
     assert sorted(map(tuple, got.collect())) == plain_phrases(rows, 40, 30)
 
 
+def test_word_numbers_need_little_memory():
+    """They depend on a word's bytes alone, wherever it lies, and take a few numbers per byte."""
+    words = [f"{i}é" * (i % 4) for i in range(50_000)]
+    array = pa.array(words)
+    tracemalloc.start()
+    found = phrases._hashes(array)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (phrases._hashes(array[::-1]) == found[::-1]).all() and len(set(found.tolist())) == len(set(words))
+    assert phrases._hashes(pa.array(["", "7é7é7é"])).tolist() == [found[0], found[7]]
+    assert peak < 30 * sum(len(w.encode()) for w in words)
+
+
 def test_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, lang string, text string")
     assert phrases.mine_phrases(docs).count() == 0
