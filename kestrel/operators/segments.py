@@ -13,8 +13,6 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-NAN = "CAST('NaN' AS DOUBLE)"
-
 #: One step of a path: feature slot, threshold, and whether the rows at or below it are meant.
 Step = tuple[int, float, bool]
 
@@ -40,13 +38,17 @@ def _number(value: float) -> str:
 
 
 def _range_rule(name: str, low: float, high: float) -> str:
-    """Rows whose number lies in (low, high], where null and NaN count as 0."""
+    """Rows whose number lies in (low, high], where null and NaN count as 0.
+
+    NaN is tested by function: engines that skip data by its smallest and largest value, which leave
+    NaN out, may take ``= NaN`` to be false for all rows.
+    """
     bounds = [f"{name} > {_number(low)}"] if low > -math.inf else []
     bounds += [f"{name} <= {_number(high)}"] if high < math.inf else []
     if low < 0 <= high:
-        return f"({name} IS NULL OR {name} = {NAN} OR ({' AND '.join(bounds)}))"
+        return f"({name} IS NULL OR isnan({name}) OR ({' AND '.join(bounds)}))"
     # NaN is above every number, so only a rule without an upper bound has to name it.
-    return f"({' AND '.join(bounds if high < math.inf else [*bounds, f'{name} <> {NAN}'])})"
+    return f"({' AND '.join(bounds if high < math.inf else [*bounds, f'NOT isnan({name})'])})"
 
 
 def path_rule(path: Sequence[Step], columns: Sequence[tuple[str, int | None]], base: int = 1) -> str:
