@@ -4,15 +4,20 @@ Every run of ``LENGTH`` bytes is compared with all others in the corpus. Runs ha
 depends on their bytes alone: the smallest hash of the short strings inside. Neighbouring runs
 mostly share it, so whole stretches of text travel to the task that holds their key, and only
 if another text has the key too. There their suffixes are sorted deep-shallow: a multikey sort
-by the first bytes, eight at a time, and blind tries for suffixes that still agree.
+by the first bytes, eight at a time, and blind tries for suffixes that still agree. Stretches of a
+common key are first sorted where they are cut, so a passage that very many texts share travels
+about once for each few thousand texts and not once for each text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from kestrel.llm.text import as_bytes, steps, whole_text
@@ -22,6 +27,8 @@ from kestrel.session import materialize
 LENGTH, GRAM, SHALLOW = 50, 16, 24
 #: Text that one bucket of keys stands for, and suffix text that is sorted at once.
 BUCKET_BYTES, SORT_BYTES = 16 << 20, 2 << 20
+#: Stretches of one key among the texts at hand from which the key is common: a dozen ordinary ones.
+COMMON_BYTES = 1 << 10
 LAST = np.iinfo(np.int64).max
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -117,7 +124,39 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         column.append(value)
                 row += 1
             kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(out, kinds)], ["key", "owner", "content", "start", "bytes"])
+            columns = [*(pa.array(c, k) for c, k in zip(out, kinds)), pa.nulls(len(out[0]), pa.int32())]
+            yield from _settle_common(pa.RecordBatch.from_arrays(columns, ["key", "owner", "content", "start", "bytes", "stop"]))
+
+
+def _settle_common(found: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The stretches, but those of common keys without runs that a smaller document in ``found`` has too.
+
+    What is cut out comes as rows that have ``stop`` and no bytes. The smallest document that holds
+    a run here keeps it, so the sort by key still finds every repeat elsewhere.
+    """
+    size, most = pc.binary_length(found["bytes"]).to_numpy(), SORT_BYTES // 2
+    _, key, count = np.unique(found["key"].to_numpy(), return_inverse=True, return_counts=True)
+    common = np.flatnonzero((count[key] > 1) & (np.bincount(key, size)[key] >= COMMON_BYTES) & (size <= most))
+    common = common[np.argsort(key[common], kind="stable")]
+    changed, parts = np.zeros(len(found), bool), []
+    for places in np.split(common, np.flatnonzero(np.diff(np.cumsum(size[common]) // most)) + 1):
+        rows = found.take(pa.array(places)).to_pylist()
+        side, first, last = _repeated(np.array([r["owner"] for r in rows]), [r["bytes"] for r in rows]) if rows else ([], [], [])
+        for i, own in groupby(zip(side, first, last), itemgetter(0)):
+            row, at = rows[i], 0
+            runs = len(row["bytes"]) - LENGTH + 1
+            kept = []
+            for _, a, b in own:
+                if a == 0 or b + 1 == runs or b + 1 - a >= LENGTH:  # else the rest would take more bytes in two parts
+                    parts.append(row | {"key": row["content"], "start": row["start"] + a, "bytes": None, "stop": row["start"] + b + LENGTH})
+                    kept.append((at, a))
+                    at = b + 1
+            for a, b in [*kept, (at, runs)]:
+                if a < b:
+                    parts.append(row | {"start": row["start"] + a, "bytes": row["bytes"][a : b + LENGTH - 1]})
+            changed[places[i]] = True
+    yield found.filter(pa.array(~changed))
+    yield pa.RecordBatch.from_pylist(parts, schema=found.schema)
 
 
 def sort_suffixes(words: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -147,8 +186,8 @@ def sort_suffixes(words: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.nda
     return at, group
 
 
-def _repeated(owner: np.ndarray, content: np.ndarray, start: np.ndarray, stretches: list[bytes]) -> pa.RecordBatch:
-    """Bytes of the stretches that a run covers which also starts in a document with a smaller key."""
+def _repeated(owner: np.ndarray, stretches: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs that also start in a document with a smaller key: their stretch, and the first and last of neighbours."""
     length = np.array([len(s) for s in stretches])
     begin = np.cumsum(length) - length
     flat = np.frombuffer(b"".join(stretches) + b"\0" * 8, np.uint8)
@@ -167,20 +206,25 @@ def _repeated(owner: np.ndarray, content: np.ndarray, start: np.ndarray, stretch
     side = of[hit]
     new = np.r_[True, (hit[1:] != hit[:-1] + 1) | (side[1:] != side[:-1])] if len(hit) else np.array([], bool)
     last = np.r_[new[1:], True] if len(hit) else new
-    a, b = start[side[new]] + hit[new] - begin[side[new]], start[side[last]] + hit[last] - begin[side[last]] + LENGTH
-    return pa.RecordBatch.from_arrays([pa.array(content[side[new]]), pa.array(a.astype(np.int32)), pa.array(b.astype(np.int32))], ["content", "a", "b"])
+    return side[new], hit[new] - begin[side[new]], hit[last] - begin[side[last]]
 
 
 def _sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sort the suffixes of a partition, some keys at a time; rows come ordered by key."""
     held: list[pa.RecordBatch] = []
 
+    def spans(content, a, b) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(content, pa.int64()), pa.array(a, pa.int32()), pa.array(b, pa.int32())], ["content", "a", "b"])
+
     def settle(table: pa.Table) -> pa.RecordBatch:
         owner, content, start = (table[c].to_numpy() for c in ("owner", "content", "start"))
-        return _repeated(owner, content, start, table["bytes"].to_pylist())
+        side, first, last = _repeated(owner, table["bytes"].to_pylist())
+        return spans(content[side], start[side] + first, start[side] + last + LENGTH)
 
     for batch in batches:
-        held.append(batch)
+        settled = batch.filter(pc.is_valid(batch["stop"]))
+        yield spans(settled["content"], settled["start"], settled["stop"])
+        held.append(batch.filter(pc.is_null(batch["stop"])))
         if sum(b.nbytes for b in held) > SORT_BYTES:
             table = pa.Table.from_batches(held)
             keys = table["key"].to_numpy()
@@ -227,7 +271,7 @@ def remove_repeats(docs: DataFrame, *, key: str = "doc_id", text: str = "text")
     # As a filter, ``first`` would become part of the join and call for a second shuffle.
     cut = rows.select("owner", "content", "text", "keys", first.alias("first"))
     spans = (
-        cut.mapInArrow(_cut, "key long, owner long, content long, start int, bytes binary")
+        cut.mapInArrow(_cut, "key long, owner long, content long, start int, bytes binary, stop int")
         .repartition("key").sortWithinPartitions("key").mapInArrow(_sort, "content long, a int, b int")
         .groupBy("content").agg(F.collect_list(F.struct("a", "b")).alias("spans"))
     )

@@ -82,7 +82,8 @@ def test_quality_counts_and_rules(spark, docs):
     assert quality.judge(docs, labels.limit(0)).count() == docs.count()
 
 
-def test_repeats_equal_brute_force(spark, docs):
+def _check_repeats(docs):
+    """Removed passages equal those found by comparing all runs of all texts."""
     size, low = repeats.LENGTH, {}
     rows = [(10**9 if r.doc_id is None else r.doc_id, (r.text or "").encode()) for r in docs.collect()]
     for key, text in rows:
@@ -100,6 +101,26 @@ def test_repeats_equal_brute_force(spark, docs):
     assert got == sorted((k, *kept(k, t)) for k, t in rows)
 
 
+def test_repeats_equal_brute_force(docs):
+    _check_repeats(docs)
+
+
+def test_common_passages_are_settled_where_they_are_cut(spark):
+    """One text of many sends a passage that all share; the texts are made up for the test."""
+    rng = random.Random(4)
+    words = lambda n: " ".join(rng.sample(PROSE, n))
+    passage = f"{words(15)}. {'Is so. ' * 40}{words(15)}."
+    texts = [f"{words(12)} {passage} {words(i % 12)}" for i in range(120)]
+    keys = [np.unique(repeats._short(repeats.run_keys(t.encode()))) for t in texts]
+    numbers = pa.array(range(120), pa.int64())
+    batch = pa.RecordBatch.from_arrays([numbers, numbers, pa.array(texts), pa.array(keys, pa.list_(pa.int32())), pa.array([True] * 120)], ["owner", "content", "text", "keys", "first"])
+    sent = pa.Table.from_batches(repeats._cut([batch])).to_pylist()
+    assert {r["owner"] for r in sent if r["bytes"] and b"Is so. " * 8 in r["bytes"]} == {0}
+
+    odd = [(None, texts[3]), (None, texts[4] + " x"), (7, texts[5] + " y"), (7, texts[7]), (200, None), (201, ""), (202, "Is so. " * 90), (203, "so. Is " * 90)]
+    _check_repeats(spark.createDataFrame([*enumerate(texts), *odd], "doc_id long, text string").coalesce(2))
+
+
 def test_personal_data(spark, docs):
     trees = pii.train(spark)
     text = "Mail ann@mail.example.com or +1 (555) 010-9999, host 192.0.2.7, card 4111 1111 1111 1111. Call (555) 010-2345 in 2019-10-11."
