missed_connections: shuffle landing flights once, in longer time slots

Symptom: the query shuffled 319 MB to pair 2.4 million flights from a 55 MB table.
Evidence: landing flights were shuffled to count equal ones, which are rare, then copied into about three one-hour slots each and shuffled again (166 MB for these copies alone).
Fix: only onward flights are counted before the join, which is enough to keep repeated rows from multiplying with each other. Slots are as long as the span of waiting times, so a landing flight meets two of them. Results are unchanged, for null and repeated rows too.
Effect: at 1 GB of input CPU 763 -> 657 s, shuffle 3.97 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 12 -> 19 s, peak JVM execution memory of a task 319 -> 369 MB; at 6 GB of input CPU 11603 -> 10444 s, shuffle 23.85 -> 12.81 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 1.61 GB, longest task 77 -> 71 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 935 -> 597 s, shuffle 3.97 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 319 -> 369 MB.

@@ -293,29 +293,31 @@ def _minute_of_day(hhmm: str) -> Column:
 
 
 def missed_connections(
-    flights: DataFrame, shortest: int = 45, longest: int = 180, needed: int = 30, slot_minutes: int = 60
+    flights: DataFrame, shortest: int = 45, longest: int = 180, needed: int = 30, slot_minutes: int | None = None
 ) -> DataFrame:
     """Scheduled connections per airport, and how many of them broke.
 
     A connection pairs a flight with one that leaves its destination ``shortest`` to ``longest``
     minutes after it is due, on the same date and not back to where it came from. It is missed if
     one of the two has no delay on record (it did not fly), or fewer than ``needed`` minutes stay.
-    Equal flights are counted before the join, and only flights of near time slots meet.
+    Only flights of near time slots meet. A slot is as long as the span of waiting times, unless
+    ``slot_minutes`` is given, so that a flight which lands meets two of them. Equal onward
+    flights are counted before the join, and so repeated rows never multiply with each other.
     """
     date = ["Year", "Month", "DayofMonth"]
     due, leaves = _minute_of_day("CRSArrTime"), _minute_of_day("CRSDepTime")
-    landed = flights.where(due > leaves).groupBy(
+    slot_minutes = slot_minutes or longest - shortest + 1
+    landed = flights.where(due > leaves).select(
         *date, F.col("Dest").alias("airport"), F.col("Origin").alias("came_from"), due.alias("due"), (due + F.col("ArrDelay")).alias("landed")
-    ).agg(F.count(F.lit(1)).alias("before"))
+    )
     onward = flights.where(leaves.isNotNull()).groupBy(
         *date, F.col("Origin").alias("airport"), F.col("Dest").alias("goes_to"), leaves.alias("leaves"), (leaves + F.col("DepDelay")).alias("left")
-    ).agg(F.count(F.lit(1)).alias("after"))
+    ).agg(F.count(F.lit(1)).alias("flights"))
     slots = F.sequence(F.floor((F.col("due") + shortest) / slot_minutes), F.floor((F.col("due") + longest) / slot_minutes))
     pairs = landed.withColumn("slot", F.explode(slots)).join(
         onward.withColumn("slot", F.floor(F.col("leaves") / slot_minutes)), [*date, "airport", "slot"]
     ).where((F.col("leaves") - F.col("due")).between(shortest, longest) & (F.col("came_from") != F.col("goes_to")))
-    count = F.col("before") * F.col("after")
     kept = F.coalesce(F.col("left") - F.col("landed") >= needed, F.lit(False))
     return pairs.groupBy("airport").agg(
-        F.sum(count).alias("connections"), F.sum(F.when(kept, 0).otherwise(count)).alias("missed")
+        F.sum("flights").alias("connections"), F.sum(F.when(kept, 0).otherwise(F.col("flights"))).alias("missed")
     ).withColumn("missed_share", F.col("missed") / F.col("connections"))
