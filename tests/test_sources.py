@@ -76,6 +76,19 @@ def test_flight_csv_sets_aside_bad_lines(spark):
     assert read.rows.first().CancellationCode is None
 
 
+def test_flight_csv_counts_bad_lines_while_it_reads_rows(spark):
+    """The lines are made up for the test."""
+    folder = tempfile.mkdtemp(prefix="kestrel-fcsv-")
+    good = ",".join(["2007", *["1"] * 7, "AA", "1", "NA", *["NA"] * 5, "JFK", "LAX", *["1"] * 4, "NA", "0", *["NA"] * 5])
+    for name, lines in {"a": [good, good, "", "2007,1"], "b": [good.replace("2007", "2007.5"), good + ","]}.items():
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write("\n".join(lines) + "\n")
+    read = read_flights_csv(spark, folder)
+    stored = read.rows.select("Month", "Origin").collect()
+    assert read.counts.get == {"rejects": 4} and [tuple(r) for r in stored] == [(1, "JFK")] * 2
+    assert read.rejects.count() == 4
+
+
 def test_flight_csv_splits_each_line_once(spark):
     folder = tempfile.mkdtemp(prefix="kestrel-fcsv-")
     with open(os.path.join(folder, "2007.csv"), "w") as fh:
